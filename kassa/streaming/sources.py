@@ -1,0 +1,88 @@
+"""Streaming inputs: the broker topic, or a replay log of stored messages.
+
+On a cluster the stream comes from the broker (``kafka_stream``), where
+``seq = offset * 2^20 + partition`` keeps every partition's order and is stable
+on replay. Offline, stored messages are laid out as a replay log: Parquet
+segments of consecutive ``seq`` ranges written one after another, read back as
+a file stream one segment per micro-batch, so micro-batches arrive in ``seq``
+order exactly as a broker would deliver them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kassa.schemas import RAW_MESSAGE_SCHEMA
+
+SEQ_PARTITION_BITS = 20
+
+
+def kafka_stream(
+    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest", **options: str
+) -> DataFrame:
+    """The topic as a stream of raw messages with ``seq`` (needs the Kafka connector on the classpath)."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    raw = reader.load()
+    return raw.select(
+        (F.col("offset") * F.lit(1 << SEQ_PARTITION_BITS) + F.col("partition")).alias("seq"),
+        "topic",
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("key").alias("msg_key"),
+        "value",
+        F.col("timestamp").alias("broker_ts"),
+    )
+
+
+def kafka_starting_offsets(positions: DataFrame, topic: str) -> str:
+    """A ``startingOffsets`` option for the Kafka source from per-partition start offsets.
+
+    ``positions`` has kafka_partition and committed_offset, one row per
+    partition, so what reaches the driver is bounded by the partition count.
+    """
+    rows = positions.select("kafka_partition", "committed_offset").collect()
+    inner = ",".join(f'"{r["kafka_partition"]}":{int(r["committed_offset"])}' for r in rows)
+    return f'{{"{topic}":{{{inner}}}}}'
+
+
+def write_replay_log(messages: DataFrame, folder: str, segments: int) -> list[str]:
+    """Lay ``messages`` out as ``segments`` seq-ordered Parquet segments under ``folder``.
+
+    Segment boundaries are approximate ``seq`` quantiles. Each segment is one
+    write of one file, issued in ``seq`` order, so a file stream source that
+    takes the oldest file first replays them in order. Returns the segment paths.
+    """
+    segments = max(1, segments)
+    probs = [i / segments for i in range(1, segments)]
+    cuts = messages.select(F.percentile_approx("seq", probs, 100_000).alias("q")).first()["q"] if probs else []
+    bounds = [None, *sorted(set(int(c) for c in (cuts or []))), None]
+    paths = []
+    for i in range(len(bounds) - 1):
+        lo, hi = bounds[i], bounds[i + 1]
+        part = messages
+        if lo is not None:
+            part = part.where(F.col("seq") > F.lit(lo))
+        if hi is not None:
+            part = part.where(F.col("seq") <= F.lit(hi))
+        path = f"{folder}/segment-{i:06d}"
+        part.coalesce(1).write.mode("overwrite").parquet(path)
+        paths.append(path)
+    return paths
+
+
+def replay_stream(spark: SparkSession, folder: str, segments_per_batch: int = 1) -> DataFrame:
+    """Read a replay log as a stream, ``segments_per_batch`` segments per micro-batch."""
+    return (
+        spark.readStream.schema(RAW_MESSAGE_SCHEMA)
+        .option("maxFilesPerTrigger", segments_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(folder)
+    )
