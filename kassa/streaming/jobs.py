@@ -42,8 +42,13 @@ from kassa.sources.tables import MESSAGE_COLUMNS, read_messages, read_table
 from kassa.streaming.running import stream_running_sales_by_category
 from kassa.streaming.sources import replay_stream, write_replay_log
 
-DEFAULT_SEGMENTS = 6
+DEFAULT_SEGMENTS = 4
 LATE_AFTER_MS = 86_400_000
+# State partitions of the totals queries. Their keys are categories, days or
+# months (tens to thousands), so a few partitions hold all state at any data
+# volume; the partial aggregation before the state shuffle already reduces
+# each task's records to one row per key.
+TOTALS_STATE_PARTITIONS = 8
 
 
 # ---------------------------------------------------------------- plumbing
@@ -59,12 +64,28 @@ def accepted_stream(stream: DataFrame) -> DataFrame:
     return decode_payloads(stream.select("seq", "value")).where(F.col("accepted")).select("seq", *COLUMN_NAMES)
 
 
-def run_until_caught_up(writer, checkpoint: str, query_name: str | None = None) -> None:
-    """Run a stream writer over everything available now, then stop."""
+def run_until_caught_up(
+    writer, checkpoint: str, query_name: str | None = None, state_partitions: int | None = None
+) -> None:
+    """Run a stream writer over everything available now, then stop.
+
+    ``state_partitions`` fixes the number of state (shuffle) partitions of a
+    stateful query. Spark records it in the checkpoint when the query first
+    starts, and a restart from the checkpoint keeps it.
+    """
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         w = w.queryName(query_name)
-    query = w.start()
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if (spark is not None and state_partitions) else None
+    try:
+        if previous is not None:
+            spark.conf.set(key, str(state_partitions))
+        query = w.start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -110,7 +131,7 @@ def upsert_each_batch(table: KeyedTable, transform: Callable[[DataFrame], DataFr
 def stream_totals_into(table: KeyedTable, totals_stream: DataFrame, checkpoint: str, transform=None) -> None:
     """Keep ``totals_stream`` (a streaming aggregation) in state and upsert changed keys each batch."""
     writer = totals_stream.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table, transform))
-    run_until_caught_up(writer, checkpoint)
+    run_until_caught_up(writer, checkpoint, state_partitions=TOTALS_STATE_PARTITIONS)
 
 
 # ---------------------------------------------------------------- totals
@@ -207,7 +228,11 @@ def stream_exactly_once_totals(spark: SparkSession, data_dir: str, fail_after_ba
     stream = totals.sales_per_month(accepted_stream(replay.stream()))
     for _attempt in range(2):
         try:
-            run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(flaky_sink), checkpoint)
+            run_until_caught_up(
+                stream.writeStream.outputMode("update").foreachBatch(flaky_sink),
+                checkpoint,
+                state_partitions=TOTALS_STATE_PARTITIONS,
+            )
             break
         except Exception:
             continue
@@ -254,7 +279,7 @@ def stream_update_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda b, i: log.write_batch(b.withColumn("micro_batch", F.lit(i).cast("bigint")), i + 1)
     )
-    run_until_caught_up(writer, replay.checkpoint("months"))
+    run_until_caught_up(writer, replay.checkpoint("months"), state_partitions=TOTALS_STATE_PARTITIONS)
     return log.read()
 
 
@@ -347,7 +372,11 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = KeyedTable(spark, f"{replay.root}/emitted", RUNNING_LAYOUT)
     out.create_if_absent()
     emitted = stream_running_sales_by_category(accepted_stream(replay.stream()))
-    run_until_caught_up(emitted.writeStream.outputMode("append").foreachBatch(upsert_each_batch(out)), replay.checkpoint("running"))
+    run_until_caught_up(
+        emitted.writeStream.outputMode("append").foreachBatch(upsert_each_batch(out)),
+        replay.checkpoint("running"),
+        state_partitions=TOTALS_STATE_PARTITIONS,
+    )
     return out.read()
 
 
