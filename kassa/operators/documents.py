@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kassa.functions.dates import date_iso, date_text, epoch_millis
+from kassa.functions.dates import date_iso, date_text, epoch_millis, utc_date, utc_month, utc_year
 from kassa.functions.decode import EPOCH_DIGITS, MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS, PAYLOAD_TEXT_SCHEMA
 from kassa.operators.latest import latest_by_key
 from kassa.schemas import TRANSACTION_FIELDS
@@ -153,3 +153,16 @@ def reconcile_index_with_table(table: DataFrame, scanned: DataFrame) -> DataFram
         F.coalesce("in_index", F.lit(False)).alias("in_index"),
         F.when(both, same).alias("same_content"),
     )
+
+
+def transaction_date_forms(tx: DataFrame) -> DataFrame:
+    """Each record's time in every form the targets use: epoch milliseconds, UTC date, year and month, readable and ISO text."""
+    return tx.select(
+        "seq",
+        epoch_millis("transaction_date").alias("epoch_millis"),
+        utc_date("transaction_date").alias("date_utc"),
+        utc_year("transaction_date").alias("year"),
+        utc_month("transaction_date").alias("month"),
+        date_text("transaction_date").alias("date_text"),
+        date_iso("transaction_date").alias("date_iso"),
+    )

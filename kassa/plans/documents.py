@@ -75,3 +75,8 @@ def reconcile_index_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = compact_transactions_table(read_table(spark, data_dir, "tx_store"))
     scanned = docs.scan_index(index_dump(spark, data_dir)).where(F.col("index_name") == docs.TRANSACTIONS_INDEX)
     return docs.reconcile_index_with_table(table, scanned)
+
+
+def transaction_date_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted record's time as epoch milliseconds, UTC date, year, month, readable and ISO text."""
+    return docs.transaction_date_forms(accepted(spark, data_dir))

@@ -86,3 +86,13 @@ def test_reconcile_marks_both_sides(spark, sf001):
     rows = jobs.reconcile_index_with_table(spark, sf001).collect()
     assert all((r["same_content"] is None) == (not (r["in_table"] and r["in_index"])) for r in rows)
     assert any(r["same_content"] for r in rows) and any(r["same_content"] is False for r in rows)
+
+
+def test_transaction_date_forms_golden(spark):
+    tx = accepted_transactions(golden_messages(spark))
+    rows = {r["seq"]: r for r in docs.transaction_date_forms(tx).collect()}
+    assert rows[1]["epoch_millis"] == 1706695200000
+    assert rows[1]["date_text"] == "Wed Jan 31 10:00:00 UTC 2024"
+    assert rows[1]["date_iso"] == "2024-01-31T10:00:00"
+    assert (rows[6]["year"], rows[6]["month"], str(rows[6]["date_utc"])) == (2023, 12, "2023-12-31")
+    assert rows[5]["date_iso"] == "2024-02-01T01:30:00"
