@@ -42,24 +42,23 @@ def category_share_per_month(tx: DataFrame) -> DataFrame:
 def month_over_month_growth(per_category_month: DataFrame) -> DataFrame:
     """Change of each category's sales against the calendar month just before.
 
-    ``per_category_month`` has year, month, category and total_sales. The
-    previous month is found by an equi-join on (category, month index), with
-    categories compared null-safely.
+    ``per_category_month`` has year, month, category and total_sales, one row
+    per category and month. The previous row of the category (a window over
+    the category's months, null categories forming their own group) is the
+    previous calendar month only when its month index is one less.
     """
-    cur = per_category_month.select("year", "month", "category", "total_sales", _month_index().alias("_idx"))
-    prev = per_category_month.select(
-        F.col("category").alias("_pcat"),
-        (_month_index() + 1).alias("_pidx"),
-        F.col("total_sales").alias("prev_sales"),
-    )
-    joined = cur.join(
-        prev, cur["category"].eqNullSafe(prev["_pcat"]) & (cur["_idx"] == prev["_pidx"]), "left"
-    )
+    by_category = Window.partitionBy("category").orderBy("_idx")
+    ordered = per_category_month.select("year", "month", "category", "total_sales", _month_index().alias("_idx"))
+    with_prev = ordered.select(
+        "*",
+        F.lag("total_sales").over(by_category).alias("_lag_sales"),
+        F.lag("_idx").over(by_category).alias("_lag_idx"),
+    )
+    prev = F.when(F.col("_lag_idx") == F.col("_idx") - 1, F.col("_lag_sales"))
     growth = F.when(
-        F.col("prev_sales").isNotNull() & (F.col("prev_sales") != 0),
-        (F.col("total_sales") - F.col("prev_sales")) / F.abs(F.col("prev_sales")),
+        prev.isNotNull() & (prev != 0), (F.col("total_sales") - prev) / F.abs(prev)
     )
-    return joined.select("year", "month", "category", "total_sales", "prev_sales", growth.alias("growth"))
+    return with_prev.select("year", "month", "category", "total_sales", prev.alias("prev_sales"), growth.alias("growth"))
 
 
 def top_products_per_category(tx: DataFrame, top_n: int = 10) -> DataFrame:
@@ -120,20 +119,24 @@ def refunds_per_month(tx: DataFrame) -> DataFrame:
 
 
 def customer_activity_per_month(tx: DataFrame) -> DataFrame:
-    """Active and first-time customers per UTC month."""
-    with_customer = tx.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", utc_year("transaction_date").alias("year"), utc_month("transaction_date").alias("month"),
-        "transaction_date",
-    )
-    active = with_customer.groupBy("year", "month").agg(
-        F.count_distinct("customer_id").cast("bigint").alias("active_customers")
-    )
-    first = with_customer.groupBy("customer_id").agg(F.min("transaction_date").alias("_first"))
-    new = first.groupBy(utc_year("_first").alias("year"), utc_month("_first").alias("month")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("new_customers")
-    )
-    return active.join(new, ["year", "month"], "left").select(
-        "year", "month", "active_customers", F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers")
+    """Active and first-time customers per UTC month, in one pass over the records.
+
+    Records are first reduced to one row per (customer, month); a window over
+    each customer's months (at most one row per month) finds the month of the
+    customer's earliest record.
+    """
+    per_customer_month = (
+        tx.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", utc_year("transaction_date").alias("year"), utc_month("transaction_date").alias("month"))
+        .agg(F.min("transaction_date").alias("_first_in_month"))
+    )
+    customer = Window.partitionBy("customer_id")
+    flagged = per_customer_month.withColumn(
+        "_is_new", F.col("_first_in_month") == F.min("_first_in_month").over(customer)
+    )
+    return flagged.groupBy("year", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_customers"),
+        F.count_if("_is_new").cast("bigint").alias("new_customers"),
     )
 
 

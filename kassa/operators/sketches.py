@@ -49,13 +49,12 @@ def heavy_hitter_products(tx: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts per product are exact and come from a partially aggregated hash
     aggregation, whose map-side state is bounded by the distinct products of a
-    task; the total record count is a scalar subquery. Exact counts satisfy
-    any approximation bound.
+    task. The record total is the sum of the same per-product counts (the null
+    id included), taken as a scalar subquery that reuses their shuffle. Exact
+    counts satisfy any approximation bound.
     """
-    per_product = tx.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("est_records")
-    )
-    total = tx.agg(F.count(F.lit(1))).scalar()
-    return per_product.where(F.col("est_records") >= F.lit(share) * total).select(
+    counts = tx.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_records"))
+    total = counts.agg(F.sum("est_records")).scalar()
+    return counts.where(F.col("product_id").isNotNull() & (F.col("est_records") >= F.lit(share) * total)).select(
         "product_id", F.col("est_records").cast("bigint")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kassa.operators import analytics, forecast, latest, offsets, reconcile, sketches, totals
 from kassa.plans.totals import accepted
+from kassa.session import materialize
 from kassa.sources.tables import read_messages, read_table
 
 
@@ -62,11 +63,17 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.daily_sales_forecast(totals.sales_per_day(accepted(spark, data_dir)))
+    """Forecast of the next four weeks of daily sales.
+
+    The daily series (one row per day) is stored once in the checkpoint
+    folder, since the model reads it in several branches.
+    """
+    return forecast.daily_sales_forecast(materialize(totals.sales_per_day(accepted(spark, data_dir))))
 
 
 def anomalous_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.anomalous_sales_days(totals.sales_per_day(accepted(spark, data_dir)))
+    """Days whose sales depart sharply from the trailing four weeks."""
+    return forecast.anomalous_sales_days(materialize(totals.sales_per_day(accepted(spark, data_dir))))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

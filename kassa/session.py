@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -52,3 +52,15 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of one input table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate result to the shared checkpoint folder and read it back.
+
+    Used where one compact result (such as a daily series) feeds several
+    branches of a plan: the branches then read the stored rows instead of
+    recomputing them from the raw input, and the lineage is cut, so a lost
+    executor does not force a recomputation from the start.
+    """
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

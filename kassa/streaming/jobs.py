@@ -327,6 +327,13 @@ def stream_late_data(spark: SparkSession, data_dir: str, late_after_ms: int = LA
         return latest_by_key(old, list(table.layout.key), "batch_id").select(*table.layout.columns)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _late_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _late_batch(batch: DataFrame, batch_id: int) -> None:
         n = batch_id + 1
         prior_mark = before(marks, n).agg(F.max("max_event_ms")).scalar()
         rows = batch.select("seq", epoch_millis("transaction_date").alias("_ms"), "transaction_date", "total_amount")
@@ -397,11 +404,15 @@ def stream_console_preview(spark: SparkSession, data_dir: str, show: bool = True
     shown.create_if_absent()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.orderBy("seq")
-        if show:
-            print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
-            rows.show(n=2**31 - 1, truncate=False)
-        shown.write_batch(rows, batch_id + 1)
+        batch.persist()
+        try:
+            rows = batch.orderBy("seq")
+            if show:
+                print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
+                rows.show(n=2**31 - 1, truncate=False)
+            shown.write_batch(batch, batch_id + 1)
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(accepted_stream(replay.stream()).writeStream.foreachBatch(sink), replay.checkpoint("console"))
     return shown.read()
