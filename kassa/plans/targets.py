@@ -43,9 +43,15 @@ def existing_rows(spark: SparkSession, data_dir: str, layout: TableLayout) -> Da
     return read_table(spark, data_dir, STORED_TABLE_OF[layout.name]).select(*layout.columns)
 
 
+# Files per written batch of a totals table: one row per category, day or
+# month fits in a few files at any data volume.
+TOTALS_FILES_PER_BATCH = 4
+
+
 def open_target(spark: SparkSession, data_dir: str, layout: TableLayout, path: str | None = None) -> KeyedTable:
     """The target table at ``path`` (a fresh folder by default), created once with its stored rows."""
-    table = KeyedTable(spark, path or new_run_dir(spark, layout.name), layout)
+    max_files = None if layout.name == TRANSACTIONS_TABLE.name else TOTALS_FILES_PER_BATCH
+    table = KeyedTable(spark, path or new_run_dir(spark, layout.name), layout, max_files)
     table.create_if_absent(existing_rows(spark, data_dir, layout))
     return table
 

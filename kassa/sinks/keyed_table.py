@@ -29,10 +29,12 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 class KeyedTable:
     """A Parquet table keyed by ``layout.key`` under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: TableLayout):
+    def __init__(self, spark: SparkSession, path: str, layout: TableLayout, max_files: int | None = None):
+        """``max_files`` caps the files one batch writes; set it for tables with few rows per batch."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
+        self.max_files = max_files
 
     def exists(self) -> bool:
         return _fs_exists(self.spark, f"{self.path}/batch_id={BASE_BATCH}")
@@ -52,7 +54,10 @@ class KeyedTable:
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.layout.schema.fields])
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        self._conform(rows).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        out = self._conform(rows)
+        if self.max_files is not None:
+            out = out.coalesce(self.max_files)
+        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert ``rows`` as batch ``batch_id`` (1 or more), replacing whatever that batch wrote before."""

@@ -273,6 +273,7 @@ def stream_update_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
             ("micro_batch", "year", "month"),
         ),
+        max_files=1,
     )
     log.create_if_absent()
     stream = totals.sales_per_month(accepted_stream(replay.stream()))
@@ -316,8 +317,8 @@ def stream_late_data(spark: SparkSession, data_dir: str, late_after_ms: int = LA
     so a repeated batch recomputes the same rows.
     """
     replay = Replay(spark, data_dir, "late-data")
-    months = KeyedTable(spark, f"{replay.root}/months", LATE_LAYOUT)
-    marks = KeyedTable(spark, f"{replay.root}/marks", MARK_LAYOUT)
+    months = KeyedTable(spark, f"{replay.root}/months", LATE_LAYOUT, max_files=1)
+    marks = KeyedTable(spark, f"{replay.root}/marks", MARK_LAYOUT, max_files=1)
     months.create_if_absent()
     marks.create_if_absent()
     width = block_width(read_messages(spark, data_dir, ["seq"]))
