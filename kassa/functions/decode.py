@@ -176,14 +176,14 @@ def decode_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
     for n in STRING_PAYLOAD_FIELDS:
         checks.append((F.coalesce(F.length(x(n)) > MAX_STRING_LENGTH, F.lit(False)), f"{n} over {MAX_STRING_LENGTH} characters"))
 
-    judged = converted.select(
+    assessed = converted.select(
         *keep, *[x(n) for n in PAYLOAD_NAMES], _first_failure(checks).alias("reject_reason")
     )
-    # Emit the judged rows through a one-row generator. Catalyst cannot push a
+    # Emit the assessed rows through a one-row generator. Catalyst cannot push a
     # predicate on a generator's output beneath it, so a later filter such as
     # ``accepted`` reads these values instead of being rewritten in terms of
-    # the parse, which would parse every payload again for each reference.
-    fenced = judged.select(F.inline(F.array(F.struct(*[F.col(c) for c in judged.columns]))))
+    # the parse, which would parse every payload again for each use.
+    fenced = assessed.select(F.inline(F.array(F.struct(*[F.col(c) for c in assessed.columns]))))
 
     ok = F.col("reject_reason").isNull()
     out = []

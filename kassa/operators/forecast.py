@@ -34,7 +34,7 @@ def anomalous_sales_days(
     ``daily`` has transaction_date and total_sales. Days without sales in the
     window count as zero, so a sudden stop is also visible. A day is flagged
     when it lies more than ``z_threshold`` standard deviations from the
-    trailing mean; days with less than a full week of history are not judged.
+    trailing mean; days with less than a full week of history are not flagged.
     """
     window = _trailing(daily, history_days).groupBy("transaction_date").agg(
         F.sum("_past_sales").alias("_s1"),

@@ -19,13 +19,20 @@ from kassa.schemas import TableLayout
 BASE_BATCH = 0
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+COMPACTED_MARKER = "_compacted_through"
+
+
 class KeyedTable:
     """A Parquet table keyed by ``layout.key`` under ``path``."""
 
@@ -35,6 +42,17 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.layout = layout
         self.max_files = max_files
+        self.compacted_through = self._read_marker()
+
+    def _read_marker(self) -> int:
+        fs, hpath = _fs(self.spark, f"{self.path}/{COMPACTED_MARKER}")
+        if not fs.exists(hpath):
+            return BASE_BATCH
+        stream = fs.open(hpath)
+        try:
+            return int(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
+        finally:
+            stream.close()
 
     def exists(self) -> bool:
         return _fs_exists(self.spark, f"{self.path}/batch_id={BASE_BATCH}")
@@ -61,8 +79,10 @@ class KeyedTable:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert ``rows`` as batch ``batch_id`` (1 or more), replacing whatever that batch wrote before."""
-        if batch_id <= BASE_BATCH:
-            raise ValueError(f"batch ids start at {BASE_BATCH + 1}; {BASE_BATCH} holds the initial rows")
+        if batch_id <= self.compacted_through:
+            raise ValueError(
+                f"batch {batch_id} is already part of this table's base (batches up to {self.compacted_through})"
+            )
         self._write(rows, batch_id)
 
     def read_batches(self) -> DataFrame:
@@ -74,6 +94,27 @@ class KeyedTable:
         latest = latest_by_key(self.read_batches(), list(self.layout.key), "batch_id")
         return latest.select(*self.layout.columns)
 
+    def compact(self, into: str) -> KeyedTable:
+        """Rewrite the current content as the base of a new table at ``into`` and return it.
+
+        Reads of a table written batch by batch grow with its batches; the
+        compacted table holds one row per key. Batches up to the highest one
+        compacted are part of the new base, so the new table refuses to write
+        them again; later batches continue as before.
+        """
+        top = self.read_batches().agg(F.max("batch_id")).first()[0]
+        through = int(top) if top is not None else BASE_BATCH
+        new = KeyedTable(self.spark, into, self.layout, self.max_files)
+        new._write(self.read(), BASE_BATCH)
+        fs, hpath = _fs(self.spark, f"{new.path}/{COMPACTED_MARKER}")
+        out = fs.create(hpath, True)
+        try:
+            out.write(str(through).encode())
+        finally:
+            out.close()
+        new.compacted_through = through
+        return new
+
 
 def upsert(current: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
     """The merge of ``updates`` into ``current`` by ``key``: updated keys take the new row entirely."""

@@ -50,3 +50,21 @@ def test_upsert_transactions_overlays_store(spark, sf001):
     latest = accepted(spark, sf001).select("transaction_id").distinct()
     assert latest.join(got, "transaction_id", "left_anti").count() == 0
     assert got.where(F.col("transaction_id").isNull()).count() == 0
+
+
+def test_compaction_keeps_content_and_refuses_old_batches(spark, sf001):
+    import pytest
+
+    table = targets.open_target(spark, sf001, MONTH_TOTALS_TABLE, new_run_dir(spark, "compact"))
+    batch = totals.sales_per_month(accepted(spark, sf001))
+    table.write_batch(batch, 1)
+    table.write_batch(batch.limit(2).withColumn("total_sales", F.lit(1.0)), 2)
+    before = sorted(table.read().collect())
+    compacted = table.compact(new_run_dir(spark, "compacted"))
+    assert sorted(compacted.read().collect()) == before
+    reopened = KeyedTable(spark, compacted.path, MONTH_TOTALS_TABLE)
+    assert reopened.compacted_through == 2
+    with pytest.raises(ValueError):
+        reopened.write_batch(batch, 2)
+    reopened.write_batch(batch, 3)
+    assert reopened.read().count() == len(before)
