@@ -150,3 +150,13 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select("first_seq", "last_seq", F.col("copies").cast("bigint"), F.col("partitions").cast("bigint"))
     )
+
+
+# Byte-identical repeated payloads in SQL (DuckDB dialect), over a view named tx_messages.
+DUPLICATE_PAYLOADS_SQL = """
+SELECT min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS copies, count(DISTINCT kafka_partition) AS partitions
+FROM tx_messages
+WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY value
+HAVING count(*) >= 2
+"""

@@ -54,3 +54,12 @@ def resent_transactions(tx: DataFrame) -> DataFrame:
         .where(F.col("sends") >= 2)
         .withColumn("changed", F.col("versions") > 1)
     )
+
+
+# The current transactions table in SQL (DuckDB dialect), over a view named tx_store.
+COMPACT_TRANSACTIONS_TABLE_SQL = """
+SELECT transaction_id, product_id, product_name, product_category, product_price, product_quantity,
+       product_brand, total_amount, currency, customer_id, transaction_date, payment_method, batch_id
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY batch_id DESC) AS rn FROM tx_store) AS ranked
+WHERE rn = 1
+"""

@@ -61,3 +61,16 @@ def new_commits(messages: DataFrame, group_id: str, commit_ts_col: str | None =
         F.col("end_offset").cast("bigint").alias("committed_offset"),
         F.current_timestamp().alias("commit_ts"),
     )
+
+
+# Consumer lag in SQL (DuckDB dialect), over views named tx_messages and consumer_offsets.
+CONSUMER_LAG_SQL = """
+WITH positions AS (
+  SELECT group_id, kafka_partition, arg_max(committed_offset, (commit_ts, committed_offset)) AS committed_offset
+  FROM consumer_offsets GROUP BY group_id, kafka_partition
+), ends AS (
+  SELECT kafka_partition, max(kafka_offset) + 1 AS end_offset FROM tx_messages GROUP BY kafka_partition
+)
+SELECT p.group_id, p.kafka_partition, e.end_offset, p.committed_offset, e.end_offset - p.committed_offset AS lag
+FROM positions p JOIN ends e ON p.kafka_partition = e.kafka_partition
+"""

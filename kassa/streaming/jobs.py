@@ -141,9 +141,12 @@ def _month_totals(spark: SparkSession, data_dir: str, replay: Replay, table: Key
     stream_totals_into(table, totals.sales_per_month(accepted_stream(replay.stream())), checkpoint)
 
 
-def stream_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running monthly totals over the stream, upserted into the stored monthly table."""
-    replay = Replay(spark, data_dir, "stream-month")
+def stream_month_totals(spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """Running monthly totals over the stream, upserted into the stored monthly table.
+
+    ``segments`` is the number of micro-batches the stored messages are replayed in.
+    """
+    replay = Replay(spark, data_dir, "stream-month", segments)
     table = replay.target(MONTH_TOTALS_TABLE)
     _month_totals(spark, data_dir, replay, table, replay.checkpoint("months"))
     return table.read()
@@ -374,9 +377,9 @@ RUNNING_LAYOUT = TableLayout(
 )
 
 
-def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_totals(spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Every category running total the stream publishes, one per accepted record."""
-    replay = Replay(spark, data_dir, "running")
+    replay = Replay(spark, data_dir, "running", segments)
     out = KeyedTable(spark, f"{replay.root}/emitted", RUNNING_LAYOUT)
     out.create_if_absent()
     emitted = stream_running_sales_by_category(accepted_stream(replay.stream()))

@@ -59,3 +59,10 @@ def _month(ms):
 
     d = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
     return d.year, d.month
+
+
+def test_results_do_not_depend_on_the_micro_batch_split(spark, sf0001):
+    months = {n: _sorted(jobs.stream_month_totals(spark, sf0001, segments=n)) for n in (1, 3, 7)}
+    assert months[1] == months[3] == months[7]
+    running = {n: _sorted(jobs.stream_running_totals(spark, sf0001, segments=n)) for n in (1, 5)}
+    assert running[1] == running[5]
