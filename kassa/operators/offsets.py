@@ -41,14 +41,15 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
 def resumed_messages(messages: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
     """Messages at or after the group's committed position in their partition.
 
-    A partition the group never committed starts at offset 0. The join is on
-    the partition number only; the committed-positions side holds one row per
-    partition of the group.
+    A partition the group never committed starts at offset 0. The positions
+    side holds one row per partition of one group, so its size is bounded by
+    the topic's partition count and it is broadcast: the log is never
+    shuffled, even when one partition holds most of the records.
     """
     starts = committed_positions(offsets, group_id).select(
         "kafka_partition", F.col("committed_offset").alias("_start")
     )
-    joined = messages.join(starts, "kafka_partition", "left")
+    joined = messages.join(F.broadcast(starts), "kafka_partition", "left")
     return joined.where(F.col("kafka_offset") >= F.coalesce(F.col("_start"), F.lit(0))).drop("_start")
 
 
