@@ -40,7 +40,7 @@ from kassa.session import new_run_dir
 from kassa.sinks.keyed_table import KeyedTable
 from kassa.sources.tables import MESSAGE_COLUMNS, read_messages, read_table
 from kassa.streaming.running import stream_running_sales_by_category
-from kassa.streaming.sources import replay_stream, write_replay_log
+from kassa.streaming.sources import DEFAULT_ROWS_PER_FILE, replay_stream, write_replay_log
 
 DEFAULT_SEGMENTS = 4
 LATE_AFTER_MS = 86_400_000
@@ -94,23 +94,34 @@ def run_until_caught_up(
 class Replay:
     """A run folder holding a replay log of the stored messages, checkpoints and targets."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, purpose: str, segments: int = DEFAULT_SEGMENTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        purpose: str,
+        segments: int = DEFAULT_SEGMENTS,
+        rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+    ):
         self.spark = spark
+        self.rows_per_file = rows_per_file
         self.data_dir = data_dir
         self.root = new_run_dir(spark, purpose)
         self.log = f"{self.root}/log"
         self.segments = segments
+        self.files_per_segment = 1
         self._written = False
 
-    def write_log(self, messages: DataFrame | None = None) -> None:
+    def write_log(self, messages: DataFrame | None = None, folder: str | None = None, segments: int | None = None) -> None:
         msgs = messages if messages is not None else read_messages(self.spark, self.data_dir, MESSAGE_COLUMNS)
-        write_replay_log(msgs, self.log, self.segments)
+        self.files_per_segment = write_replay_log(
+            msgs, folder or self.log, segments or self.segments, self.rows_per_file
+        )
         self._written = True
 
     def stream(self) -> DataFrame:
         if not self._written:
             self.write_log()
-        return replay_stream(self.spark, self.log)
+        return replay_stream(self.spark, self.log, self.files_per_segment)
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -196,12 +207,12 @@ def restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "restart")
     messages = read_messages(spark, data_dir, MESSAGE_COLUMNS)
     middle = messages.select(F.percentile_approx("seq", 0.5, 100_000)).first()[0]
-    write_replay_log(messages.where(F.col("seq") <= middle), f"{replay.log}/a", max(1, replay.segments // 2))
-    replay._written = True
+    half = max(1, replay.segments // 2)
+    replay.write_log(messages.where(F.col("seq") <= middle), f"{replay.log}/a", half)
     table = replay.target(MONTH_TOTALS_TABLE)
     checkpoint = replay.checkpoint("months")
     _month_totals(spark, data_dir, replay, table, checkpoint)
-    write_replay_log(messages.where(F.col("seq") > middle), f"{replay.log}/b", max(1, replay.segments // 2))
+    replay.write_log(messages.where(F.col("seq") > middle), f"{replay.log}/b", half)
     _month_totals(spark, data_dir, replay, table, checkpoint)
     return table.read()
 
@@ -377,9 +388,11 @@ RUNNING_LAYOUT = TableLayout(
 )
 
 
-def stream_running_totals(spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def stream_running_totals(
+    spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS, rows_per_file: int = DEFAULT_ROWS_PER_FILE
+) -> DataFrame:
     """Every category running total the stream publishes, one per accepted record."""
-    replay = Replay(spark, data_dir, "running", segments)
+    replay = Replay(spark, data_dir, "running", segments, rows_per_file)
     out = KeyedTable(spark, f"{replay.root}/emitted", RUNNING_LAYOUT)
     out.create_if_absent()
     emitted = stream_running_sales_by_category(accepted_stream(replay.stream()))

@@ -53,18 +53,30 @@ def kafka_starting_offsets(positions: DataFrame, topic: str) -> str:
     return f'{{"{topic}":{{{inner}}}}}'
 
 
-def write_replay_log(messages: DataFrame, folder: str, segments: int) -> list[str]:
+# Rows per file of a replay segment; a segment larger than this is written by
+# several tasks, range-partitioned on seq.
+DEFAULT_ROWS_PER_FILE = 2_000_000
+
+
+def write_replay_log(
+    messages: DataFrame, folder: str, segments: int, rows_per_file: int = DEFAULT_ROWS_PER_FILE
+) -> int:
     """Lay ``messages`` out as ``segments`` seq-ordered Parquet segments under ``folder``.
 
-    Segment boundaries are approximate ``seq`` quantiles. Each segment is one
-    write of one file, issued in ``seq`` order, so a file stream source that
-    takes the oldest file first replays them in order. Returns the segment paths.
+    Segment boundaries are approximate ``seq`` quantiles. Every segment is
+    written as the same number of files (range-partitioned on ``seq``), one
+    segment after another, so a file stream source that takes the oldest
+    files first and reads that many files per trigger replays exactly one
+    segment per micro-batch, in ``seq`` order. Returns the files per segment.
     """
     segments = max(1, segments)
-    probs = [i / segments for i in range(1, segments)]
-    cuts = messages.select(F.percentile_approx("seq", probs, 100_000).alias("q")).first()["q"] if probs else []
+    probs = [i / segments for i in range(1, segments)] or [0.5]
+    stats = messages.select(
+        F.percentile_approx("seq", probs, 100_000).alias("q"), F.count(F.lit(1)).alias("n")
+    ).first()
+    cuts = stats["q"] if segments > 1 else []
+    files = max(1, -(-int(stats["n"] or 0) // (segments * rows_per_file)))
     bounds = [None, *sorted(set(int(c) for c in (cuts or []))), None]
-    paths = []
     for i in range(len(bounds) - 1):
         lo, hi = bounds[i], bounds[i + 1]
         part = messages
@@ -72,17 +84,16 @@ def write_replay_log(messages: DataFrame, folder: str, segments: int) -> list[st
             part = part.where(F.col("seq") > F.lit(lo))
         if hi is not None:
             part = part.where(F.col("seq") <= F.lit(hi))
-        path = f"{folder}/segment-{i:06d}"
-        part.coalesce(1).write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return paths
+        part = part.repartitionByRange(files, "seq") if files > 1 else part.coalesce(1)
+        part.write.mode("overwrite").parquet(f"{folder}/segment-{i:06d}")
+    return files
 
 
-def replay_stream(spark: SparkSession, folder: str, segments_per_batch: int = 1) -> DataFrame:
-    """Read a replay log as a stream, ``segments_per_batch`` segments per micro-batch."""
+def replay_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Read a replay log as a stream, ``files_per_batch`` files (one segment) per micro-batch."""
     return (
         spark.readStream.schema(RAW_MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", segments_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )

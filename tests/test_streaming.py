@@ -66,3 +66,9 @@ def test_results_do_not_depend_on_the_micro_batch_split(spark, sf0001):
     assert months[1] == months[3] == months[7]
     running = {n: _sorted(jobs.stream_running_totals(spark, sf0001, segments=n)) for n in (1, 5)}
     assert running[1] == running[5]
+
+
+def test_segments_of_several_files_replay_in_order(spark, sf0001):
+    # 100 rows per file makes each of the 3 segments several files.
+    got = _sorted(jobs.stream_running_totals(spark, sf0001, segments=3, rows_per_file=100))
+    assert got == _sorted(batch.running_sales_by_category(spark, sf0001))
