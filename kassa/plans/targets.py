@@ -102,3 +102,12 @@ def ensure_tables(spark: SparkSession, data_dir: str, root: str | None = None) -
         for pos, field in enumerate([f for f in stored.fields if f.name != "batch_id"], start=1):
             rows.append((layout.name, pos, field.name, field.dataType.simpleString(), field.name in layout.key))
     return spark.createDataFrame(rows, LAYOUT_SCHEMA)
+
+
+def scan_table(spark: SparkSession, root: str, table_name: str) -> DataFrame:
+    """Current content of one keyed target (``transactions``, ``sales_per_category``,
+    ``sales_per_day`` or ``sales_per_month``) stored under ``root``."""
+    layouts = {t.name: t for t in TARGET_TABLES}
+    if table_name not in layouts:
+        raise ValueError(f"unknown table {table_name!r}; expected one of {sorted(layouts)}")
+    return KeyedTable(spark, f"{root.rstrip('/')}/{table_name}", layouts[table_name]).read()

@@ -68,3 +68,12 @@ def test_compaction_keeps_content_and_refuses_old_batches(spark, sf001):
         reopened.write_batch(batch, 2)
     reopened.write_batch(batch, 3)
     assert reopened.read().count() == len(before)
+
+
+def test_scan_table_reads_each_target(spark, sf001):
+    root = new_run_dir(spark, "scan")
+    targets.ensure_tables(spark, sf001, root)
+    stored = spark.read.parquet(f"{sf001}/stored_month_totals.parquet").dropDuplicates()
+    assert targets.scan_table(spark, root, "sales_per_month").count() == stored.count()
+    assert targets.scan_table(spark, root, "transactions").count() == spark.read.parquet(
+        f"{sf001}/tx_store.parquet").select("transaction_id").distinct().count()
