@@ -64,10 +64,10 @@ def accepted_stream(stream: DataFrame) -> DataFrame:
     return decode_payloads(stream.select("seq", "value")).where(F.col("accepted")).select("seq", *COLUMN_NAMES)
 
 
-def run_until_caught_up(
+def start_until_caught_up(
     writer, checkpoint: str, query_name: str | None = None, state_partitions: int | None = None
-) -> None:
-    """Run a stream writer over everything available now, then stop.
+):
+    """Start a stream writer over everything available now; returns the running query.
 
     ``state_partitions`` fixes the number of state (shuffle) partitions of a
     stateful query. Spark records it in the checkpoint when the query first
@@ -82,13 +82,28 @@ def run_until_caught_up(
     try:
         if previous is not None:
             spark.conf.set(key, str(state_partitions))
-        query = w.start()
+        return w.start()
     finally:
         if previous is not None:
             spark.conf.set(key, previous)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
+def await_all(queries) -> None:
+    """Wait for queries started with ``start_until_caught_up``; fail if any failed."""
+    errors = []
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            errors.append(str(query.exception()))
+    if errors:
+        raise RuntimeError("streaming query failed: " + "; ".join(errors))
+
+
+def run_until_caught_up(
+    writer, checkpoint: str, query_name: str | None = None, state_partitions: int | None = None
+) -> None:
+    """Run a stream writer over everything available now, then stop."""
+    await_all([start_until_caught_up(writer, checkpoint, query_name, state_partitions)])
 
 
 class Replay:
@@ -557,7 +572,8 @@ FANOUT_SCHEMA = StructType([StructField("target", StringType()), StructField("ro
 def sales_fanout(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
     """Run the whole application on one raw stream and report the rows each target holds.
 
-    Four streaming queries share the replay log, each with its own checkpoint:
+    Four streaming queries run at the same time over the replay log, each with
+    its own checkpoint:
     one stateless query previews every batch, quarantines rejects, upserts the
     transactions table and indexes the documents; three stateful queries keep
     the category, day and month totals and upsert them into their tables.
@@ -597,11 +613,23 @@ def sales_fanout(spark: SparkSession, data_dir: str, show: bool = False) -> Data
         finally:
             batch.unpersist()
 
-    run_until_caught_up(decoded.writeStream.foreachBatch(records_sink), replay.checkpoint("records"))
     accepted = accepted_stream(replay.stream())
-    stream_totals_into(category, totals.sales_per_category(accepted), replay.checkpoint("category"))
-    stream_totals_into(day, totals.sales_per_day(accepted), replay.checkpoint("day"))
-    stream_totals_into(month, totals.sales_per_month(accepted), replay.checkpoint("month"))
+    queries = [
+        start_until_caught_up(decoded.writeStream.foreachBatch(records_sink), replay.checkpoint("records")),
+        *[
+            start_until_caught_up(
+                agg.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table)),
+                replay.checkpoint(name),
+                state_partitions=TOTALS_STATE_PARTITIONS,
+            )
+            for name, table, agg in [
+                ("category", category, totals.sales_per_category(accepted)),
+                ("day", day, totals.sales_per_day(accepted)),
+                ("month", month, totals.sales_per_month(accepted)),
+            ]
+        ],
+    ]
+    await_all(queries)
 
     counts = [
         t.read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("target"), "rows")

@@ -72,3 +72,12 @@ def test_segments_of_several_files_replay_in_order(spark, sf0001):
     # 100 rows per file makes each of the 3 segments several files.
     got = _sorted(jobs.stream_running_totals(spark, sf0001, segments=3, rows_per_file=100))
     assert got == _sorted(batch.running_sales_by_category(spark, sf0001))
+
+
+def test_fanout_fills_every_target(spark, sf0001):
+    counts = {r["target"]: r["rows"] for r in jobs.sales_fanout(spark, sf0001).collect()}
+    assert counts["transactions"] == targets.upsert_transactions(spark, sf0001).count()
+    assert counts["sales_per_month"] == targets.upsert_sales_per_month(spark, sf0001).count()
+    assert counts["sales_per_day"] == targets.upsert_sales_per_day(spark, sf0001).count()
+    assert counts["sales_per_category"] == targets.upsert_sales_per_category(spark, sf0001).count()
+    assert counts["quarantine"] > 0 and counts["index"] > 0
