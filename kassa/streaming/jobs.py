@@ -498,7 +498,7 @@ def load_stream_into(
         batch.persist()
         try:
             rejected = batch.where(~F.col("accepted"))
-            if fail_fast and rejected.limit(1).count() > 0:
+            if fail_fast and not rejected.isEmpty():
                 raise RuntimeError(f"micro-batch {batch_id} holds rejected records")
             quarantine.write_batch(
                 rejected.select(
@@ -561,7 +561,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, group_id: str = "sales
     quarantine.create_if_absent()
     load_stream_into(replay, replay.stream(), transactions, quarantine)
     commits = KeyedTable(spark, f"{replay.root}/commits", COMMIT_LAYOUT)
-    commits.create_if_absent(read_table(spark, data_dir, "consumer_offsets").select(*COMMIT_LAYOUT.columns).limit(0))
+    commits.create_if_absent()
     commits.write_batch(new_commits(messages, group_id), 1)
     return transactions.read()
 

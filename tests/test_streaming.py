@@ -81,3 +81,31 @@ def test_fanout_fills_every_target(spark, sf0001):
     assert counts["sales_per_day"] == targets.upsert_sales_per_day(spark, sf0001).count()
     assert counts["sales_per_category"] == targets.upsert_sales_per_category(spark, sf0001).count()
     assert counts["quarantine"] > 0 and counts["index"] > 0
+
+
+def test_resume_reads_only_from_committed_offsets(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    from kassa.operators.latest import compact_transactions_table
+    from kassa.sources.tables import read_table
+
+    got = {r["transaction_id"]: r for r in jobs.resume_after_stop(spark, sf0001).collect()}
+    stored = {r["transaction_id"] for r in compact_transactions_table(read_table(spark, sf0001, "tx_store")).collect()}
+    commits = pq.read_table(f"{sf0001}/consumer_offsets.parquet").to_pylist()
+    start = {}
+    for c in commits:
+        if c["group_id"] != "sales-loader":
+            continue
+        k = c["kafka_partition"]
+        if k not in start or (c["commit_ts"], c["committed_offset"]) > start[k][0]:
+            start[k] = ((c["commit_ts"], c["committed_offset"]), c["committed_offset"])
+    msgs = pq.read_table(f"{sf0001}/tx_messages.parquet").to_pylist()
+    from tests import brute_force
+
+    resumed_ids = set()
+    for m in msgs:
+        if m["kafka_offset"] >= start.get(m["kafka_partition"], (None, 0))[1]:
+            d = brute_force.decode(m["value"])
+            if d is not None:
+                resumed_ids.add(d["transactionId"])
+    assert set(got) == stored | resumed_ids
