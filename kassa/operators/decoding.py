@@ -30,26 +30,25 @@ def accepted_transactions(messages: DataFrame, *extra: str) -> DataFrame:
 def validate_transactions(messages: DataFrame, fail_fast: bool = False) -> DataFrame:
     """One row counting all, accepted and rejected records.
 
-    With ``fail_fast`` the job fails when any record is rejected, as a
-    pipeline that stops at its first bad record would.
+    With ``fail_fast`` the job fails on the first rejected record a task
+    meets, naming its ``seq`` and the broken rule, as a pipeline that stops
+    at its first bad record would.
     """
     decoded = decode_payloads(messages.select("seq", "value"))
-    counts = decoded.agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("accepted")).alias("accepted"),
-        F.count_if(~F.col("accepted")).alias("rejected"),
-    )
+    rejected = F.count_if(~F.col("accepted"))
     if fail_fast:
         guard = F.when(
-            F.col("rejected") > 0,
-            F.raise_error(F.concat(F.lit("rejected records: "), F.col("rejected").cast("string"))),
+            ~F.col("accepted"),
+            F.raise_error(
+                F.concat(F.lit("rejected record seq="), F.col("seq").cast("string"), F.lit(": "), F.col("reject_reason"))
+            ),
         )
-        # The guard column is kept in the plan (a dropped column would be
-        # pruned away) and fails the job on the first rejected record count.
-        counts = counts.select("*", F.coalesce(guard.cast("bigint"), F.lit(0)).alias("_guard"))
-        counts = counts.select("messages", "accepted", (F.col("rejected") + F.col("_guard")).alias("rejected"))
-    return counts.select(
-        F.col("messages").cast("bigint"), F.col("accepted").cast("bigint"), F.col("rejected").cast("bigint")
+        # Counting the guard keeps it in the plan; it is always 0 when the job succeeds.
+        rejected = rejected + F.count(guard)
+    return decoded.agg(
+        F.count(F.lit(1)).cast("bigint").alias("messages"),
+        F.count_if(F.col("accepted")).cast("bigint").alias("accepted"),
+        rejected.cast("bigint").alias("rejected"),
     )
 
 

@@ -150,3 +150,12 @@ def test_field_null_counts_has_every_field(spark, sf001):
 def test_unknown_field_names_are_case_sensitive(spark, sf001):
     names = {r["field_name"] for r in decoding.unknown_field_names(spark, sf001).collect()}
     assert names and not names & set(PAYLOAD_NAMES)
+
+
+def test_fail_fast_names_the_bad_record(spark):
+    df = spark.createDataFrame([(1, _msg(BASE + ',"transactionDate":1')), (2, b"null")], "seq long, value binary")
+    from kassa.operators.decoding import validate_transactions
+
+    assert validate_transactions(df).first()["rejected"] == 1
+    with pytest.raises(Exception, match="seq=2"):
+        validate_transactions(df, fail_fast=True).collect()

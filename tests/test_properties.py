@@ -5,7 +5,6 @@ import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from kassa.functions.decode import decode_payloads
 from kassa.functions.encode import encode_payloads
