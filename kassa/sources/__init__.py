@@ -1 +1,2 @@
-"""Inputs: stored tables, the raw message log (batch, replay stream, broker) and the search index dump."""
+"""Inputs: the stored tables (``tables``), and the raw message stream from the
+broker or from a replay log of stored messages (``streams``)."""

@@ -40,7 +40,7 @@ from kassa.session import new_run_dir
 from kassa.sinks.keyed_table import KeyedTable
 from kassa.sources.tables import MESSAGE_COLUMNS, read_messages, read_table
 from kassa.streaming.running import stream_running_sales_by_category
-from kassa.streaming.sources import DEFAULT_ROWS_PER_FILE, replay_stream, write_replay_log
+from kassa.sources.streams import DEFAULT_ROWS_PER_FILE, replay_stream, write_replay_log
 
 DEFAULT_SEGMENTS = 4
 LATE_AFTER_MS = 86_400_000
