@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
-    parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job == "list":
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"kassa-{args.job}").getOrCreate()
     result = available[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from kassa.schemas import COLUMN_NAMES
 
 
-def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """One row per key: the row with the largest ``order_by`` value."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).desc())
+def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: str, *then_by: str) -> DataFrame:
+    """One row per key: the row with the largest ``order_by`` value (ties broken by ``then_by``, largest first)."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in (order_by, *then_by)])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

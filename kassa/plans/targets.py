@@ -99,7 +99,7 @@ def ensure_tables(spark: SparkSession, data_dir: str, root: str | None = None) -
         table = open_target(spark, data_dir, layout, f"{root}/{layout.name}")
         table.create_if_absent()
         stored = table.read_batches().schema
-        for pos, field in enumerate([f for f in stored.fields if f.name != "batch_id"], start=1):
+        for pos, field in enumerate([f for f in stored.fields if f.name not in ("batch_id", "attempt")], start=1):
             rows.append((layout.name, pos, field.name, field.dataType.simpleString(), field.name in layout.key))
     return spark.createDataFrame(rows, LAYOUT_SCHEMA)
 

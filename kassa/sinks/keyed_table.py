@@ -1,17 +1,21 @@
 """A keyed table kept as Parquet, written one batch at a time.
 
-Each write goes to its own ``batch_id=N`` folder and overwrites it, so
-delivering the same batch twice leaves the table unchanged. The current
-content is, per key, the row of the highest batch. Batch 0 holds the rows the
-table started with; later writes carry absolute values (full rows, absolute
-totals), never increments, which is what makes a repeated delivery harmless.
+Each write of batch N goes to a new folder ``batch_id=N/attempt=<time-id>``;
+nothing is ever overwritten or deleted. The current content is, per key, the
+row of the highest batch, and within it of the latest attempt. Batch 0 holds
+the rows the table started with; later writes carry absolute values (full
+rows, absolute totals), never increments, so delivering a batch again adds an
+attempt with the same rows and leaves the content unchanged.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kassa.operators.latest import latest_by_key
 from kassa.schemas import TableLayout
@@ -75,10 +79,11 @@ class KeyedTable:
         out = self._conform(rows)
         if self.max_files is not None:
             out = out.coalesce(self.max_files)
-        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        out.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert ``rows`` as batch ``batch_id`` (1 or more), replacing whatever that batch wrote before."""
+        """Upsert ``rows`` as batch ``batch_id`` (1 or more); a repeated batch supersedes its earlier attempts."""
         if batch_id <= self.compacted_through:
             raise ValueError(
                 f"batch {batch_id} is already part of this table's base (batches up to {self.compacted_through})"
@@ -86,12 +91,18 @@ class KeyedTable:
         self._write(rows, batch_id)
 
     def read_batches(self) -> DataFrame:
-        schema = StructType([*self.layout.schema.fields, StructField("batch_id", LongType())])
+        """Every written row with its ``batch_id`` and ``attempt``."""
+        schema = StructType(
+            [*self.layout.schema.fields, StructField("batch_id", LongType()), StructField("attempt", StringType())]
+        )
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def read(self) -> DataFrame:
-        """Current content: per key, the row of the highest batch."""
-        latest = latest_by_key(self.read_batches(), list(self.layout.key), "batch_id")
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """Current content: per key, the row of the highest batch (optionally of batches below ``before_batch``)."""
+        rows = self.read_batches()
+        if before_batch is not None:
+            rows = rows.where(F.col("batch_id") < before_batch)
+        latest = latest_by_key(rows, list(self.layout.key), "batch_id", "attempt")
         return latest.select(*self.layout.columns)
 
     def compact(self, into: str) -> KeyedTable:
@@ -102,12 +113,14 @@ class KeyedTable:
         compacted are part of the new base, so the new table refuses to write
         them again; later batches continue as before.
         """
+        if _fs_exists(self.spark, into):
+            raise ValueError(f"{into} already exists; compact into a new folder")
         top = self.read_batches().agg(F.max("batch_id")).first()[0]
         through = int(top) if top is not None else BASE_BATCH
         new = KeyedTable(self.spark, into, self.layout, self.max_files)
         new._write(self.read(), BASE_BATCH)
         fs, hpath = _fs(self.spark, f"{new.path}/{COMPACTED_MARKER}")
-        out = fs.create(hpath, True)
+        out = fs.create(hpath, False)
         try:
             out.write(str(through).encode())
         finally:

@@ -85,7 +85,7 @@ def write_replay_log(
         if hi is not None:
             part = part.where(F.col("seq") <= F.lit(hi))
         part = part.repartitionByRange(files, "seq") if files > 1 else part.coalesce(1)
-        part.write.mode("overwrite").parquet(f"{folder}/segment-{i:06d}")
+        part.write.mode("errorifexists").parquet(f"{folder}/segment-{i:06d}")
     return files
 
 

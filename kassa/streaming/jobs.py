@@ -21,7 +21,7 @@ from kassa.functions.decode import decode_payloads
 from kassa.functions.money import as_amount
 from kassa.operators import documents as docs
 from kassa.operators import totals
-from kassa.operators.latest import latest_by_key, latest_transactions
+from kassa.operators.latest import latest_transactions
 from kassa.operators.offsets import new_commits, resumed_messages
 from kassa.operators.prefix import max_before
 from kassa.operators.running import block_width
@@ -353,8 +353,7 @@ def stream_late_data(spark: SparkSession, data_dir: str, late_after_ms: int = LA
     width = block_width(read_messages(spark, data_dir, ["seq"]))
 
     def before(table: KeyedTable, batch_no: int) -> DataFrame:
-        old = table.read_batches().where(F.col("batch_id") < batch_no)
-        return latest_by_key(old, list(table.layout.key), "batch_id").select(*table.layout.columns)
+        return table.read(before_batch=batch_no)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
