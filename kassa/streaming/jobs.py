@@ -255,16 +255,20 @@ def stream_exactly_once_totals(spark: SparkSession, data_dir: str, fail_after_ba
 
     checkpoint = replay.checkpoint("months")
     stream = totals.sales_per_month(accepted_stream(replay.stream()))
-    for _attempt in range(2):
-        try:
-            run_until_caught_up(
-                stream.writeStream.outputMode("update").foreachBatch(flaky_sink),
-                checkpoint,
-                state_partitions=TOTALS_STATE_PARTITIONS,
-            )
-            break
-        except Exception:
-            continue
+
+    def run() -> None:
+        run_until_caught_up(
+            stream.writeStream.outputMode("update").foreachBatch(flaky_sink),
+            checkpoint,
+            state_partitions=TOTALS_STATE_PARTITIONS,
+        )
+
+    try:
+        run()
+    except Exception:
+        # The planned sink failure stopped the query before it committed the
+        # batch; the restart from the checkpoint delivers that batch again.
+        run()
     return table.read()
 
 
