@@ -54,11 +54,6 @@ TOTALS_STATE_PARTITIONS = 8
 # ---------------------------------------------------------------- plumbing
 
 
-def decoded_stream(stream: DataFrame) -> DataFrame:
-    """The raw stream decoded; rejected records keep their reason and null fields."""
-    return decode_payloads(stream)
-
-
 def accepted_stream(stream: DataFrame) -> DataFrame:
     """Accepted records of the raw stream: ``seq`` and the twelve fields."""
     return decode_payloads(stream.select("seq", "value")).where(F.col("accepted")).select("seq", *COLUMN_NAMES)
@@ -569,9 +564,6 @@ def resume_after_stop(spark: SparkSession, data_dir: str, group_id: str = "sales
     return transactions.read()
 
 
-FANOUT_SCHEMA = StructType([StructField("target", StringType()), StructField("rows", LongType())])
-
-
 def sales_fanout(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
     """Run the whole application on one raw stream and report the rows each target holds.
 
