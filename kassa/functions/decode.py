@@ -108,7 +108,10 @@ def _number(name: str) -> Column:
 def _date_millis(name: str = "transactionDate") -> Column:
     """Epoch milliseconds of the date field, null when it is not a valid date."""
     s = field_text(name)
-    with_zone = F.when(s.rlike(ISO_ZONE_SUFFIX), s).otherwise(F.concat(s, F.lit("Z")))
+    # Spark's cast needs seconds when a zone follows, so a minute-precision
+    # time gets ":00"; a zone-less time is UTC.
+    full = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?=$|[Z+-])", "$1:00")
+    with_zone = F.when(full.rlike(ISO_ZONE_SUFFIX), full).otherwise(F.concat(full, F.lit("Z")))
     return (
         F.when(s.rlike(EPOCH_DIGITS) & ~F.col(TEXT).rlike(QUOTED_DATE), s.try_cast("bigint"))
         .when(s.rlike(ISO_DATE_TIME), F.unix_millis(with_zone.try_cast("timestamp")))
