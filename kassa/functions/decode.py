@@ -14,9 +14,9 @@ The payload rules:
   is kept as its JSON text. Strings over 255 characters are rejected.
 * ``transactionId``, ``productCategory`` and ``transactionDate`` must be
   present and not null.
-* A date is either a JSON integer of epoch milliseconds or an ISO date with a
-  time. Zone-less times are UTC, offsets apply, and times are truncated to
-  milliseconds.
+* A date is either a JSON number of epoch milliseconds (a fraction is
+  dropped) or an ISO date with a time. Zone-less times are UTC, offsets
+  apply, and times are truncated to milliseconds.
 
 Each payload is parsed once by ``from_json`` with every field read as text
 (numbers as written, objects as compact JSON), strict about quotes and
@@ -112,8 +112,14 @@ def _date_millis(name: str = "transactionDate") -> Column:
     # time gets ":00"; a zone-less time is UTC.
     full = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?=$|[Z+-])", "$1:00")
     with_zone = F.when(full.rlike(ISO_ZONE_SUFFIX), full).otherwise(F.concat(full, F.lit("Z")))
+    unquoted = ~F.col(TEXT).rlike(QUOTED_DATE)
+    as_number = s.try_cast("double")
     return (
-        F.when(s.rlike(EPOCH_DIGITS) & ~F.col(TEXT).rlike(QUOTED_DATE), s.try_cast("bigint"))
+        F.when(unquoted & s.rlike(EPOCH_DIGITS), s.try_cast("bigint"))
+        .when(
+            unquoted & as_number.isNotNull() & ~F.isnan(as_number) & (F.abs(as_number) < F.lit(1e15)),
+            as_number.try_cast("bigint"),
+        )
         .when(s.rlike(ISO_DATE_TIME), F.unix_millis(with_zone.try_cast("timestamp")))
     )
 

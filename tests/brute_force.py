@@ -42,6 +42,10 @@ def _date_ms(v):
         raise Reject("date")
     if isinstance(v, int):
         ms = v
+    elif isinstance(v, float):
+        if math.isnan(v) or abs(v) >= 1e15:
+            raise Reject("date")
+        ms = int(v)
     elif isinstance(v, str) and ISO.match(v):
         s = v
         if s.endswith("Z"):

@@ -56,6 +56,9 @@ CASES = [
     (_msg(BASE + ',"transactionDate":"2024-01-31T10:00Z"'), True, {"transaction_date_ms": 1706695200000}),
     (_msg(BASE + ',"transactionDate":"2024-01-31T10:00+0530"'), True, {"transaction_date_ms": 1706675400000}),
     (_msg(BASE + ',"transactionDate":"2024-01-31T12:00:00.123456789Z"'), True, {"transaction_date_ms": 1706702400123}),
+    (_msg(BASE + ',"transactionDate":1706745600000.9'), True, {"transaction_date_ms": 1706745600000}),
+    (_msg(BASE + ',"transactionDate":1.7067456E12'), True, {"transaction_date_ms": 1706745600000}),
+    (_msg(BASE + ',"transactionDate":true'), False, {}),
     (_msg(BASE + ',"transactionDate":"2024-01-31"'), False, {}),
     (_msg(BASE + ',"transactionDate":"10:00:00"'), False, {}),
     (_msg(BASE + ',"transactionDate":"2024-02-30T10:00:00"'), False, {}),
