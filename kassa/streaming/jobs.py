@@ -193,7 +193,9 @@ def stream_day_totals_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-millisecond totals in state; each written instant overwrites its day's row.
 
     Within a micro-batch the instant written last for a day is the changed
-    instant with the largest last ``seq``.
+    instant with the largest last ``seq``. Its state holds one row per
+    distinct millisecond ever seen, so it grows with the data; for backfills
+    the batch job ``upsert_sales_per_day_as_coded`` gives the same table.
     """
     replay = Replay(spark, data_dir, "stream-day-as-coded")
     table = replay.target(DAY_TOTALS_TABLE)
