@@ -26,11 +26,14 @@ def shared_work_dir(spark: SparkSession) -> str:
     setting is an error: a machine-local folder would not survive the loss of
     an executor.
     """
-    conf = spark.sparkContext.getConf()
-    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None) or conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        folder = sc.getCheckpointDir()
     if folder:
+        if not sc.getCheckpointDir():
+            # Reliable checkpoints (``DataFrame.checkpoint``) go to the same shared folder.
+            sc.setCheckpointDir(folder)
         return folder.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
