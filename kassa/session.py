@@ -15,34 +15,40 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Where a local session without a checkpoint folder keeps its scratch folder.
+WORK_DIR_KEY = "kassa.work.dir"
 
 
 def shared_work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` from the session. When it is unset and the
-    session runs in local mode, a scratch folder is created and recorded in
-    the session so later calls reuse it. A cluster session without the
+    session runs in local mode, a scratch folder is created, registered as the
+    SparkContext's checkpoint folder and remembered in the session (under
+    ``kassa.work.dir``) so later calls reuse it. A cluster session without the
     setting is an error: a machine-local folder would not survive the loss of
     an executor.
     """
     sc = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
-    if not folder:
-        folder = sc.getCheckpointDir()
+    folder = (
+        spark.conf.get(CHECKPOINT_DIR_KEY, None)
+        or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
+        or spark.conf.get(WORK_DIR_KEY, None)
+        or sc.getCheckpointDir()
+    )
     if folder:
         if not sc.getCheckpointDir():
             # Reliable checkpoints (``DataFrame.checkpoint``) go to the same shared folder.
             sc.setCheckpointDir(folder)
         return folder.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="kassa-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
+    spark.conf.set(WORK_DIR_KEY, folder)
     return folder
 
 
