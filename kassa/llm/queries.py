@@ -3,10 +3,59 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kassa.llm import packing, simhash, token_counts
+from kassa.llm import decontamination, language_id, packing, simhash, token_counts, toxicity
 from kassa.sources.tables import read_table
 
+#: What the stored labels say about a document, in the order of the classifier chain.
+TOXICITY_CATEGORIES = ["low_quality", "toxic"]
+
+
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, low_quality, toxic)`` of the labelled documents."""
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
+    return labels.select("doc_id", (F.col("quality") == 0).alias("low_quality"), (F.col("toxic") == 1).alias("toxic"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of every document being junk and toxic, and the verdict on the latter."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    chain = toxicity.fit_toxicity(docs, toxicity_labels(spark, data_dir), TOXICITY_CATEGORIES)
+    scores = F.col("toxicity")
+    return toxicity.with_toxicity(docs, chain).select(
+        "doc_id",
+        scores["low_quality"].alias("low_quality_score"),
+        scores["toxic"].alias("toxic_score"),
+        (scores["toxic"] >= 0.5).alias("toxic"),
+    )
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    benchmark = read_table(spark, data_dir, "benchmark", ["item_id", "text"])
+    shared = F.col("benchmark")
+    return decontamination.with_benchmark_passages(docs, benchmark, clean=False).select(
+        "doc_id",
+        shared["n_words"].alias("n_words"),
+        shared["n_hit"].alias("n_hit"),
+        F.size(shared["items"]).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(shared["items"], ","), 256).alias("items_sha256"),
+        (shared["n_hit"] > 0).alias("contaminated"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; ``held_out`` marks the rest."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = language_id.fit_language_model(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    found = F.col("language")
+    return language_id.with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), found["lang"].alias("lang_pred"), found["score"].alias("score")
+    )
+
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""

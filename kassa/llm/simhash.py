@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from kassa.llm.columns import unused_name
 from kassa.llm.components import connected_components
-from kassa.session import materialize
+from kassa.session import materialize, new_run_dir
 
 SEGMENTS = 4
 SEGMENT_BITS = 16
@@ -183,7 +184,8 @@ def near_duplicate_groups(
     fingerprint 0 and link like any other. Repeated ids keep one row each; a
     null id never becomes a component id unless the group has no other.
     """
-    prints = materialize(with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle_words=shingle_words).drop("text"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    prints = materialize(with_fingerprint(texts, "text", shingle_words=shingle_words).drop("text"))
     return prints.join(_group_ids(prints, "doc_id", max_bits), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
@@ -198,3 +200,23 @@ def _group_ids(prints: DataFrame, member: str, max_bits: int) -> DataFrame:
     )
     smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     return labelled.join(smallest, "component").select("fingerprint", "component_id")
+
+
+def without_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """One row of each near-duplicate group of ``docs``, with all its columns: the one with the smallest id.
+
+    Rows without an id stay only if their group has no other; among equal ids one
+    row stays. The documents are written once with their fingerprints, so texts
+    are hashed once and the choice holds if a task has to run again.
+    """
+    spark = docs.sparkSession
+    mark, row = unused_name(docs, "fingerprint"), unused_name(docs, "row")
+    folder = new_run_dir(spark, "fingerprints")
+    with_fingerprint(docs, text, mark, shingle_words).withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    member = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.col(row).alias("row"))
+    groups = _group_ids(stored.select(F.col(mark).alias("fingerprint"), member.alias("member")), "member", max_bits)
+    kept = groups.select(F.col("component_id.row").alias(row)).distinct()
+    return stored.join(kept, row, "left_semi").select(*docs.columns)

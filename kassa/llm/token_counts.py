@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.llm.tokens import encoder
+from kassa.session import materialize
 
 #: Lengths summed by one window; longer ones are added from the sums of whole blocks.
-BLOCK_LENGTHS = 4_096
+BLOCK_LENGTHS = 256
 
 
 def token_lengths(docs: DataFrame, text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
@@ -44,7 +45,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     ``documents_cut`` of that row for each token that L lies above it. An empty
     corpus gives no rows.
     """
-    counts = (
+    # Stored, as the sums below read it twice and the texts should be encoded once.
+    counts = materialize(
         lengths.groupBy("length")
         .agg(F.sum("documents").alias("documents"))
         .withColumn("tokens", F.col("length") * F.col("documents"))
