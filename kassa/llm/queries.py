@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import decontamination, language_id, packing, simhash, token_counts, toxicity
+from kassa.llm import (
+    decontamination,
+    embedding_dedup,
+    language_id,
+    packing,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+    url_rules,
+)
 from kassa.sources.tables import read_table
 
 #: What the stored labels say about a document, in the order of the classifier chain.
@@ -73,3 +83,31 @@ def tokens_by_context_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens that every context limit keeps or cuts."""
     docs = read_table(spark, data_dir, "documents", ["text"])
     return token_counts.length_histogram(token_counts.token_lengths(docs))
+
+
+#: Rules for the stored pages: host, path and verdict.
+URL_RULES = [
+    ("net", "/", url_rules.BLOCK),
+    ("example.net", "/en/", url_rules.ALLOW),
+    ("example.com", "/de/", url_rules.BLOCK),
+    ("org", "/fr/", url_rules.ALLOW),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the url rules allow and block."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages", ["page_id", "url"]), rules)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen shards of nearly equal bytes that keep equal texts together."""
+    placed = sharding.shard_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), 16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]))

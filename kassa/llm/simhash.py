@@ -20,7 +20,6 @@ yields links that connect its members, never all of its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,6 +29,7 @@ from xxhash import xxh64_digest
 
 from kassa.llm.columns import unused_name
 from kassa.llm.components import connected_components
+from kassa.llm.groups import in_block_pairs, whole_groups
 from kassa.session import materialize, new_run_dir
 
 SEGMENTS = 4
@@ -137,41 +137,14 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             part = F.shiftright(second, 8 * half).bitwiseAND(0xFF)
             keys.append(F.lit(start * 2 + half) + 8 * (part + 256 * first))
     keyed = prints.select(value.alias("fp"), F.explode(F.array(*keys)).alias("key"))
-    # Keys of one fingerprint alone link nothing; the others know their size.
-    shared = (
-        keyed.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
-    dealt = (
-        keyed.join(shared, "key")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "fp")
-    )
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame({"fp": [], "key": [], "lo": [], "hi": []}, dtype=np.int64)
-        for batch in chain(batches, [None]):
-            rows = pd.concat([held, batch], ignore_index=True)
-            if not len(rows):
-                continue
-            groups = rows.groupby(["key", "lo", "hi"], sort=False).ngroup().to_numpy()
-            # The last group may go on in the next batch.
-            whole = groups < groups[-1] if batch is not None else np.ones(len(rows), bool)
-            held = rows[~whole]
-            if whole.any():
-                starts = rows["key"].to_numpy()[whole] % 8 // 2
-                pairs = _links_by_group(groups[whole], starts, rows["fp"].to_numpy()[whole].view(np.uint64), max_bits)
-                yield pd.DataFrame(pairs.view(np.int64), columns=["a", "b"])
-
-    return (
-        dealt.repartition("key", "lo", "hi")
-        .sortWithinPartitions("key", "lo", "hi")
-        .mapInPandas(link, "a bigint, b bigint")
-    )
+        for rows, groups in whole_groups(batches, ["key", "lo", "hi"]):
+            starts = rows["key"].to_numpy() % 8 // 2
+            pairs = _links_by_group(groups, starts, rows["fp"].to_numpy().view(np.uint64), max_bits)
+            yield pd.DataFrame(pairs.view(np.int64), columns=["a", "b"])
+
+    return in_block_pairs(keyed, "key", "fp", BLOCK_ROWS).mapInPandas(link, "a bigint, b bigint")
 
 
 def near_duplicate_groups(
