@@ -195,14 +195,16 @@ def with_benchmark_passages(
     blocks = _item_blocks(benchmark, item_id, item_text)
 
     def search(texts: list[bytes]) -> list[tuple[np.ndarray, set[str | None]]]:
-        words = [words_of(t) for t in texts]
-        found = [(np.zeros(len(w), bool), set()) for w in words]
+        found = []
         for block in blocks:
             index = _index(block, window)
-            for (hit, items), w in zip(found, words):
-                more, owners = index.find(w)
-                hit |= more
-                items |= owners
+            for i, text in enumerate(texts):
+                hit, items = index.find(words_of(text))
+                if i < len(found):
+                    hit, items = hit | found[i][0], items | found[i][1]
+                    found[i] = hit, items
+                else:
+                    found.append((hit, items))
         return found
 
     @F.pandas_udf("n_words bigint, n_hit bigint, items array<string>, clean_text string")
@@ -223,7 +225,8 @@ def with_benchmark_passages(
             }
         )
 
-    return docs.withColumn(out, passages(F.col(text).cast("binary")))
+    # Spark copies a deterministic function into every filter on its result and would search twice.
+    return docs.withColumn(out, passages.asNondeterministic()(F.col(text).cast("binary")))
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 10, max_share: float = 0.5) -> DataFrame:

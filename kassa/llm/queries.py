@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kassa.llm import (
     decontamination,
     embedding_dedup,
+    html_extraction,
     language_id,
     packing,
     sharding,
@@ -111,3 +112,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every stored page."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    return html_extraction.with_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
