@@ -35,6 +35,8 @@ BLOCKS, BLOCK_VECTORS = 4, 32
 PASSED, LEAST_PASSED = 24, 12
 #: A filter with more vectors than this is compared in parts.
 BLOCK_ROWS = 2_000
+#: Filters with up to this many vectors are searched for a first close pair all at once.
+SMALL_GROUP = 16
 
 
 @lru_cache(maxsize=8)
@@ -82,6 +84,24 @@ def passed_filters(vectors: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+def _runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """Begin and end of each run of equal values."""
+    ends = [*(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
+    return list(zip([0, *ends], ends))
+
+
+def _promising_runs(units: np.ndarray, groups: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """The runs of equal ``groups`` that are large or hold a close pair."""
+    runs = _runs(groups)
+    number = np.repeat(np.arange(len(runs)), [j - i for i, j in runs])
+    promising = np.bincount(number) > SMALL_GROUP
+    for step in range(1, SMALL_GROUP):
+        at = np.flatnonzero(number[step:] == number[:-step])
+        close = np.einsum("ij,ij->i", units[at], units[at + step]) >= least - 1e-9
+        promising[number[at[close]]] = True
+    return [run for run, use in zip(runs, promising) if use]
+
+
 def _compare(vectors: np.ndarray, weights: np.ndarray, filters: list[np.ndarray], current: int, side: np.ndarray, least: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """Links among the rows that share filter ``current``: their number for each row, and some that connect them.
 
@@ -97,10 +117,18 @@ def _compare(vectors: np.ndarray, weights: np.ndarray, filters: list[np.ndarray]
     if len(some):
         close = close[np.ix_(some, some)]
         earlier = [f[: np.searchsorted(f, current)] for f in (filters[i] for i in some)]
-        names, at = np.unique(np.concatenate(earlier), return_inverse=True)
-        passed = np.zeros((len(some), len(names)), np.float32)
-        passed[np.repeat(np.arange(len(some)), [len(e) for e in earlier]), at] = 1
-        close &= passed @ passed.T == 0
+        names, at, members = np.unique(np.concatenate(earlier), return_inverse=True, return_counts=True)
+        passed = np.zeros((len(some), len(names)), bool)
+        passed[np.repeat(np.arange(len(some)), [len(e) for e in earlier]), at] = True
+        # Filters with many members settle most pairs at once; the rest are looked up pair by pair.
+        common = passed[:, np.argsort(-members)[:64]].astype(np.float32)
+        close &= common @ common.T == 0
+        bits = np.packbits(passed, axis=1)
+        one, other = np.nonzero(np.triu(close))
+        for start in range(0, len(one), 10_000):
+            i, j = one[start : start + 10_000], other[start : start + 10_000]
+            shared = (bits[i] & bits[j]).any(axis=1)
+            close[i[shared], j[shared]] = close[j[shared], i[shared]] = False
         links[some] = close @ weights[some]
         left = np.ones(len(some), bool)
         for start in range(len(some)):
@@ -147,28 +175,27 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
                     units /= np.linalg.norm(units, axis=1, keepdims=True)
                     filters = passed_filters(units)
                     count = [len(f) for f in filters]
-                    out = part[["node", "copies"]].assign(unit=[u.tobytes() for u in units], filters=filters)
+                    out = part[["node", "copies"]].assign(unit=[u.tobytes() for u in units], filters=[f.astype(np.int32).tobytes() for f in filters])
                     yield out.loc[out.index.repeat(count)].assign(filter=np.concatenate(filters), size=size)
 
     passed = distinct.select("node", "copies", "embedding").mapInPandas(
-        decode, "node bigint, copies bigint, unit binary, filters array<bigint>, filter bigint, size int"
+        decode, "node bigint, copies bigint, unit binary, filters binary, filter bigint, size int"
     )
     keyed = passed.withColumn("key", F.struct("size", "filter")).drop("size")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, groups in whole_groups(batches, ["size", "filter", "lo", "hi"]):
-            ends = [*np.flatnonzero(np.diff(groups)) + 1, len(rows)]
-            for i, j in zip([0, *ends], ends):
-                group = rows.iloc[i:j]
-                units = np.frombuffer(b"".join(group["unit"]), float).reshape(len(group), -1)
-                two = (group["lo"] != group["hi"]).to_numpy()
-                side = (group["own"] == group["hi"]).to_numpy() & two
-                nodes = group["node"].to_numpy()
-                links, connecting = _compare(units, group["copies"].to_numpy(), group["filters"].tolist(), group["filter"].iloc[0], side, least_cosine)
-                some = links > 0
-                yield pd.DataFrame({"node": nodes[some], "other": nodes[some], "links": links[some].astype(int)})
-                if connecting:
-                    yield pd.DataFrame(nodes[np.array(connecting)], columns=["node", "other"]).assign(links=0)
+            for i, j in _runs(rows["size"].to_numpy()):
+                units = np.frombuffer(b"".join(rows["unit"].iloc[i:j]), float).reshape(j - i, -1)
+                for k, m in _promising_runs(units, groups[i:j], least_cosine):
+                    group = rows.iloc[i + k : i + m]
+                    side = ((group["own"] == group["hi"]) & (group["lo"] != group["hi"])).to_numpy()
+                    nodes = group["node"].to_numpy()
+                    links, connecting = _compare(units[k:m], group["copies"].to_numpy(), [np.frombuffer(f, np.int32) for f in group["filters"]], group["filter"].iloc[0], side, least_cosine)
+                    some = links > 0
+                    yield pd.DataFrame({"node": nodes[some], "other": nodes[some], "links": links[some].astype(int)})
+                    if connecting:
+                        yield pd.DataFrame(nodes[np.array(connecting)], columns=["node", "other"]).assign(links=0)
 
     dealt = in_block_pairs(keyed, "key", "node", BLOCK_ROWS).select("key.size", "key.filter", "lo", "hi", "own", "node", "copies", "unit", "filters")
     found = materialize(dealt.mapInPandas(compare, "node bigint, other bigint, links bigint"))
