@@ -30,6 +30,8 @@ from kassa.session import materialize
 TRAINING_DOCUMENTS = 6_000
 #: Features kept for each category, and the training documents that must hold a feature.
 FEATURES, LEAST_DOCUMENTS = 2_000, 5
+#: How far, as a chi-squared value, a feature's documents must be from an even share of the category.
+LEAST_SURPRISE = 20.0
 _BEGINNINGS = (4, 5)
 _SYMBOLS = frozenset(b"!\"#$%&'()*+-/:;<=>?@[\\]^_`{|}~")
 
@@ -153,7 +155,7 @@ def fit_toxicity(
         inside, outside = F.col(f"in_{c}"), F.col("documents") - F.col(f"in_{c}")
         expected = F.col("documents") * (positive / max(1, totals[0]))
         surprise = F.pow(inside - expected, 2) / (expected + 1) + F.pow(outside - (F.col("documents") - expected), 2) / (F.col("documents") - expected + 1)
-        kept |= {bytes(r["feature"]) for r in counts.orderBy(F.desc(surprise), "feature").limit(FEATURES).select("feature").collect()}
+        kept |= {bytes(r["feature"]) for r in counts.where(surprise >= LEAST_SURPRISE).orderBy(F.desc(surprise), "feature").limit(FEATURES).select("feature").collect()}
 
     chain = ToxicityChain(categories, {x: i for i, x in enumerate(sorted(kept))})
     shared = sample.sparkSession.sparkContext.broadcast(chain)
