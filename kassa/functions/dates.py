@@ -75,7 +75,7 @@ def date_text(ts: Column | str) -> Column:
         _two(F.dayofmonth(d)),
         _hms(ts),
         F.lit("UTC"),
-        F.lpad(F.year(d).cast("string"), 4, "0"),
+        F.format_string("%04d", F.year(d)),
     )
 
 
@@ -83,7 +83,7 @@ def date_iso(ts: Column | str) -> Column:
     """ISO text in UTC with no fraction, such as ``2024-01-31T10:00:00``."""
     d = utc_date(ts)
     return F.concat(
-        F.lpad(F.year(d).cast("string"), 4, "0"),
+        F.format_string("%04d", F.year(d)),
         F.lit("-"),
         _two(F.month(d)),
         F.lit("-"),

@@ -7,7 +7,7 @@ The payload rules:
   arrays are rejected.
 * Field names must be among the twelve camelCase transaction fields, matched
   case-sensitively.
-* Numbers may be quoted. A missing or null number becomes 0. A price or amount
+* Numbers may be quoted if they are written as decimals. A missing or null number becomes 0. A price or amount
   must be finite and below 1e22 in magnitude; a quantity drops its fraction
   toward zero and must fit an int.
 * Missing or null strings become null; an object or array given for a string
@@ -45,12 +45,11 @@ from kassa.schemas import (
 # fraction, optional zone (Z or an offset).
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 ISO_ZONE_SUFFIX = r"(Z|[+-]\d{2}(:?\d{2})?)$"
-EPOCH_DIGITS = r"^-?\d{1,18}$"
-# The date written as a JSON string: a quote follows the name and colon.
-QUOTED_DATE = r'"transactionDate"\s*:\s*"'
-# Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z.
-MIN_EPOCH_MILLIS = -62_135_596_800_000
-MAX_EPOCH_MILLIS = 253_402_300_799_999
+JSON_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
+# Letters that a cast to double takes in suffixes, hexadecimal numbers and names of infinity.
+NOT_DECIMAL = r"[dfxpDFXP]"
+# The milliseconds that a timestamp can hold.
+MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 PAYLOAD_TEXT_SCHEMA = ", ".join(f"`{n}` STRING" for n in PAYLOAD_NAMES) + ", `_corrupt_record` STRING"
@@ -102,7 +101,13 @@ def _x(name: str) -> str:
 def _number(name: str) -> Column:
     """A number field as a double: 0 when missing or null, null when not a number."""
     s = field_text(name)
-    return F.when(s.isNull(), F.lit(0.0)).otherwise(s.try_cast("double"))
+    return F.when(s.isNull(), F.lit(0.0)).when(~s.rlike(NOT_DECIMAL), s.try_cast("double"))
+
+
+def number_millis(s: Column) -> Column:
+    """Epoch milliseconds from the text of a JSON number, without its fraction; null if it is none or no timestamp can hold it."""
+    whole = F.coalesce(F.when(s.rlike(r"^-?\d+$"), s.try_cast("bigint")), s.try_cast("double").try_cast("bigint"))
+    return F.when(s.rlike(JSON_NUMBER) & whole.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), whole)
 
 
 def _date_millis(name: str = "transactionDate") -> Column:
@@ -112,15 +117,11 @@ def _date_millis(name: str = "transactionDate") -> Column:
     # time gets ":00"; a zone-less time is UTC.
     full = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?=$|[Z+-])", "$1:00")
     with_zone = F.when(full.rlike(ISO_ZONE_SUFFIX), full).otherwise(F.concat(full, F.lit("Z")))
-    unquoted = ~F.col(TEXT).rlike(QUOTED_DATE)
-    as_number = s.try_cast("double")
-    return (
-        F.when(unquoted & s.rlike(EPOCH_DIGITS), s.try_cast("bigint"))
-        .when(
-            unquoted & as_number.isNotNull() & ~F.isnan(as_number) & (F.abs(as_number) < F.lit(1e15)),
-            as_number.try_cast("bigint"),
-        )
-        .when(s.rlike(ISO_DATE_TIME), F.unix_millis(with_zone.try_cast("timestamp")))
+    # A field read as DOUBLE takes JSON numbers only, never quoted ones. That second
+    # parse runs just for the few dates whose text looks like a number.
+    is_number = F.from_json(F.col(TEXT), f"`{name}` DOUBLE", STRICT_JSON_OPTIONS)[name].isNotNull()
+    return F.when(s.rlike(JSON_NUMBER), F.when(is_number, number_millis(s))).when(
+        s.rlike(ISO_DATE_TIME), F.unix_millis(with_zone.try_cast("timestamp"))
     )
 
 
@@ -172,9 +173,7 @@ def decode_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
     for n in REQUIRED_PAYLOAD_FIELDS:
         checks.append((F.col(f"{_P}absent_{n}"), f"missing {n}"))
     date_ms = x("transactionDate")
-    checks.append(
-        (~F.coalesce(date_ms.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.lit(False)), "invalid transactionDate")
-    )
+    checks.append((date_ms.isNull(), "invalid transactionDate"))
     for n in REAL_PAYLOAD_FIELDS:
         v = x(n)
         checks.append((v.isNull() | F.isnan(v) | (F.abs(v) >= F.lit(MAX_ABS_AMOUNT)), f"invalid {n}"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.dates import date_iso, date_text, epoch_millis, utc_date, utc_month, utc_year
-from kassa.functions.decode import EPOCH_DIGITS, MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS, PAYLOAD_TEXT_SCHEMA
+from kassa.functions.decode import PAYLOAD_TEXT_SCHEMA, number_millis
 from kassa.operators.latest import latest_by_key
 from kassa.schemas import TRANSACTION_FIELDS
 
@@ -64,21 +64,15 @@ def scan_index(index_docs: DataFrame) -> DataFrame:
     )
 
 
-def _raw_millis(raw: Column) -> Column:
-    """Epoch milliseconds from a date written as digits; null otherwise."""
-    ms = F.when(raw.rlike(EPOCH_DIGITS), raw.try_cast("bigint"))
-    return F.when(ms.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), ms)
-
-
 def reencode_scanned(scanned: DataFrame, index: str = TRANSACTIONS_INDEX) -> DataFrame:
     """Documents rebuilt from scanned typed columns; a missing field becomes JSON null."""
     fields = {p: F.col(c) for p, c, _ in TRANSACTION_FIELDS if c != "transaction_date"}
-    fields["transactionDate"] = _raw_millis(F.col("transaction_date_raw"))
+    fields["transactionDate"] = number_millis(F.col("transaction_date_raw"))
     return scanned.select(F.lit(index).alias("_index"), F.col("doc_id").alias("_id"), source_json(fields).alias("_source"))
 
 
 # The top-level date member of a flat document written with a numeric value.
-_NUMERIC_DATE_MEMBER = r'([{,]\s*"transactionDate"\s*:\s*)(-?\d{1,18})(\s*[,}])'
+_NUMERIC_DATE_MEMBER = r'([{,]\s*"transactionDate"\s*:\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(\s*[,}])'
 
 
 def reindex_dates(
@@ -97,7 +91,7 @@ def reindex_dates(
         ["_index", "_id"],
         "_version",
     )
-    ms = _raw_millis(F.regexp_extract("_source", _NUMERIC_DATE_MEMBER, 2))
+    ms = number_millis(F.regexp_extract("_source", _NUMERIC_DATE_MEMBER, 2))
     rendered = render(F.timestamp_millis(ms))
     replacement = F.concat(F.lit("$1\""), rendered, F.lit("\"$3"))
     new_source = F.when(ms.isNotNull(), F.regexp_replace("_source", F.lit(_NUMERIC_DATE_MEMBER), replacement)).otherwise(
@@ -116,12 +110,6 @@ def reindex_date_iso(docs: DataFrame) -> DataFrame:
     return reindex_dates(docs, ISO_DATE_INDEX, date_iso)
 
 
-def overlay_documents(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """Index ``new`` documents on top of ``existing`` ones: a new document replaces the old one of its id."""
-    kept = existing.join(new.select("_id"), "_id", "left_anti")
-    return kept.select(*DOCUMENT_COLUMNS).unionByName(new.select(*DOCUMENT_COLUMNS))
-
-
 def reconcile_index_with_table(table: DataFrame, scanned: DataFrame) -> DataFrame:
     """Per transaction id on either side: where it is and whether both copies agree.
 
@@ -139,7 +127,7 @@ def reconcile_index_with_table(table: DataFrame, scanned: DataFrame) -> DataFram
     i = scanned.select(
         F.col("doc_id").alias("_iid"),
         *[F.col(c).alias(f"i_{c}") for _, c, _ in TRANSACTION_FIELDS if c != "transaction_date"],
-        _raw_millis(F.col("transaction_date_raw")).alias("i_transaction_date"),
+        number_millis(F.col("transaction_date_raw")).alias("i_transaction_date"),
         F.lit(True).alias("in_index"),
     )
     joined = t.join(i, t["_tid"] == i["_iid"], "full_outer")

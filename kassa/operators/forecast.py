@@ -16,6 +16,13 @@ DEFAULT_HORIZON_DAYS = 28
 DEFAULT_Z = 3.0
 
 
+def _every_day(daily: DataFrame) -> DataFrame:
+    """``daily`` with a zero total for each calendar day without sales between its first and last."""
+    days = daily.agg(F.min("transaction_date").alias("_first"), F.max("transaction_date").alias("_last")).where("_first is not null")
+    calendar = days.select(F.explode(F.sequence("_first", "_last")).alias("transaction_date"))
+    return calendar.join(daily, "transaction_date", "left").select("transaction_date", F.coalesce("total_sales", F.lit(0.0)).alias("total_sales"))
+
+
 def _trailing(daily: DataFrame, days: int) -> DataFrame:
     """Each day joined with the totals of the ``days`` calendar days before it."""
     past = daily.select(
@@ -31,11 +38,13 @@ def anomalous_sales_days(
 ) -> DataFrame:
     """Flag days whose total departs sharply from the trailing ``history_days`` days.
 
-    ``daily`` has transaction_date and total_sales. Days without sales in the
-    window count as zero, so a sudden stop is also visible. A day is flagged
+    ``daily`` has transaction_date and total_sales. Every calendar day from the
+    first to the last is judged; days without sales count as zero, so a sudden
+    stop is flagged too. A day is flagged
     when it lies more than ``z_threshold`` standard deviations from the
     trailing mean; days with less than a full week of history are not flagged.
     """
+    daily = _every_day(daily)
     window = _trailing(daily, history_days).groupBy("transaction_date").agg(
         F.sum("_past_sales").alias("_s1"),
         F.sum(F.col("_past_sales") * F.col("_past_sales")).alias("_s2"),
@@ -78,13 +87,9 @@ def daily_sales_forecast(
     per forecast day with the trend, weekday effect and forecast.
     """
     last_day = daily.agg(F.max("transaction_date")).scalar()
-    calendar = (
-        daily.agg(F.max("transaction_date").alias("_last"))
-        .select(F.explode(F.sequence(F.date_sub("_last", history_days - 1), F.col("_last"))).alias("transaction_date"))
-    )
-    hist = calendar.join(daily, "transaction_date", "left").select(
+    hist = _every_day(daily).where(F.datediff(last_day, "transaction_date") < history_days).select(
         "transaction_date",
-        F.coalesce("total_sales", F.lit(0.0)).alias("y"),
+        F.col("total_sales").alias("y"),
         F.datediff("transaction_date", last_day).cast("double").alias("x"),
         F.dayofweek("transaction_date").alias("weekday"),
     )

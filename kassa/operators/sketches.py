@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.dates import utc_date
+from kassa.session import materialize
 
 # HyperLogLog++ relative standard deviation: 1%, so a 5% bound is 5 sigma.
 DISTINCT_RSD = 0.01
@@ -50,10 +51,10 @@ def heavy_hitter_products(tx: DataFrame, share: float = 0.01) -> DataFrame:
     Counts per product are exact and come from a partially aggregated hash
     aggregation, whose map-side state is bounded by the distinct products of a
     task. The record total is the sum of the same per-product counts (the null
-    id included), taken as a scalar subquery that reuses their shuffle. Exact
+    id included). They are stored once, so the records are read once. Exact
     counts satisfy any approximation bound.
     """
-    counts = tx.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_records"))
+    counts = materialize(tx.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_records")))
     total = counts.agg(F.sum("est_records")).scalar()
     return counts.where(F.col("product_id").isNotNull() & (F.col("est_records") >= F.lit(share) * total)).select(
         "product_id", F.col("est_records").cast("bigint")

@@ -2,8 +2,9 @@
 
 The four targets (transactions and the category, day and month totals) are
 keyed Parquet tables. Each job first creates its target when absent, holding
-the rows the store already had, then upserts its new result as one batch and
-reads the merged table back.
+the rows the store already had, then upserts its new result as one batch,
+writes the merged table and reads it back. Given the path of a table, a job
+goes on from what that table holds.
 """
 
 from __future__ import annotations
@@ -57,10 +58,10 @@ def open_target(spark: SparkSession, data_dir: str, layout: TableLayout, path: s
 
 
 def _upsert_job(layout: TableLayout, compute: Callable[[DataFrame], DataFrame]):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        table = open_target(spark, data_dir, layout)
-        table.write_batch(compute(accepted(spark, data_dir)), 1)
-        return table.read()
+    def job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+        table = open_target(spark, data_dir, layout, path)
+        table.write_batch(compute(accepted(spark, data_dir)), table.last_batch() + 1)
+        return table.compact(new_run_dir(spark, f"{layout.name}-merged")).read()
 
     return job
 

@@ -6,10 +6,15 @@ row of the highest batch, and within it of the latest attempt. Batch 0 holds
 the rows the table started with; later writes carry absolute values (full
 rows, absolute totals), never increments, so delivering a batch again adds an
 attempt with the same rows and leaves the content unchanged.
+
+A stream numbers its batches from the start whenever it begins with a fresh
+checkpoint. The table therefore remembers, per checkpoint, which batch it held
+when that stream first wrote, and the stream's batches count on from there.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -46,20 +51,48 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.layout = layout
         self.max_files = max_files
-        self.compacted_through = self._read_marker()
+        self.compacted_through = self._read_number(COMPACTED_MARKER) or BASE_BATCH
 
-    def _read_marker(self) -> int:
-        fs, hpath = _fs(self.spark, f"{self.path}/{COMPACTED_MARKER}")
+    def _read_number(self, name: str) -> int | None:
+        fs, hpath = _fs(self.spark, f"{self.path}/{name}")
         if not fs.exists(hpath):
-            return BASE_BATCH
+            return None
         stream = fs.open(hpath)
         try:
             return int(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
         finally:
             stream.close()
 
+    def _write_number(self, name: str, number: int) -> None:
+        fs, hpath = _fs(self.spark, f"{self.path}/{name}")
+        out = fs.create(hpath, False)
+        try:
+            out.write(str(number).encode())
+        finally:
+            out.close()
+
     def exists(self) -> bool:
-        return _fs_exists(self.spark, f"{self.path}/batch_id={BASE_BATCH}")
+        """Whether the table's first write was completed; one that died half-way does not count."""
+        fs, pattern = _fs(self.spark, f"{self.path}/batch_id={BASE_BATCH}/attempt=*/_SUCCESS")
+        return bool(fs.globStatus(pattern))
+
+    def last_batch(self) -> int:
+        """The highest batch written so far."""
+        top = self.read_batches().agg(F.max("batch_id")).first()[0]
+        return max(self.compacted_through, BASE_BATCH if top is None else int(top))
+
+    def batches_before(self, checkpoint: str) -> int:
+        """The last batch that was stored before the stream with this ``checkpoint`` first wrote.
+
+        Fixed on the first call, so a restart from the checkpoint repeats its
+        batch numbers and a fresh checkpoint follows all earlier batches.
+        """
+        name = f"_streams/{hashlib.sha256(checkpoint.encode()).hexdigest()[:32]}"
+        before = self._read_number(name)
+        if before is None:
+            before = self.last_batch()
+            self._write_number(name, before)
+        return before
 
     def create_if_absent(self, initial: DataFrame | None = None) -> bool:
         """Create the table once, holding ``initial`` rows; an existing table is left as it is.
@@ -115,25 +148,10 @@ class KeyedTable:
         """
         if _fs_exists(self.spark, into):
             raise ValueError(f"{into} already exists; compact into a new folder")
-        top = self.read_batches().agg(F.max("batch_id")).first()[0]
-        through = int(top) if top is not None else BASE_BATCH
+        through = self.last_batch()
         new = KeyedTable(self.spark, into, self.layout, self.max_files)
         new._write(self.read(), BASE_BATCH)
-        fs, hpath = _fs(self.spark, f"{new.path}/{COMPACTED_MARKER}")
-        out = fs.create(hpath, False)
-        try:
-            out.write(str(through).encode())
-        finally:
-            out.close()
+        new._write_number(COMPACTED_MARKER, through)
         new.compacted_through = through
         return new
 
-
-def upsert(current: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
-    """The merge of ``updates`` into ``current`` by ``key``: updated keys take the new row entirely."""
-    cond = None
-    for k in key:
-        c = current[k].eqNullSafe(updates[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(updates, cond, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))

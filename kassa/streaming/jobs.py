@@ -140,18 +140,19 @@ class Replay:
         return open_target(self.spark, self.data_dir, layout, f"{self.root}/{name or layout.name}")
 
 
-def upsert_each_batch(table: KeyedTable, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch's rows as that batch of ``table``."""
+def upsert_each_batch(table: KeyedTable, transform: Callable[[DataFrame], DataFrame] | None = None, before: int = 0):
+    """A ``foreachBatch`` function writing each micro-batch's rows to ``table``, counting on from batch ``before``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(transform(batch) if transform else batch, batch_id + 1)
+        table.write_batch(transform(batch) if transform else batch, before + batch_id + 1)
 
     return sink
 
 
 def stream_totals_into(table: KeyedTable, totals_stream: DataFrame, checkpoint: str, transform=None) -> None:
     """Keep ``totals_stream`` (a streaming aggregation) in state and upsert changed keys each batch."""
-    writer = totals_stream.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table, transform))
+    sink = upsert_each_batch(table, transform, table.batches_before(checkpoint))
+    writer = totals_stream.writeStream.outputMode("update").foreachBatch(sink)
     run_until_caught_up(writer, checkpoint, state_partitions=TOTALS_STATE_PARTITIONS)
 
 
@@ -494,6 +495,9 @@ def load_stream_into(
     """Decode a raw stream, quarantine rejects and upsert accepted records by id each micro-batch."""
     decoded = decode_payloads(stream.select("seq", "kafka_partition", "kafka_offset", "broker_ts", "value"))
 
+    checkpoint = replay.checkpoint("load")
+    loaded, rejects = transactions.batches_before(checkpoint), quarantine.batches_before(checkpoint)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -505,14 +509,14 @@ def load_stream_into(
                     "seq", "kafka_partition", "kafka_offset", "broker_ts",
                     F.expr("make_valid_utf8(CAST(value AS STRING))").alias("raw_text"), "reject_reason",
                 ),
-                batch_id + 1,
+                rejects + batch_id + 1,
             )
             accepted = batch.where(F.col("accepted")).select("seq", *COLUMN_NAMES)
-            transactions.write_batch(latest_transactions(accepted).select(*COLUMN_NAMES), batch_id + 1)
+            transactions.write_batch(latest_transactions(accepted).select(*COLUMN_NAMES), loaded + batch_id + 1)
         finally:
             batch.unpersist()
 
-    run_until_caught_up(decoded.writeStream.foreachBatch(sink), replay.checkpoint("load"))
+    run_until_caught_up(decoded.writeStream.foreachBatch(sink), checkpoint)
 
 
 def load_transactions(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:

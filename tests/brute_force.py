@@ -43,7 +43,7 @@ def _date_ms(v):
     if isinstance(v, int):
         ms = v
     elif isinstance(v, float):
-        if math.isnan(v) or abs(v) >= 1e15:
+        if math.isnan(v) or math.isinf(v):
             raise Reject("date")
         ms = int(v)
     elif isinstance(v, str) and ISO.match(v):
@@ -67,7 +67,8 @@ def _date_ms(v):
         ms = int(round(epoch_s)) * 1000 + micros // 1000
     else:
         raise Reject("date")
-    if not (-62_135_596_800_000 <= ms <= 253_402_300_799_999):
+    # What a timestamp of microseconds can hold.
+    if abs(ms) > (2**63 - 1) // 1000:
         raise Reject("date range")
     return ms
 

@@ -43,6 +43,13 @@ CASES = [
     (_msg(BASE.replace('"productBrand":"b1"', '"productBrand":{"name":"x","tier":2}') + ',"transactionDate":1'), True, {"product_brand": '{"name":"x","tier":2}'}),
     (_msg(BASE.replace('"productCategory":"audio"', '"productCategory":" Audio "') + ',"transactionDate":1'), True, {"product_category": " Audio "}),
     (_msg(BASE + ',"transactionDate":1') + b" trailing text", True, {}),
+    (_msg(BASE + ',"transactionDate":1') + b' {"transactionDate":"x"}', True, {"transaction_date_ms": 1}),
+    (_msg(BASE.replace('"productBrand":"b1"', '"productBrand":{"transactionDate":"x"}') + ',"transactionDate":1'), True, {"transaction_date_ms": 1}),
+    (_msg(BASE + ',"transaction\\u0044ate":"1706745600000"'), False, {}),
+    (_msg(BASE + ',"transactionDate":"1706745600000"'), False, {}),
+    (_msg(BASE.replace('"totalAmount":100.0', '"totalAmount":"12d"') + ',"transactionDate":1'), False, {}),
+    (_msg(BASE.replace('"totalAmount":100.0', '"totalAmount":"12f"') + ',"transactionDate":1'), False, {}),
+    (_msg(BASE.replace('"totalAmount":100.0', '"totalAmount":"0x1p3"') + ',"transactionDate":1'), False, {}),
     (_msg(BASE.replace('"totalAmount":100.0', '"totalAmount":"abc"') + ',"transactionDate":1'), False, {}),
     (_msg(BASE.replace('"totalAmount":100.0', '"totalAmount":"NaN"') + ',"transactionDate":1'), False, {}),
     (_msg(BASE.replace('"totalAmount":100.0', '"totalAmount":"Infinity"') + ',"transactionDate":1'), False, {}),
@@ -166,3 +173,13 @@ def test_fail_fast_names_the_bad_record(spark):
     assert validate_transactions(df).first()["rejected"] == 1
     with pytest.raises(Exception, match="seq=2"):
         validate_transactions(df, fail_fast=True).collect()
+
+
+def test_dates_beyond_four_digit_years(spark):
+    from kassa.functions.dates import date_iso, date_text
+
+    value = _msg(BASE + ',"transactionDate":253402300800000')
+    row = decode_payloads(spark.createDataFrame([(value,)], "value binary")).select(
+        "accepted", date_iso("transaction_date").alias("iso"), date_text("transaction_date").alias("text")
+    ).first()
+    assert tuple(row) == (True, "10000-01-01T00:00:00", "Sat Jan 01 00:00:00 UTC 10000")

@@ -94,5 +94,28 @@ def test_forecast_and_anomalies_cover_their_days(spark, sf001):
     fc = reports.daily_sales_forecast(spark, sf001).collect()
     assert len(fc) == 28 and sorted(r["days_ahead"] for r in fc) == list(range(1, 29))
     an = reports.anomalous_sales_days(spark, sf001)
-    days = reports.reconcile_day_totals(spark, sf001).where("computed_total IS NOT NULL").count()
-    assert an.count() == days
+    with_sales = reports.reconcile_day_totals(spark, sf001).where("computed_total IS NOT NULL").agg({"transaction_date": "min"}).first()[0]
+    dates = sorted(r["transaction_date"] for r in an.collect())
+    assert dates[0] == with_sales and len(set(dates)) == len(dates) == (dates[-1] - dates[0]).days + 1
+
+
+def _daily(spark, totals):
+    from datetime import date, timedelta
+
+    rows = [(date(2024, 1, 1) + timedelta(days=i), float(v)) for i, v in enumerate(totals) if v]
+    return spark.createDataFrame(rows, "transaction_date date, total_sales double")
+
+
+def test_a_day_without_sales_is_flagged(spark):
+    from kassa.operators.forecast import anomalous_sales_days
+
+    days = anomalous_sales_days(_daily(spark, [100, 104, 98, 101] * 7 + [0, 100])).collect()
+    assert len(days) == 30
+    assert [r["transaction_date"].isoformat() for r in days if r["is_anomaly"]] == ["2024-01-29"]
+
+
+def test_short_flat_series_has_a_flat_forecast(spark):
+    from kassa.operators.forecast import daily_sales_forecast
+
+    forecast = daily_sales_forecast(_daily(spark, [103] * 14)).collect()
+    assert len(forecast) == 28 and all(abs(r["forecast_sales"] - 103) < 1e-6 for r in forecast)

@@ -77,3 +77,36 @@ def test_scan_table_reads_each_target(spark, sf001):
     assert targets.scan_table(spark, root, "sales_per_month").count() == stored.count()
     assert targets.scan_table(spark, root, "transactions").count() == spark.read.parquet(
         f"{sf001}/tx_store.parquet").select("transaction_id").distinct().count()
+
+
+def test_fresh_checkpoint_follows_stored_batches(spark):
+    rows = lambda total: spark.createDataFrame([(2024, 1, total)], "year int, month int, total_sales double")
+    table = KeyedTable(spark, new_run_dir(spark, "runs"), MONTH_TOTALS_TABLE)
+    table.create_if_absent()
+    first = table.batches_before("checkpoint-a")
+    for batch in (1, 2, 3):
+        table.write_batch(rows(10.0 * batch), first + batch)
+    assert table.batches_before("checkpoint-a") == first
+    table.write_batch(rows(999.0), table.batches_before("checkpoint-b") + 1)
+    assert [r["total_sales"] for r in table.read().collect()] == [999.0]
+    # The older stream delivers its last batch again: nothing changes.
+    table.write_batch(rows(30.0), table.batches_before("checkpoint-a") + 3)
+    assert [r["total_sales"] for r in table.read().collect()] == [999.0]
+
+
+def test_create_that_died_is_made_up_for(spark):
+    path = new_run_dir(spark, "half")
+    table = KeyedTable(spark, path, MONTH_TOTALS_TABLE)
+    jvm = spark.sparkContext._jvm
+    left = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=0/attempt=1/_temporary/0")
+    left.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(left)
+    initial = spark.createDataFrame([(2024, 1, 5.0)], "year int, month int, total_sales double")
+    assert table.create_if_absent(initial) and not table.create_if_absent(initial)
+    assert table.read().count() == 1
+
+
+def test_two_upserts_into_one_table_leave_one_row_per_key(spark, sf0001):
+    path = new_run_dir(spark, "kept")
+    once = sorted(map(tuple, targets.upsert_sales_per_month(spark, sf0001, path).collect()))
+    again = sorted(map(tuple, targets.upsert_sales_per_month(spark, sf0001, path).collect()))
+    assert once == again and len({r[:2] for r in once}) == len(once)
