@@ -42,18 +42,20 @@ def resumed_messages(messages: DataFrame, offsets: DataFrame, group_id: str) ->
     """Messages at or after the group's committed position in their partition.
 
     A partition the group never committed starts at offset 0. The positions
-    side holds one row per partition of one group, so its size is bounded by
-    the topic's partition count and it is broadcast: the log is never
-    shuffled, even when one partition holds most of the records.
+    are one row per partition of one group, so their number is bounded by the
+    topic's partition count; they become a plain filter, which the scan uses
+    to skip earlier records.
     """
-    starts = committed_positions(offsets, group_id).select(
-        "kafka_partition", F.col("committed_offset").alias("_start")
-    )
-    joined = messages.join(F.broadcast(starts), "kafka_partition", "left")
-    return joined.where(F.col("kafka_offset") >= F.coalesce(F.col("_start"), F.lit(0))).drop("_start")
+    starts = committed_positions(offsets, group_id).select("kafka_partition", "committed_offset").dropna().collect()
+    if not starts:
+        return messages.where("kafka_offset >= 0")
+    known = ", ".join(str(r["kafka_partition"]) for r in starts)
+    uncommitted = f"((kafka_partition IS NULL OR kafka_partition NOT IN ({known})) AND kafka_offset >= 0)"
+    ranges = [f"(kafka_partition = {r['kafka_partition']} AND kafka_offset >= {r['committed_offset']})" for r in starts]
+    return messages.where(" OR ".join([uncommitted, *ranges]))
 
 
-def new_commits(messages: DataFrame, group_id: str, commit_ts_col: str | None = None) -> DataFrame:
+def new_commits(messages: DataFrame, group_id: str) -> DataFrame:
     """Offsets to commit after reading ``messages``: each partition's end offset."""
     ends = partition_ends(messages)
     return ends.select(

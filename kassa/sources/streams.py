@@ -97,3 +97,8 @@ def replay_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
+
+
+def read_replay_log(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages of a replay log, as a batch."""
+    return spark.read.schema(RAW_MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)

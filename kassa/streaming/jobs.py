@@ -40,7 +40,7 @@ from kassa.session import new_run_dir
 from kassa.sinks.keyed_table import KeyedTable
 from kassa.sources.tables import MESSAGE_COLUMNS, read_messages, read_table
 from kassa.streaming.running import stream_running_sales_by_category
-from kassa.sources.streams import DEFAULT_ROWS_PER_FILE, replay_stream, write_replay_log
+from kassa.sources.streams import DEFAULT_ROWS_PER_FILE, read_replay_log, replay_stream, write_replay_log
 
 DEFAULT_SEGMENTS = 4
 LATE_AFTER_MS = 86_400_000
@@ -427,6 +427,14 @@ PREVIEW_LAYOUT = TableLayout(
 )
 
 
+def print_in_full(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch as one JSON line in ``seq`` order, fetching one partition at a time."""
+    print(f"Batch: {batch_id}")
+    line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    for row in batch.orderBy("seq").select(line).toLocalIterator():
+        print(row[0])
+
+
 def stream_console_preview(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
     """Print every decoded transaction of each micro-batch to the console, in full.
 
@@ -439,10 +447,8 @@ def stream_console_preview(spark: SparkSession, data_dir: str, show: bool = True
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            rows = batch.orderBy("seq")
             if show:
-                print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
-                rows.show(n=2**31 - 1, truncate=False)
+                print_in_full(batch, batch_id)
             shown.write_batch(batch, batch_id + 1)
         finally:
             batch.unpersist()
@@ -549,28 +555,34 @@ COMMIT_LAYOUT = TableLayout(
 )
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str, group_id: str = "sales-loader") -> DataFrame:
+def resume_after_stop(
+    spark: SparkSession, data_dir: str, group_id: str = "sales-loader", folder: str | None = None
+) -> DataFrame:
     """Restart the transactions load from each partition's committed offset.
 
     The group's current position per partition is its latest commit (offset 0
     where it never committed). Only records from there on are read, decoded
-    and upserted; afterwards the group commits each partition's new end offset.
+    and upserted; afterwards the group commits the end offsets of what was
+    loaded. ``folder`` keeps the tables and commits for the next resume, which
+    goes on from there; by default each run starts a new one.
     """
     replay = Replay(spark, data_dir, "resume")
     messages = read_messages(spark, data_dir, MESSAGE_COLUMNS)
-    resumed = resumed_messages(messages, read_table(spark, data_dir, "consumer_offsets"), group_id)
-    replay.write_log(resumed)
-    transactions = replay.target(TRANSACTIONS_TABLE)
-    quarantine = KeyedTable(spark, f"{replay.root}/quarantine", QUARANTINE_LAYOUT)
+    folder = folder or replay.root
+    commits = KeyedTable(spark, f"{folder}/commits", COMMIT_LAYOUT, max_files=1)
+    commits.create_if_absent()
+    committed = read_table(spark, data_dir, "consumer_offsets").select(*COMMIT_LAYOUT.columns).unionByName(commits.read())
+    replay.write_log(resumed_messages(messages, committed, group_id))
+    transactions = open_target(spark, data_dir, TRANSACTIONS_TABLE, f"{folder}/{TRANSACTIONS_TABLE.name}")
+    quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_LAYOUT)
     quarantine.create_if_absent()
     load_stream_into(replay, replay.stream(), transactions, quarantine)
-    commits = KeyedTable(spark, f"{replay.root}/commits", COMMIT_LAYOUT)
-    commits.create_if_absent()
-    commits.write_batch(new_commits(messages, group_id), 1)
+    loaded = read_replay_log(spark, replay.log)
+    commits.write_batch(new_commits(loaded, group_id), commits.last_batch() + 1)
     return transactions.read()
 
 
-def sales_fanout(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
+def sales_fanout(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
     """Run the whole application on one raw stream and report the rows each target holds.
 
     Four streaming queries run at the same time over the replay log, each with
@@ -600,7 +612,7 @@ def sales_fanout(spark: SparkSession, data_dir: str, show: bool = False) -> Data
         try:
             accepted = batch.where(F.col("accepted")).select("seq", *COLUMN_NAMES)
             if show:
-                accepted.orderBy("seq").show(n=2**31 - 1, truncate=False)
+                print_in_full(accepted, batch_id)
             quarantine.write_batch(
                 batch.where(~F.col("accepted")).select(
                     "seq", "kafka_partition", "kafka_offset", "broker_ts",

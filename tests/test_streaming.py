@@ -109,3 +109,58 @@ def test_resume_reads_only_from_committed_offsets(spark, sf0001):
             if d is not None:
                 resumed_ids.add(d["transactionId"])
     assert set(got) == stored | resumed_ids
+
+
+def test_second_resume_loads_nothing_and_keeps_the_table(spark, sf0001, tmp_path, monkeypatch):
+    loaded = []
+    write_log = jobs.Replay.write_log
+
+    def counted(self, messages=None, *args, **kwargs):
+        loaded.append(messages.count())
+        write_log(self, messages, *args, **kwargs)
+
+    monkeypatch.setattr(jobs.Replay, "write_log", counted)
+    first = _sorted_rows(jobs.resume_after_stop(spark, sf0001, folder=str(tmp_path)))
+    assert _sorted_rows(jobs.resume_after_stop(spark, sf0001, folder=str(tmp_path))) == first
+    assert loaded[0] > 0 and loaded[1] == 0
+
+
+def test_resume_pushes_the_start_offsets_into_the_scan(spark, sf0001):
+    from kassa.operators.offsets import resumed_messages
+    from kassa.sources.tables import read_messages, read_table
+
+    resumed = resumed_messages(read_messages(spark, sf0001), read_table(spark, sf0001, "consumer_offsets"), "sales-loader")
+    length = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(length)
+    spark.conf.set(length, "100000")  # plans print long filters in full
+    try:
+        plan = resumed._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(length, before)
+    pushed = plan.split("PushedFilters: ")[-1].split("ReadSchema")[0]
+    assert "GreaterThanOrEqual(kafka_offset" in pushed
+
+
+def test_resume_starts_uncommitted_and_unknown_partitions_at_zero(spark):
+    from kassa.operators.offsets import resumed_messages
+
+    messages = spark.createDataFrame(
+        [(0, 4), (0, 5), (1, 0), (None, 0), (2, None)], "kafka_partition int, kafka_offset long"
+    )
+    offsets = spark.sql("SELECT 'g' AS group_id, 0 AS kafka_partition, 5L AS committed_offset, now() AS commit_ts")
+    for group, want in [("g", {(0, 5), (1, 0), (None, 0)}), ("other", {(0, 4), (0, 5), (1, 0), (None, 0)})]:
+        assert {tuple(r) for r in resumed_messages(messages, offsets, group).collect()} == want
+
+
+def test_fanout_prints_every_accepted_record_once(spark, sf0001, capsys):
+    import json
+
+    from kassa.plans.totals import accepted
+
+    jobs.sales_fanout(spark, sf0001)
+    shown = [json.loads(x)["seq"] for x in capsys.readouterr().out.splitlines() if x.startswith("{")]
+    assert sorted(shown) == sorted(r["seq"] for r in accepted(spark, sf0001).select("seq").collect())
+
+
+def _sorted_rows(df):
+    return sorted(map(repr, df.collect()))
