@@ -130,11 +130,11 @@ class KeyedTable:
         )
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """Current content: per key, the row of the highest batch (optionally of batches below ``before_batch``)."""
+    def read(self, batch: int | None = None) -> DataFrame:
+        """Current content: per key, the row of the highest batch. With ``batch``, what that batch alone wrote."""
         rows = self.read_batches()
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
+        if batch is not None:
+            rows = rows.where(F.col("batch_id") == batch)
         latest = latest_by_key(rows, list(self.layout.key), "batch_id", "attempt")
         return latest.select(*self.layout.columns)
 

@@ -3,13 +3,15 @@
 On a cluster the stream comes from the broker (``kafka_stream``), where
 ``seq = offset * 2^20 + partition`` keeps every partition's order and is stable
 on replay. Offline, stored messages are laid out as a replay log: Parquet
-segments of consecutive ``seq`` ranges written one after another, read back as
-a file stream one segment per micro-batch, so micro-batches arrive in ``seq``
-order exactly as a broker would deliver them.
+files of consecutive ``seq`` ranges, read back as a file stream one file per
+micro-batch, so micro-batches arrive in ``seq`` order exactly as a broker would
+deliver them.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,47 +55,35 @@ def kafka_starting_offsets(positions: DataFrame, topic: str) -> str:
     return f'{{"{topic}":{{{inner}}}}}'
 
 
-# Rows per file of a replay segment; a segment larger than this is written by
-# several tasks, range-partitioned on seq.
-DEFAULT_ROWS_PER_FILE = 2_000_000
+# Messages in one file of a replay log, and so in one micro-batch.
+DEFAULT_BATCH_ROWS = 1_000_000
 
 
-def write_replay_log(
-    messages: DataFrame, folder: str, segments: int, rows_per_file: int = DEFAULT_ROWS_PER_FILE
-) -> int:
-    """Lay ``messages`` out as ``segments`` seq-ordered Parquet segments under ``folder``.
+def write_replay_log(messages: DataFrame, folder: str, batch_rows: int = DEFAULT_BATCH_ROWS) -> None:
+    """Lay ``messages`` out in ``seq`` order as Parquet files of about ``batch_rows`` rows under ``folder``.
 
-    Segment boundaries are approximate ``seq`` quantiles. Every segment is
-    written as the same number of files (range-partitioned on ``seq``), one
-    segment after another, so a file stream source that takes the oldest
-    files first and reads that many files per trigger replays exactly one
-    segment per micro-batch, in ``seq`` order. Returns the files per segment.
+    All files are written at once. A file stream takes the oldest files first,
+    so they then get modification times in ``seq`` order. The folder must be in
+    a store that keeps them; one that does not is an error.
     """
-    segments = max(1, segments)
-    probs = [i / segments for i in range(1, segments)] or [0.5]
-    stats = messages.select(
-        F.percentile_approx("seq", probs, 100_000).alias("q"), F.count(F.lit(1)).alias("n")
-    ).first()
-    cuts = stats["q"] if segments > 1 else []
-    files = max(1, -(-int(stats["n"] or 0) // (segments * rows_per_file)))
-    bounds = [None, *sorted(set(int(c) for c in (cuts or []))), None]
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        part = messages
-        if lo is not None:
-            part = part.where(F.col("seq") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("seq") <= F.lit(hi))
-        part = part.repartitionByRange(files, "seq") if files > 1 else part.coalesce(1)
-        part.write.mode("errorifexists").parquet(f"{folder}/segment-{i:06d}")
-    return files
-
-
-def replay_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Read a replay log as a stream, ``files_per_batch`` files (one segment) per micro-batch."""
+    files = max(1, -(-messages.count() // batch_rows))
+    messages.repartitionByRange(files, "seq").write.mode("errorifexists").parquet(folder)
+    sc = messages.sparkSession.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{folder}/part-*")
+    fs = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
+    written = sorted((f.getPath() for f in fs.globStatus(pattern)), key=lambda path: int(path.getName().split("-")[1]))
+    first = time.time_ns() // 1_000_000
+    for at, path in enumerate(written, first):
+        fs.setTimes(path, at, -1)
+    if written and fs.getFileStatus(written[-1]).getModificationTime() != first + len(written) - 1:
+        raise RuntimeError(f"{folder} is in a store that does not keep modification times")
+
+
+def replay_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a replay log as a stream, one file per micro-batch."""
     return (
         spark.readStream.schema(RAW_MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", 1)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )

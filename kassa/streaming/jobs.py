@@ -39,16 +39,19 @@ from kassa.schemas import (
 from kassa.session import new_run_dir
 from kassa.sinks.keyed_table import KeyedTable
 from kassa.sources.tables import MESSAGE_COLUMNS, read_messages, read_table
-from kassa.streaming.running import stream_running_sales_by_category
-from kassa.sources.streams import DEFAULT_ROWS_PER_FILE, read_replay_log, replay_stream, write_replay_log
+from kassa.streaming.running import CARRIED_LAYOUT, carried_after, running_totals_of_batch
+from kassa.sources.streams import DEFAULT_BATCH_ROWS, read_replay_log, replay_stream, write_replay_log
 
-DEFAULT_SEGMENTS = 4
 LATE_AFTER_MS = 86_400_000
 # State partitions of the totals queries. Their keys are categories, days or
 # months (tens to thousands), so a few partitions hold all state at any data
 # volume; the partial aggregation before the state shuffle already reduces
 # each task's records to one row per key.
-TOTALS_STATE_PARTITIONS = 8
+TOTALS_STATE = {"spark.sql.shuffle.partitions": "8"}
+# State that grows with the data lies on disk, in as many partitions as other shuffles have.
+GROWING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
 
 
 # ---------------------------------------------------------------- plumbing
@@ -59,28 +62,22 @@ def accepted_stream(stream: DataFrame) -> DataFrame:
     return decode_payloads(stream.select("seq", "value")).where(F.col("accepted")).select("seq", *COLUMN_NAMES)
 
 
-def start_until_caught_up(
-    writer, checkpoint: str, query_name: str | None = None, state_partitions: int | None = None
-):
+def start_until_caught_up(writer, checkpoint: str, settings: dict[str, str] | None = None):
     """Start a stream writer over everything available now; returns the running query.
 
-    ``state_partitions`` fixes the number of state (shuffle) partitions of a
-    stateful query. Spark records it in the checkpoint when the query first
-    starts, and a restart from the checkpoint keeps it.
+    ``settings`` hold for this query only. Spark records the number of state
+    (shuffle) partitions and the kind of state store in the checkpoint when the
+    query first starts, and a restart keeps them.
     """
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if query_name:
-        w = w.queryName(query_name)
     spark = SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key) if (spark is not None and state_partitions) else None
+    before = {key: spark.conf.get(key, None) for key in settings or {}}
     try:
-        if previous is not None:
-            spark.conf.set(key, str(state_partitions))
-        return w.start()
+        for key, value in (settings or {}).items():
+            spark.conf.set(key, value)
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        if previous is not None:
-            spark.conf.set(key, previous)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def await_all(queries) -> None:
@@ -94,54 +91,68 @@ def await_all(queries) -> None:
         raise RuntimeError("streaming query failed: " + "; ".join(errors))
 
 
-def run_until_caught_up(
-    writer, checkpoint: str, query_name: str | None = None, state_partitions: int | None = None
-) -> None:
+def run_until_caught_up(writer, checkpoint: str, settings: dict[str, str] | None = None) -> None:
     """Run a stream writer over everything available now, then stop."""
-    await_all([start_until_caught_up(writer, checkpoint, query_name, state_partitions)])
+    await_all([start_until_caught_up(writer, checkpoint, settings)])
+
 
+class StreamRun:
+    """Where a streaming job reads its messages and keeps its tables and checkpoints.
 
-class Replay:
-    """A run folder holding a replay log of the stored messages, checkpoints and targets."""
+    By default it replays the stored messages, about ``batch_rows`` of them in a
+    micro-batch, and keeps everything in a new folder. ``source`` is any other
+    stream of raw messages, such as ``kafka_stream`` with a limit on offsets per
+    trigger. ``folder`` keeps the tables for later runs. A run with both also
+    keeps its checkpoints there, so the next one goes on where it stopped.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         data_dir: str,
-        purpose: str,
-        segments: int = DEFAULT_SEGMENTS,
-        rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+        purpose: str = "stream",
+        batch_rows: int = DEFAULT_BATCH_ROWS,
+        source: DataFrame | None = None,
+        folder: str | None = None,
     ):
         self.spark = spark
-        self.rows_per_file = rows_per_file
         self.data_dir = data_dir
+        self.batch_rows = batch_rows
+        self.source = source
         self.root = new_run_dir(spark, purpose)
         self.log = f"{self.root}/log"
-        self.segments = segments
-        self.files_per_segment = 1
+        self.tables = folder or self.root
+        self.checkpoints = f"{self.root if source is None else self.tables}/checkpoints"
         self._written = False
 
-    def write_log(self, messages: DataFrame | None = None, folder: str | None = None, segments: int | None = None) -> None:
+    def write_log(self, messages: DataFrame | None = None, folder: str | None = None) -> None:
         msgs = messages if messages is not None else read_messages(self.spark, self.data_dir, MESSAGE_COLUMNS)
-        self.files_per_segment = write_replay_log(
-            msgs, folder or self.log, segments or self.segments, self.rows_per_file
-        )
+        write_replay_log(msgs, folder or self.log, self.batch_rows)
         self._written = True
 
     def stream(self) -> DataFrame:
+        if self.source is not None:
+            return self.source
         if not self._written:
             self.write_log()
-        return replay_stream(self.spark, self.log, self.files_per_segment)
+        return replay_stream(self.spark, self.log)
 
     def checkpoint(self, name: str) -> str:
-        return f"{self.root}/checkpoints/{name}"
+        return f"{self.checkpoints}/{name}"
+
+    def table(self, layout: TableLayout, max_files: int | None = None) -> KeyedTable:
+        """A table of this run's own, created empty unless an earlier run left it."""
+        table = KeyedTable(self.spark, f"{self.tables}/{layout.name}", layout, max_files)
+        table.create_if_absent()
+        return table
 
-    def target(self, layout: TableLayout, name: str | None = None) -> KeyedTable:
-        return open_target(self.spark, self.data_dir, layout, f"{self.root}/{name or layout.name}")
+    def target(self, layout: TableLayout) -> KeyedTable:
+        return open_target(self.spark, self.data_dir, layout, f"{self.tables}/{layout.name}")
 
 
-def upsert_each_batch(table: KeyedTable, transform: Callable[[DataFrame], DataFrame] | None = None, before: int = 0):
-    """A ``foreachBatch`` function writing each micro-batch's rows to ``table``, counting on from batch ``before``."""
+def upsert_each_batch(table: KeyedTable, checkpoint: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function writing the micro-batches of the stream with this ``checkpoint`` to ``table``."""
+    before = table.batches_before(checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(transform(batch) if transform else batch, before + batch_id + 1)
@@ -149,169 +160,176 @@ def upsert_each_batch(table: KeyedTable, transform: Callable[[DataFrame], DataFr
     return sink
 
 
-def stream_totals_into(table: KeyedTable, totals_stream: DataFrame, checkpoint: str, transform=None) -> None:
+def on_stored_batch(work: Callable[[DataFrame, int], None]):
+    """A ``foreachBatch`` function that keeps the micro-batch while ``work`` reads it several times."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            work(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return sink
+
+
+def stream_totals_into(
+    table: KeyedTable, totals_stream: DataFrame, checkpoint: str, transform=None, settings: dict[str, str] = TOTALS_STATE
+) -> None:
     """Keep ``totals_stream`` (a streaming aggregation) in state and upsert changed keys each batch."""
-    sink = upsert_each_batch(table, transform, table.batches_before(checkpoint))
-    writer = totals_stream.writeStream.outputMode("update").foreachBatch(sink)
-    run_until_caught_up(writer, checkpoint, state_partitions=TOTALS_STATE_PARTITIONS)
+    sink = upsert_each_batch(table, checkpoint, transform)
+    run_until_caught_up(totals_stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint, settings)
 
 
 # ---------------------------------------------------------------- totals
 
 
-def _month_totals(spark: SparkSession, data_dir: str, replay: Replay, table: KeyedTable, checkpoint: str) -> None:
-    stream_totals_into(table, totals.sales_per_month(accepted_stream(replay.stream())), checkpoint)
+def _month_totals(run: StreamRun, table: KeyedTable, checkpoint: str) -> None:
+    stream_totals_into(table, totals.sales_per_month(accepted_stream(run.stream())), checkpoint)
 
 
-def stream_month_totals(spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
-    """Running monthly totals over the stream, upserted into the stored monthly table.
-
-    ``segments`` is the number of micro-batches the stored messages are replayed in.
-    """
-    replay = Replay(spark, data_dir, "stream-month", segments)
-    table = replay.target(MONTH_TOTALS_TABLE)
-    _month_totals(spark, data_dir, replay, table, replay.checkpoint("months"))
+def stream_month_totals(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """Running monthly totals over the stream, upserted into the stored monthly table."""
+    run = run or StreamRun(spark, data_dir, "stream-month")
+    table = run.target(MONTH_TOTALS_TABLE)
+    _month_totals(run, table, run.checkpoint("months"))
     return table.read()
 
 
-def stream_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_day_totals(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Running true daily totals over the stream, upserted into the stored daily table."""
-    replay = Replay(spark, data_dir, "stream-day")
-    table = replay.target(DAY_TOTALS_TABLE)
-    stream_totals_into(table, totals.sales_per_day(accepted_stream(replay.stream())), replay.checkpoint("days"))
+    run = run or StreamRun(spark, data_dir, "stream-day")
+    table = run.target(DAY_TOTALS_TABLE)
+    stream_totals_into(table, totals.sales_per_day(accepted_stream(run.stream())), run.checkpoint("days"))
     return table.read()
 
 
-def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_totals(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Running category totals, labelled with the first-arrival date, upserted into the category table."""
-    replay = Replay(spark, data_dir, "stream-category")
-    table = replay.target(CATEGORY_TOTALS_TABLE)
-    stream_totals_into(table, totals.sales_per_category(accepted_stream(replay.stream())), replay.checkpoint("cats"))
+    run = run or StreamRun(spark, data_dir, "stream-category")
+    table = run.target(CATEGORY_TOTALS_TABLE)
+    stream_totals_into(table, totals.sales_per_category(accepted_stream(run.stream())), run.checkpoint("cats"))
     return table.read()
 
 
-def stream_day_totals_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_day_totals_as_coded(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Per-millisecond totals in state; each written instant overwrites its day's row.
 
     Within a micro-batch the instant written last for a day is the changed
     instant with the largest last ``seq``. Its state holds one row per
-    distinct millisecond ever seen, so it grows with the data; for backfills
-    the batch job ``upsert_sales_per_day_as_coded`` gives the same table.
+    distinct millisecond ever seen, so it is kept on disk; for backfills the
+    batch job ``upsert_sales_per_day_as_coded`` gives the same table.
     """
-    replay = Replay(spark, data_dir, "stream-day-as-coded")
-    table = replay.target(DAY_TOTALS_TABLE)
-    instants = totals.sales_per_instant(accepted_stream(replay.stream()))
+    run = run or StreamRun(spark, data_dir, "stream-day-as-coded")
+    table = run.target(DAY_TOTALS_TABLE)
+    instants = totals.sales_per_instant(accepted_stream(run.stream()))
 
     def per_day(batch: DataFrame) -> DataFrame:
         return batch.groupBy(utc_date("instant").alias("transaction_date")).agg(
             F.max_by("total", "last_seq").cast("double").alias("total_sales")
         )
 
-    stream_totals_into(table, instants, replay.checkpoint("instants"), per_day)
+    stream_totals_into(table, instants, run.checkpoint("instants"), per_day, GROWING_STATE)
     return table.read()
 
 
-def restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+def restart_from_checkpoint(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Stop the monthly totals stream part-way and restart it from its checkpoint.
 
     The first run sees the first half of the log; the log then grows and the
     same query restarts from the same checkpoint, resuming state and offsets.
     """
-    replay = Replay(spark, data_dir, "restart")
+    run = run or StreamRun(spark, data_dir, "restart")
     messages = read_messages(spark, data_dir, MESSAGE_COLUMNS)
     middle = messages.select(F.percentile_approx("seq", 0.5, 100_000)).first()[0]
-    half = max(1, replay.segments // 2)
-    replay.write_log(messages.where(F.col("seq") <= middle), f"{replay.log}/a", half)
-    table = replay.target(MONTH_TOTALS_TABLE)
-    checkpoint = replay.checkpoint("months")
-    _month_totals(spark, data_dir, replay, table, checkpoint)
-    replay.write_log(messages.where(F.col("seq") > middle), f"{replay.log}/b", half)
-    _month_totals(spark, data_dir, replay, table, checkpoint)
+    run.write_log(messages.where(F.col("seq") <= middle), f"{run.log}/a")
+    table = run.target(MONTH_TOTALS_TABLE)
+    checkpoint = run.checkpoint("months")
+    _month_totals(run, table, checkpoint)
+    run.write_log(messages.where(F.col("seq") > middle), f"{run.log}/b")
+    _month_totals(run, table, checkpoint)
     return table.read()
 
 
-def stream_exactly_once_totals(spark: SparkSession, data_dir: str, fail_after_batch: int = 1) -> DataFrame:
+def stream_exactly_once_totals(
+    spark: SparkSession, data_dir: str, fail_after_batch: int = 0, run: StreamRun | None = None
+) -> DataFrame:
     """Monthly totals that stay exact when the sink gets a micro-batch a second time.
 
     The sink fails once, right after writing batch ``fail_after_batch``; the
     batch is not committed, so the restarted query delivers it again, and the
     repeated write replaces the first with the same absolute totals.
     """
-    replay = Replay(spark, data_dir, "exactly-once")
-    table = replay.target(MONTH_TOTALS_TABLE)
-    marker = f"{replay.root}/failed-once"
+    run = run or StreamRun(spark, data_dir, "exactly-once")
+    table = run.target(MONTH_TOTALS_TABLE)
+    marker = f"{run.root}/failed-once"
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
 
+    checkpoint = run.checkpoint("months")
+    upsert = upsert_each_batch(table, checkpoint)
+
     def flaky_sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id + 1)
+        upsert(batch, batch_id)
         path = jvm.org.apache.hadoop.fs.Path(marker)
         fs = path.getFileSystem(hconf)
         if batch_id == fail_after_batch and not fs.exists(path):
             fs.create(path).close()
             raise RuntimeError("sink failure after writing the batch")
 
-    checkpoint = replay.checkpoint("months")
-    stream = totals.sales_per_month(accepted_stream(replay.stream()))
+    stream = totals.sales_per_month(accepted_stream(run.stream()))
 
-    def run() -> None:
-        run_until_caught_up(
-            stream.writeStream.outputMode("update").foreachBatch(flaky_sink),
-            checkpoint,
-            state_partitions=TOTALS_STATE_PARTITIONS,
-        )
+    def catch_up() -> None:
+        run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(flaky_sink), checkpoint, TOTALS_STATE)
 
     try:
-        run()
+        catch_up()
     except Exception:
         # The planned sink failure stopped the query before it committed the
         # batch; the restart from the checkpoint delivers that batch again.
-        run()
+        catch_up()
     return table.read()
 
 
-def replay_from_earliest(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def replay_from_earliest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the whole topic from offset 0 with a fresh checkpoint and overwrite the stored monthly totals.
 
-    Totals are rebuilt from zero, never added to stored values. Each replay
-    uses a new checkpoint and a new target folder seeded with the stored
-    table, so replaying again gives the same table.
+    Totals are rebuilt from zero, never added to stored values, so replaying
+    again into the tables in ``folder`` leaves them as they are.
     """
-    result = None
-    for i in range(runs):
-        replay = Replay(spark, data_dir, f"replay-{i}")
-        table = replay.target(MONTH_TOTALS_TABLE)
-        _month_totals(spark, data_dir, replay, table, replay.checkpoint("months"))
-        result = table
-    return result.read()
+    run = StreamRun(spark, data_dir, "replay", folder=folder)
+    table = run.target(MONTH_TOTALS_TABLE)
+    _month_totals(run, table, run.checkpoint("months"))
+    return table.read()
+
+
+CHANGES_LAYOUT = TableLayout(
+    "month_changes",
+    StructType(
+        [
+            StructField("micro_batch", LongType()),
+            StructField("year", IntegerType()),
+            StructField("month", IntegerType()),
+            StructField("total_sales", DoubleType()),
+        ]
+    ),
+    ("micro_batch", "year", "month"),
+)
 
 
-def stream_update_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_update_changes(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """The monthly totals published by every micro-batch in update mode: only keys that changed in it."""
-    replay = Replay(spark, data_dir, "update-changes")
-    log = KeyedTable(
-        spark,
-        f"{replay.root}/changes",
-        TableLayout(
-            "month_changes",
-            StructType(
-                [
-                    StructField("micro_batch", LongType()),
-                    StructField("year", IntegerType()),
-                    StructField("month", IntegerType()),
-                    StructField("total_sales", DoubleType()),
-                ]
-            ),
-            ("micro_batch", "year", "month"),
-        ),
-        max_files=1,
-    )
-    log.create_if_absent()
-    stream = totals.sales_per_month(accepted_stream(replay.stream()))
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: log.write_batch(b.withColumn("micro_batch", F.lit(i).cast("bigint")), i + 1)
-    )
-    run_until_caught_up(writer, replay.checkpoint("months"), state_partitions=TOTALS_STATE_PARTITIONS)
+    run = run or StreamRun(spark, data_dir, "update-changes")
+    log = run.table(CHANGES_LAYOUT, max_files=1)
+    checkpoint = run.checkpoint("months")
+    before = log.batches_before(checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        number = before + batch_id
+        log.write_batch(batch.withColumn("micro_batch", F.lit(number).cast("bigint")), number + 1)
+
+    stream = totals.sales_per_month(accepted_stream(run.stream()))
+    run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint, TOTALS_STATE)
     return log.read()
 
 
@@ -338,37 +356,30 @@ MARK_LAYOUT = TableLayout(
 )
 
 
-def stream_late_data(spark: SparkSession, data_dir: str, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
+def stream_late_data(
+    spark: SparkSession, data_dir: str, late_after_ms: int = LATE_AFTER_MS, run: StreamRun | None = None
+) -> DataFrame:
     """Monthly totals with no lateness cut-off, measuring how much of each month arrived late.
 
     A record is late when its time is more than ``late_after_ms`` before the
-    largest time among earlier records. The largest time seen so far and the
-    absolute monthly figures are kept as versioned rows written under each
-    micro-batch's id, and every batch reads only versions older than itself,
-    so a repeated batch recomputes the same rows.
+    largest time among earlier records. Every micro-batch writes the largest
+    time seen so far and the absolute figures of all months under its own id,
+    and starts from those of the batch before it, so a repeated batch
+    recomputes the same rows.
     """
-    replay = Replay(spark, data_dir, "late-data")
-    months = KeyedTable(spark, f"{replay.root}/months", LATE_LAYOUT, max_files=1)
-    marks = KeyedTable(spark, f"{replay.root}/marks", MARK_LAYOUT, max_files=1)
-    months.create_if_absent()
-    marks.create_if_absent()
-    width = block_width(read_messages(spark, data_dir, ["seq"]))
+    run = run or StreamRun(spark, data_dir, "late-data")
+    months, marks = run.table(LATE_LAYOUT, max_files=1), run.table(MARK_LAYOUT, max_files=1)
+    checkpoint = run.checkpoint("late")
+    before = {table: table.batches_before(checkpoint) for table in (months, marks)}
 
-    def before(table: KeyedTable, batch_no: int) -> DataFrame:
-        return table.read(before_batch=batch_no)
+    def earlier(table: KeyedTable, batch_id: int) -> DataFrame:
+        """What the batch before this one wrote; the first starts from nothing."""
+        return table.read(batch=before[table] + batch_id).where(F.lit(batch_id > 0))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _late_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _late_batch(batch: DataFrame, batch_id: int) -> None:
-        n = batch_id + 1
-        prior_mark = before(marks, n).agg(F.max("max_event_ms")).scalar()
+    def late_batch(batch: DataFrame, batch_id: int) -> None:
+        prior_mark = earlier(marks, batch_id).agg(F.max("max_event_ms")).scalar()
         rows = batch.select("seq", epoch_millis("transaction_date").alias("_ms"), "transaction_date", "total_amount")
-        rows = max_before(rows, "_ms", width, "_seen")
+        rows = max_before(rows, "_ms", block_width(batch), "_seen")
         seen = F.greatest(F.col("_seen"), prior_mark)
         is_late = F.coalesce(F.col("_ms") < seen - F.lit(late_after_ms), F.lit(False))
         inc = rows.groupBy(utc_year("transaction_date").alias("year"), utc_month("transaction_date").alias("month")).agg(
@@ -376,21 +387,21 @@ def stream_late_data(spark: SparkSession, data_dir: str, late_after_ms: int = LA
             F.sum(F.when(is_late, as_amount("total_amount")).otherwise(F.lit(0).cast("decimal(28,6)"))).alias("_l"),
             F.count_if(is_late).alias("_n"),
         )
-        old = before(months, n)
+        old = earlier(months, batch_id)
         merged = inc.join(old, ["year", "month"], "full_outer").select(
             "year",
             "month",
             (F.coalesce(F.col("total_sales").cast("decimal(38,6)"), F.lit(0)) + F.coalesce("_t", F.lit(0))).cast("double").alias("total_sales"),
             (F.coalesce(F.col("late_sales").cast("decimal(38,6)"), F.lit(0)) + F.coalesce("_l", F.lit(0))).cast("double").alias("late_sales"),
             (F.coalesce("late_records", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("late_records"),
-        ).where(F.col("_t").isNotNull())
-        months.write_batch(merged, n)
+        )
+        months.write_batch(merged, before[months] + batch_id + 1)
         new_mark = batch.agg(F.max(epoch_millis("transaction_date")).alias("m")).select(
             F.lit(1).alias("mark"), F.greatest(F.col("m"), prior_mark).alias("max_event_ms")
         )
-        marks.write_batch(new_mark, n)
+        marks.write_batch(new_mark, before[marks] + batch_id + 1)
 
-    run_until_caught_up(accepted_stream(replay.stream()).writeStream.foreachBatch(sink), replay.checkpoint("late"))
+    run_until_caught_up(accepted_stream(run.stream()).writeStream.foreachBatch(on_stored_batch(late_batch)), checkpoint)
     return months.read()
 
 
@@ -404,20 +415,22 @@ RUNNING_LAYOUT = TableLayout(
 )
 
 
-def stream_running_totals(
-    spark: SparkSession, data_dir: str, segments: int = DEFAULT_SEGMENTS, rows_per_file: int = DEFAULT_ROWS_PER_FILE
-) -> DataFrame:
+def stream_running_totals(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Every category running total the stream publishes, one per accepted record."""
-    replay = Replay(spark, data_dir, "running", segments, rows_per_file)
-    out = KeyedTable(spark, f"{replay.root}/emitted", RUNNING_LAYOUT)
-    out.create_if_absent()
-    emitted = stream_running_sales_by_category(accepted_stream(replay.stream()))
-    run_until_caught_up(
-        emitted.writeStream.outputMode("append").foreachBatch(upsert_each_batch(out)),
-        replay.checkpoint("running"),
-        state_partitions=TOTALS_STATE_PARTITIONS,
-    )
-    return out.read()
+    run = run or StreamRun(spark, data_dir, "running")
+    emitted, carried = run.table(RUNNING_LAYOUT), run.table(CARRIED_LAYOUT, max_files=1)
+    checkpoint = run.checkpoint("running")
+    publish = upsert_each_batch(emitted, checkpoint)
+    before = carried.batches_before(checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # The totals that the batch before this one left; the first batch starts from nothing.
+        earlier = carried.read(batch=before + batch_id).where(F.lit(batch_id > 0))
+        publish(running_totals_of_batch(batch, earlier), batch_id)
+        carried.write_batch(carried_after(batch, earlier), before + batch_id + 1)
+
+    run_until_caught_up(accepted_stream(run.stream()).writeStream.foreachBatch(on_stored_batch(sink)), checkpoint)
+    return emitted.read()
 
 
 PREVIEW_LAYOUT = TableLayout(
@@ -435,25 +448,24 @@ def print_in_full(batch: DataFrame, batch_id: int) -> None:
         print(row[0])
 
 
-def stream_console_preview(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+def stream_console_preview(
+    spark: SparkSession, data_dir: str, show: bool = True, run: StreamRun | None = None
+) -> DataFrame:
     """Print every decoded transaction of each micro-batch to the console, in full.
 
     Returns what was shown, kept as a table of the printed rows.
     """
-    replay = Replay(spark, data_dir, "console")
-    shown = KeyedTable(spark, f"{replay.root}/shown", PREVIEW_LAYOUT)
-    shown.create_if_absent()
+    run = run or StreamRun(spark, data_dir, "console")
+    shown = run.table(PREVIEW_LAYOUT)
+    checkpoint = run.checkpoint("console")
+    keep = upsert_each_batch(shown, checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if show:
-                print_in_full(batch, batch_id)
-            shown.write_batch(batch, batch_id + 1)
-        finally:
-            batch.unpersist()
+        if show:
+            print_in_full(batch, batch_id)
+        keep(batch, batch_id)
 
-    run_until_caught_up(accepted_stream(replay.stream()).writeStream.foreachBatch(sink), replay.checkpoint("console"))
+    run_until_caught_up(accepted_stream(run.stream()).writeStream.foreachBatch(on_stored_batch(sink)), checkpoint)
     return shown.read()
 
 
@@ -464,18 +476,17 @@ def _index_batch(batch: DataFrame) -> DataFrame:
     return docs.encode_documents(latest_transactions(batch))
 
 
-def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_index_documents(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Index documents continuously: each id's last accepted version replaces its document."""
-    replay = Replay(spark, data_dir, "stream-index")
+    run = run or StreamRun(spark, data_dir, "stream-index")
     scanned = docs.scan_index(read_table(spark, data_dir, "index_docs")).where(
         F.col("index_name") == docs.TRANSACTIONS_INDEX
     )
-    store = document_store(spark, f"{replay.root}/index")
+    store = document_store(spark, f"{run.tables}/index")
     store.create_if_absent(docs.reencode_scanned(scanned))
-    run_until_caught_up(
-        accepted_stream(replay.stream()).writeStream.foreachBatch(upsert_each_batch(store, _index_batch)),
-        replay.checkpoint("index"),
-    )
+    checkpoint = run.checkpoint("index")
+    sink = upsert_each_batch(store, checkpoint, _index_batch)
+    run_until_caught_up(accepted_stream(run.stream()).writeStream.foreachBatch(sink), checkpoint)
     return store.read()
 
 
@@ -495,47 +506,41 @@ QUARANTINE_LAYOUT = TableLayout(
 )
 
 
-def load_stream_into(
-    replay: Replay, stream: DataFrame, transactions: KeyedTable, quarantine: KeyedTable, fail_fast: bool = False
-) -> None:
-    """Decode a raw stream, quarantine rejects and upsert accepted records by id each micro-batch."""
-    decoded = decode_payloads(stream.select("seq", "kafka_partition", "kafka_offset", "broker_ts", "value"))
+def _rejected(decoded: DataFrame) -> DataFrame:
+    text = F.expr("make_valid_utf8(CAST(value AS STRING))").alias("raw_text")
+    return decoded.where(~F.col("accepted")).select(
+        "seq", "kafka_partition", "kafka_offset", "broker_ts", text, "reject_reason"
+    )
+
 
-    checkpoint = replay.checkpoint("load")
-    loaded, rejects = transactions.batches_before(checkpoint), quarantine.batches_before(checkpoint)
+def load_stream_into(run: StreamRun, transactions: KeyedTable, quarantine: KeyedTable, fail_fast: bool = False) -> None:
+    """Decode the run's messages, quarantine rejects and upsert accepted records by id each micro-batch."""
+    decoded = decode_payloads(run.stream().select("seq", "kafka_partition", "kafka_offset", "broker_ts", "value"))
+    checkpoint = run.checkpoint("load")
+    to_transactions, to_quarantine = upsert_each_batch(transactions, checkpoint), upsert_each_batch(quarantine, checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            rejected = batch.where(~F.col("accepted"))
-            if fail_fast and not rejected.isEmpty():
-                raise RuntimeError(f"micro-batch {batch_id} holds rejected records")
-            quarantine.write_batch(
-                rejected.select(
-                    "seq", "kafka_partition", "kafka_offset", "broker_ts",
-                    F.expr("make_valid_utf8(CAST(value AS STRING))").alias("raw_text"), "reject_reason",
-                ),
-                rejects + batch_id + 1,
-            )
-            accepted = batch.where(F.col("accepted")).select("seq", *COLUMN_NAMES)
-            transactions.write_batch(latest_transactions(accepted).select(*COLUMN_NAMES), loaded + batch_id + 1)
-        finally:
-            batch.unpersist()
+        rejected = _rejected(batch)
+        if fail_fast and not rejected.isEmpty():
+            raise RuntimeError(f"micro-batch {batch_id} holds rejected records")
+        to_quarantine(rejected, batch_id)
+        accepted = batch.where(F.col("accepted")).select("seq", *COLUMN_NAMES)
+        to_transactions(latest_transactions(accepted).select(*COLUMN_NAMES), batch_id)
 
-    run_until_caught_up(decoded.writeStream.foreachBatch(sink), checkpoint)
+    run_until_caught_up(decoded.writeStream.foreachBatch(on_stored_batch(sink)), checkpoint)
 
 
-def load_transactions(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
+def load_transactions(
+    spark: SparkSession, data_dir: str, fail_fast: bool = False, run: StreamRun | None = None
+) -> DataFrame:
     """Stream raw records, quarantine bad ones and upsert the rest into the transactions table.
 
     The table is created once, before the stream starts, holding the rows the
     store already had.
     """
-    replay = Replay(spark, data_dir, "load")
-    transactions = replay.target(TRANSACTIONS_TABLE)
-    quarantine = KeyedTable(spark, f"{replay.root}/quarantine", QUARANTINE_LAYOUT)
-    quarantine.create_if_absent()
-    load_stream_into(replay, replay.stream(), transactions, quarantine, fail_fast)
+    run = run or StreamRun(spark, data_dir, "load")
+    transactions = run.target(TRANSACTIONS_TABLE)
+    load_stream_into(run, transactions, run.table(QUARANTINE_LAYOUT), fail_fast)
     return transactions.read()
 
 
@@ -566,74 +571,60 @@ def resume_after_stop(
     loaded. ``folder`` keeps the tables and commits for the next resume, which
     goes on from there; by default each run starts a new one.
     """
-    replay = Replay(spark, data_dir, "resume")
+    run = StreamRun(spark, data_dir, "resume", folder=folder)
     messages = read_messages(spark, data_dir, MESSAGE_COLUMNS)
-    folder = folder or replay.root
-    commits = KeyedTable(spark, f"{folder}/commits", COMMIT_LAYOUT, max_files=1)
-    commits.create_if_absent()
+    commits = run.table(COMMIT_LAYOUT, max_files=1)
     committed = read_table(spark, data_dir, "consumer_offsets").select(*COMMIT_LAYOUT.columns).unionByName(commits.read())
-    replay.write_log(resumed_messages(messages, committed, group_id))
-    transactions = open_target(spark, data_dir, TRANSACTIONS_TABLE, f"{folder}/{TRANSACTIONS_TABLE.name}")
-    quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_LAYOUT)
-    quarantine.create_if_absent()
-    load_stream_into(replay, replay.stream(), transactions, quarantine)
-    loaded = read_replay_log(spark, replay.log)
+    run.write_log(resumed_messages(messages, committed, group_id))
+    transactions = run.target(TRANSACTIONS_TABLE)
+    load_stream_into(run, transactions, run.table(QUARANTINE_LAYOUT))
+    loaded = read_replay_log(spark, run.log)
     commits.write_batch(new_commits(loaded, group_id), commits.last_batch() + 1)
     return transactions.read()
 
 
-def sales_fanout(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+def sales_fanout(spark: SparkSession, data_dir: str, show: bool = True, run: StreamRun | None = None) -> DataFrame:
     """Run the whole application on one raw stream and report the rows each target holds.
 
-    Four streaming queries run at the same time over the replay log, each with
-    its own checkpoint:
+    Four streaming queries run at the same time, each with its own checkpoint:
     one stateless query previews every batch, quarantines rejects, upserts the
     transactions table and indexes the documents; three stateful queries keep
     the category, day and month totals and upsert them into their tables.
     """
-    replay = Replay(spark, data_dir, "fanout")
-    replay.write_log()
-    transactions = replay.target(TRANSACTIONS_TABLE)
-    quarantine = KeyedTable(spark, f"{replay.root}/quarantine", QUARANTINE_LAYOUT)
-    quarantine.create_if_absent()
+    run = run or StreamRun(spark, data_dir, "fanout")
+    transactions = run.target(TRANSACTIONS_TABLE)
+    quarantine = run.table(QUARANTINE_LAYOUT)
     scanned = docs.scan_index(read_table(spark, data_dir, "index_docs")).where(
         F.col("index_name") == docs.TRANSACTIONS_INDEX
     )
-    index = document_store(spark, f"{replay.root}/index")
+    index = document_store(spark, f"{run.tables}/index")
     index.create_if_absent(docs.reencode_scanned(scanned))
-    category = replay.target(CATEGORY_TOTALS_TABLE)
-    day = replay.target(DAY_TOTALS_TABLE)
-    month = replay.target(MONTH_TOTALS_TABLE)
+    category = run.target(CATEGORY_TOTALS_TABLE)
+    day = run.target(DAY_TOTALS_TABLE)
+    month = run.target(MONTH_TOTALS_TABLE)
 
-    decoded = decode_payloads(replay.stream().select("seq", "kafka_partition", "kafka_offset", "broker_ts", "value"))
+    decoded = decode_payloads(run.stream().select("seq", "kafka_partition", "kafka_offset", "broker_ts", "value"))
 
-    def records_sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            accepted = batch.where(F.col("accepted")).select("seq", *COLUMN_NAMES)
-            if show:
-                print_in_full(accepted, batch_id)
-            quarantine.write_batch(
-                batch.where(~F.col("accepted")).select(
-                    "seq", "kafka_partition", "kafka_offset", "broker_ts",
-                    F.expr("make_valid_utf8(CAST(value AS STRING))").alias("raw_text"), "reject_reason",
-                ),
-                batch_id + 1,
-            )
-            latest = latest_transactions(accepted)
-            transactions.write_batch(latest.select(*COLUMN_NAMES), batch_id + 1)
-            index.write_batch(docs.encode_documents(latest), batch_id + 1)
-        finally:
-            batch.unpersist()
+    checkpoint = run.checkpoint("records")
+    to_quarantine, to_transactions, to_index = (upsert_each_batch(t, checkpoint) for t in (quarantine, transactions, index))
 
-    accepted = accepted_stream(replay.stream())
+    def records_sink(batch: DataFrame, batch_id: int) -> None:
+        accepted = batch.where(F.col("accepted")).select("seq", *COLUMN_NAMES)
+        if show:
+            print_in_full(accepted, batch_id)
+        to_quarantine(_rejected(batch), batch_id)
+        latest = latest_transactions(accepted)
+        to_transactions(latest.select(*COLUMN_NAMES), batch_id)
+        to_index(docs.encode_documents(latest), batch_id)
+
+    accepted = accepted_stream(run.stream())
     queries = [
-        start_until_caught_up(decoded.writeStream.foreachBatch(records_sink), replay.checkpoint("records")),
+        start_until_caught_up(decoded.writeStream.foreachBatch(on_stored_batch(records_sink)), checkpoint),
         *[
             start_until_caught_up(
-                agg.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table)),
-                replay.checkpoint(name),
-                state_partitions=TOTALS_STATE_PARTITIONS,
+                agg.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table, run.checkpoint(name))),
+                run.checkpoint(name),
+                settings=TOTALS_STATE,
             )
             for name, table, agg in [
                 ("category", category, totals.sales_per_category(accepted)),

@@ -1,3 +1,5 @@
+import pyarrow.parquet as pq
+
 from kassa.plans import targets
 from kassa.plans import totals as batch
 from kassa.streaming import jobs
@@ -20,7 +22,6 @@ def test_restart_and_redelivery_stay_exact(spark, sf0001):
     want = _sorted(targets.upsert_sales_per_month(spark, sf0001))
     assert _sorted(jobs.restart_from_checkpoint(spark, sf0001)) == want
     assert _sorted(jobs.stream_exactly_once_totals(spark, sf0001)) == want
-    assert _sorted(jobs.replay_from_earliest(spark, sf0001)) == want
 
 
 def test_stream_running_totals_equal_batch(spark, sf0001):
@@ -61,17 +62,56 @@ def _month(ms):
     return d.year, d.month
 
 
-def test_results_do_not_depend_on_the_micro_batch_split(spark, sf0001):
-    months = {n: _sorted(jobs.stream_month_totals(spark, sf0001, segments=n)) for n in (1, 3, 7)}
-    assert months[1] == months[3] == months[7]
-    running = {n: _sorted(jobs.stream_running_totals(spark, sf0001, segments=n)) for n in (1, 5)}
-    assert running[1] == running[5]
+def test_replaying_again_into_the_same_tables_changes_nothing(spark, sf0001, tmp_path):
+    want = _sorted(targets.upsert_sales_per_month(spark, sf0001))
+    for _ in range(2):
+        assert _sorted(jobs.replay_from_earliest(spark, sf0001, str(tmp_path))) == want
 
 
-def test_segments_of_several_files_replay_in_order(spark, sf0001):
-    # 100 rows per file makes each of the 3 segments several files.
-    got = _sorted(jobs.stream_running_totals(spark, sf0001, segments=3, rows_per_file=100))
-    assert got == _sorted(batch.running_sales_by_category(spark, sf0001))
+def _split(spark, data_dir, batch_rows):
+    return jobs.StreamRun(spark, data_dir, batch_rows=batch_rows)
+
+
+def test_results_do_not_depend_on_the_micro_batch_split(spark, sf0001):
+    months = _sorted(targets.upsert_sales_per_month(spark, sf0001))
+    assert _sorted(jobs.stream_month_totals(spark, sf0001, run=_split(spark, sf0001, 200))) == months
+    running = _sorted(batch.running_sales_by_category(spark, sf0001))
+    assert _sorted(jobs.stream_running_totals(spark, sf0001, run=_split(spark, sf0001, 150))) == running
+    late = _sorted(jobs.stream_late_data(spark, sf0001))
+    assert _sorted(jobs.stream_late_data(spark, sf0001, run=_split(spark, sf0001, 150))) == late
+    exact = jobs.stream_exactly_once_totals(spark, sf0001, fail_after_batch=1, run=_split(spark, sf0001, 200))
+    assert _sorted(exact) == months
+
+
+def test_replay_log_keeps_order_and_grows_by_files(spark, sf0001, tmp_path):
+    from kassa.sources.streams import write_replay_log
+    from kassa.sources.tables import read_messages
+
+    messages = read_messages(spark, sf0001)
+    write_replay_log(messages, str(tmp_path / "log"), batch_rows=100)
+    files = sorted((tmp_path / "log").glob("part-*"), key=lambda f: f.stat().st_mtime_ns)
+    assert len(files) >= messages.count() // 200
+    ranges = [pq.read_table(f, columns=["seq"])["seq"].to_pylist() for f in files]
+    assert all(max(a) < min(b) for a, b in zip(ranges, ranges[1:]))
+
+
+def test_jobs_go_on_with_a_given_stream_where_they_stopped(spark, sf0001, tmp_path):
+    from kassa.schemas import RAW_MESSAGE_SCHEMA
+    from kassa.sources.tables import MESSAGE_COLUMNS, read_messages
+
+    messages = read_messages(spark, sf0001, MESSAGE_COLUMNS)
+    middle = messages.selectExpr("percentile_approx(seq, 0.5)").first()[0]
+    topic, folder = str(tmp_path / "topic"), str(tmp_path / "tables")
+    for half in (messages.where(messages.seq <= middle), messages.where(messages.seq > middle)):
+        half.coalesce(1).write.mode("append").parquet(topic)
+        source = spark.readStream.schema(RAW_MESSAGE_SCHEMA).parquet(topic)
+        given = jobs.StreamRun(spark, sf0001, source=source, folder=folder)
+        loaded = jobs.load_transactions(spark, sf0001, run=given)
+        running = jobs.stream_running_totals(spark, sf0001, run=given)
+        months = jobs.stream_month_totals(spark, sf0001, run=given)
+    assert _sorted_rows(loaded) == _sorted_rows(targets.upsert_transactions(spark, sf0001))
+    assert _sorted(running) == _sorted(batch.running_sales_by_category(spark, sf0001))
+    assert _sorted(months) == _sorted(targets.upsert_sales_per_month(spark, sf0001))
 
 
 def test_fanout_fills_every_target(spark, sf0001):
@@ -84,8 +124,6 @@ def test_fanout_fills_every_target(spark, sf0001):
 
 
 def test_resume_reads_only_from_committed_offsets(spark, sf0001):
-    import pyarrow.parquet as pq
-
     from kassa.operators.latest import compact_transactions_table
     from kassa.sources.tables import read_table
 
@@ -113,13 +151,13 @@ def test_resume_reads_only_from_committed_offsets(spark, sf0001):
 
 def test_second_resume_loads_nothing_and_keeps_the_table(spark, sf0001, tmp_path, monkeypatch):
     loaded = []
-    write_log = jobs.Replay.write_log
+    write_log = jobs.StreamRun.write_log
 
     def counted(self, messages=None, *args, **kwargs):
         loaded.append(messages.count())
         write_log(self, messages, *args, **kwargs)
 
-    monkeypatch.setattr(jobs.Replay, "write_log", counted)
+    monkeypatch.setattr(jobs.StreamRun, "write_log", counted)
     first = _sorted_rows(jobs.resume_after_stop(spark, sf0001, folder=str(tmp_path)))
     assert _sorted_rows(jobs.resume_after_stop(spark, sf0001, folder=str(tmp_path))) == first
     assert loaded[0] > 0 and loaded[1] == 0
