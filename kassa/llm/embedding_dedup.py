@@ -4,10 +4,12 @@ A filter is a direction; a vector passes it if their cosine is high enough, that
 if the vector lies in a cap around the direction. Two vectors with a high cosine pass
 many filters together, two unrelated ones hardly any.
 
-The directions form a random product code: the dimensions are cut into blocks, each
-block has its own few random unit vectors, and every combination of one vector
-per block is a direction. So there are a million directions, and those that a
-vector passes are decoded from its products with the few block vectors.
+The directions form random product codes: the dimensions are cut into blocks, each
+block has its own random unit vectors, and every combination of one vector
+per block is a direction. So a code has a quarter of a million directions, and those
+that a vector passes are decoded from its products with the few block vectors.
+Directions of one code resemble each other, so a close pair that shares none of them
+by bad luck gets further chances in codes drawn independently.
 
 Vectors that share a filter are compared exactly. A pair counts only in the first
 filter it shares, so nothing is counted twice, and what leaves a comparison is a
@@ -30,32 +32,40 @@ from kassa.llm.components import connected_components
 from kassa.llm.groups import in_block_pairs, whole_groups
 from kassa.session import materialize
 
-BLOCKS, BLOCK_VECTORS = 4, 32
-#: Filters that a vector passes on average, and those it gets at least, its strongest.
-PASSED, LEAST_PASSED = 24, 12
+CODES, BLOCKS, BLOCK_VECTORS = 2, 2, 512
+#: Filters of each code that a vector passes on average, and those it gets at least, its strongest.
+PASSED, LEAST_PASSED = 32, 16
 #: A filter with more vectors than this is compared in parts.
 BLOCK_ROWS = 2_000
 #: Filters with up to this many vectors are searched for a first close pair all at once.
 SMALL_GROUP = 16
 
 
-@lru_cache(maxsize=8)
-def _code(dimensions: int) -> tuple[list[np.ndarray], np.ndarray]:
+@lru_cache(maxsize=8 * CODES)
+def _code(dimensions: int, number: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Random unit vectors of each block of dimensions, and a rotation that spreads a vector over all blocks."""
-    rng = np.random.default_rng(dimensions)
+    rng = np.random.default_rng((dimensions, number))
     rotation = np.linalg.qr(rng.normal(size=(dimensions, dimensions)))[0]
+    # In few dimensions many directions lie so close together that caps of a few of them get too narrow.
+    size = min(BLOCK_VECTORS, int(2 ** (dimensions / 4 + 3)))
     blocks = []
     for part in np.array_split(np.arange(dimensions), min(BLOCKS, dimensions)):
-        vectors = rng.normal(size=(BLOCK_VECTORS, len(part)))
+        vectors = rng.normal(size=(size, len(part)))
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         blocks.append(np.unique(vectors, axis=0))
     return blocks, rotation
 
 
 def passed_filters(vectors: np.ndarray) -> list[np.ndarray]:
-    """The sorted numbers of the filters that each unit vector (a row) passes."""
+    """The sorted numbers of the filters that each unit vector (a row) passes, those of all codes."""
+    found = [_passed_in_code(vectors, number) for number in range(CODES)]
+    return [np.concatenate(of_vector) for of_vector in zip(*found)]
+
+
+def _passed_in_code(vectors: np.ndarray, number: int) -> list[np.ndarray]:
+    """The sorted numbers of the filters of one code that each unit vector passes; each code has its own range."""
     dimensions = vectors.shape[1]
-    blocks, rotation = _code(dimensions)
+    blocks, rotation = _code(dimensions, number)
     turned = vectors @ rotation
     ends = np.cumsum([b.shape[1] for b in blocks])
     products = [turned[:, e - b.shape[1] : e] @ b.T for b, e in zip(blocks, ends)]
@@ -80,7 +90,7 @@ def passed_filters(vectors: np.ndarray) -> list[np.ndarray]:
         bar = min(least, strongest)
         some_a, some_b = np.flatnonzero(a >= bar - b.max()), np.flatnonzero(b >= bar - a.max())
         i, j = np.nonzero(a[some_a][:, None] + b[some_b] >= bar)
-        found.append(np.sort(some_a[i] * second.shape[1] + some_b[j]))
+        found.append(number * directions + np.sort(some_a[i] * second.shape[1] + some_b[j]))
     return found
 
 

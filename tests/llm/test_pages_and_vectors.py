@@ -77,3 +77,16 @@ def test_close_vectors_match_brute_force(spark):
         assert found[i]["component_id"] == min(reached) and found[i]["kept"] == (i == min(reached))
     n = len(vectors)
     assert [found[n + k]["n_links"] for k in range(8)] == [0] * 6 + [1, 1]
+
+
+def test_pairs_just_above_the_least_cosine_are_found(spark):
+    rng = np.random.default_rng(9)
+    one, other = rng.normal(size=(2, 1500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9001, 0.92, (1500, 1))
+    rows = [(i, v.tolist()) for i, v in enumerate([*one, *(cosine * one + np.sqrt(1 - cosine**2) * other)])]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.collect()}
+    assert sum(links[i] == links[i + 1500] == (1, i) for i in range(1500)) >= 0.995 * 1500
