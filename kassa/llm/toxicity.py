@@ -8,7 +8,8 @@ seen the document, as will be the case for every document scored later.
 
 Features are the presence of whole words, of word beginnings, which also cover
 inflected forms never seen in training, and of symbols. Those most associated
-with a category are kept.
+with a category are kept, however few documents it has; the weaker the association,
+the less a feature can weigh.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from kassa.llm.columns import unused_name
 from kassa.llm.words import words_of
 from kassa.session import materialize
 
-#: Labelled documents that a model is fitted on at most, picked by a hash of their id.
+#: Labelled documents that a model is fitted on at most. Half of the places go to documents of
+#: the categories first, in equal parts, so rare ones all take part; a hash of the id decides the rest.
 TRAINING_DOCUMENTS = 6_000
 #: Features kept for each category, and the training documents that must hold a feature.
-FEATURES, LEAST_DOCUMENTS = 2_000, 5
-#: How far, as a chi-squared value, a feature's documents must be from an even share of the category.
-LEAST_SURPRISE = 20.0
+FEATURES, LEAST_DOCUMENTS = 2_000, 2
+#: How far, as a chi-squared value, a feature's documents must be from an even share of the category
+#: for full weight. Where no feature gets there, the strongest one has full weight.
+CLEAR_SURPRISE = 20.0
 _BEGINNINGS = (4, 5)
 _SYMBOLS = frozenset(b"!\"#$%&'()*+-/:;<=>?@[\\]^_`{|}~")
 
@@ -82,21 +85,25 @@ class _Sparse:
         z = z + np.bincount(self.row, weights[n + 1 :][self.column], self.rows)
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
-    def fit(self, earlier: np.ndarray, target: np.ndarray, use: np.ndarray, features: int, penalty: float = 1e-4, steps: int = 60) -> np.ndarray:
-        """Logistic regression by Adam steps over the rows in ``use``; both classes weigh the same."""
+    def fit(self, earlier: np.ndarray, target: np.ndarray, use: np.ndarray, strength: np.ndarray, penalty: float = 1e-4, steps: int = 60) -> np.ndarray:
+        """Logistic regression by Adam steps over the rows in ``use``; both classes weigh the same.
+
+        Features are scaled by their ``strength``, so the steps and the penalty hold weak ones back.
+        """
         share = np.clip(target[use].mean(), 1e-3, 1 - 1e-3) if use.any() else 0.5
         balance = np.where(target > 0, 0.5 / share, 0.5 / (1 - share)) * use / max(1, use.sum())
         n = earlier.shape[1]
-        weights = np.zeros(1 + n + features)
+        scale = np.r_[np.ones(1 + n), strength]
+        weights = np.zeros(len(scale))
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
         for step in range(1, steps + 1):
-            error = (self.probability(earlier, weights) - target) * balance
-            gradient = np.r_[error.sum(), error @ earlier, np.bincount(self.column, error[self.row], features)]
+            error = (self.probability(earlier, weights * scale) - target) * balance
+            gradient = np.r_[error.sum(), error @ earlier, np.bincount(self.column, error[self.row], len(strength))] * scale
             gradient[1:] += penalty * weights[1:]
             mean = 0.9 * mean + 0.1 * gradient
             square = 0.99 * square + 0.01 * gradient**2
             weights -= 0.15 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        return weights
+        return weights * scale
 
 
 def _feature_counts(sample: DataFrame, categories: list[str]) -> DataFrame:
@@ -136,26 +143,31 @@ def fit_toxicity(
     """
     categories = list(categories)
     flags = [F.max(F.coalesce(F.col(c).cast("int"), F.lit(0))).alias(c) for c in categories]
-    picked = (
-        labels.where(F.col(doc_id).isNotNull())
-        .groupBy(F.col(doc_id).alias("id"))
-        .agg(*flags)
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(documents)
-    )
+    labelled = materialize(labels.where(F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("id")).agg(*flags))
+    positives = labelled.agg(*(F.sum(c) for c in categories)).first()
+    places = documents / (2 * len(categories))
+    turn = F.pmod(F.xxhash64(F.lit("place"), "id"), F.lit(1_000_000)) / 1_000_000
+    first = [(F.col(c) == 1) & (turn < places / max(1, n or 0)) for c, n in zip(categories, positives)]
+    picked = labelled.orderBy(F.desc(F.greatest(F.lit(False), *first)), F.xxhash64("id"), "id").limit(documents)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text")).where("text is not null")
     # The picked labels are bounded by ``documents``, so every task can hold them.
     sample = materialize(texts.join(F.broadcast(picked), "id").dropDuplicates(["id"]))
 
     counts = materialize(_feature_counts(sample, categories).where(F.col("documents") >= LEAST_DOCUMENTS))
     totals = sample.agg(F.count(F.lit(1)), *(F.sum(c) for c in categories)).first()
-    kept: set[bytes] = set()
+    surprises = []
     for c in range(len(categories)):
         positive = totals[c + 1] or 0
         inside, outside = F.col(f"in_{c}"), F.col("documents") - F.col(f"in_{c}")
         expected = F.col("documents") * (positive / max(1, totals[0]))
         surprise = F.pow(inside - expected, 2) / (expected + 1) + F.pow(outside - (F.col("documents") - expected), 2) / (F.col("documents") - expected + 1)
-        kept |= {bytes(r["feature"]) for r in counts.where(surprise >= LEAST_SURPRISE).orderBy(F.desc(surprise), "feature").limit(FEATURES).select("feature").collect()}
+        surprises.append(surprise.alias(f"surprise_{c}"))
+    judged = counts.select("feature", *surprises)
+    kept: dict[bytes, list[float]] = {}
+    for c in range(len(categories)):
+        kept |= {bytes(r[0]): list(r[1:]) for r in judged.orderBy(F.desc(f"surprise_{c}"), "feature").limit(FEATURES).collect()}
+    strengths = np.array([kept[x] for x in sorted(kept)]).reshape(-1, len(categories))
+    strengths = np.minimum(1, strengths / np.clip(strengths.max(axis=0, initial=0), 1e-9, CLEAR_SURPRISE))
 
     chain = ToxicityChain(categories, {x: i for i, x in enumerate(sorted(kept))})
     shared = sample.sparkSession.sparkContext.broadcast(chain)
@@ -167,13 +179,13 @@ def fit_toxicity(
     rows = sample.select(vectors("text").alias("vector"), F.pmod(F.xxhash64(F.lit("fold"), "id"), F.lit(folds)).alias("fold"), *categories).toPandas()
     found, fold = _Sparse(rows["vector"].tolist()), rows["fold"].to_numpy()
     earlier = np.zeros((len(rows), 0))
-    for c in categories:
+    for c, strength in zip(categories, strengths.T):
         target = rows[c].to_numpy(float)
         unseen = np.zeros(len(rows))
         for k in range(folds):
-            weights = found.fit(earlier, target, fold != k, len(kept))
+            weights = found.fit(earlier, target, fold != k, strength)
             unseen[fold == k] = found.probability(earlier, weights)[fold == k]
-        chain.weights.append(found.fit(earlier, target, np.ones(len(rows), bool), len(kept)))
+        chain.weights.append(found.fit(earlier, target, np.ones(len(rows), bool), strength))
         earlier = np.c_[earlier, unseen]
     return chain
 

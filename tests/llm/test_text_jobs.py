@@ -207,6 +207,18 @@ def test_toxicity_chain_on_unseen_documents(spark):
     assert toxicity.with_toxicity(docs, untrained).where("toxicity.toxic = 0.5").count() == docs.count()
 
 
+def test_few_toxic_documents_are_enough_and_all_used(spark):
+    rng = random.Random(8)
+    # A made-up insult; only 8 of 1,500 labelled documents hold it.
+    rows = [(i, words(rng, 30) + " grumbok" * (i < 8 or i >= 1500)) for i in range(1520)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i < 8) for i in range(1500)], "doc_id long, toxic boolean")
+    chain = toxicity.fit_toxicity(docs, labels, ["toxic"], documents=200)
+    scores = {r["doc_id"]: r["toxicity"]["toxic"] for r in toxicity.with_toxicity(docs, chain).collect()}
+    assert all(scores[i] >= 0.5 for i in range(1500, 1520))
+    assert np.mean([scores[i] < 0.5 for i in range(8, 1500)]) >= 0.97
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(9)
     letters = {"aa": "abcde", "bb": "klmno", "cc": "éèçxy"}
