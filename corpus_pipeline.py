@@ -17,13 +17,13 @@ from kassa.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the classifier chain does not find toxic."""
+    """Documents that the classifier chain does not find toxic; all of them if no labels teach it."""
     chain = toxicity.fit_toxicity(docs, toxicity_labels(spark, data_dir), TOXICITY_CATEGORIES)
     return toxicity.without_toxic(docs, chain, "toxic")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in one of the languages that the corpus is labelled with."""
+    """Documents written in one of the languages that the corpus is labelled with; all of them if it has no labels."""
     return language_id.with_clear_language(docs, language_id.fit_language_model(docs))
 
 

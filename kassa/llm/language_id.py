@@ -204,8 +204,10 @@ def with_language(docs: DataFrame, model: LanguageModel | None, text: str = "tex
 def with_clear_language(docs: DataFrame, model: LanguageModel | None, text: str = "text", least_score: float = 0.4) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the model's languages with a probability of ``least_score`` or more.
 
-    Null texts and texts without a letter go; so does every row where there is no model.
+    Null texts and texts without a letter go. All rows stay where there is no model.
     """
+    if model is None:
+        return docs
     found = unused_name(docs, "language")
     clear = (F.col(found)["lang"] != UNDETERMINED) & (F.col(found)["score"] >= least_score)
     return with_language(docs, model, text, found).where(clear).drop(found)

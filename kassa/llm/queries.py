@@ -30,7 +30,10 @@ def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probabilities of every document being junk and toxic, and the verdict on the latter."""
+    """Probabilities of every document being junk and toxic, and the verdict on the latter.
+
+    No document is judged toxic if the labels do not tell what toxic ones are like.
+    """
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     chain = toxicity.fit_toxicity(docs, toxicity_labels(spark, data_dir), TOXICITY_CATEGORIES)
     scores = F.col("toxicity")
@@ -38,7 +41,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         scores["low_quality"].alias("low_quality_score"),
         scores["toxic"].alias("toxic_score"),
-        (scores["toxic"] >= 0.5).alias("toxic"),
+        ((scores["toxic"] >= 0.5) & F.lit(chain.knows("toxic"))).alias("toxic"),
     )
 
 

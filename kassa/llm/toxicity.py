@@ -56,6 +56,10 @@ class ToxicityChain:
     index: dict[bytes, int]
     weights: list[np.ndarray] = field(default_factory=list)
 
+    def knows(self, category: str) -> bool:
+        """Whether the training documents told ``category`` apart; if not, its scores say nothing."""
+        return bool(self.weights[self.categories.index(category)].any())
+
     def vector(self, text: bytes) -> list[int]:
         """Numbers of the known features in a text."""
         return [self.index[x] for x in self.index.keys() & features_of(text)]
@@ -138,8 +142,9 @@ def fit_toxicity(
 
     At most ``documents`` labelled ids take part. Ids labelled twice count as
     positive if one label says so, ids that label several texts use one of them,
-    and rows with a null id or no text are left out. Without any labelled document
-    all scores are 0.5.
+    and rows with a null id or no text are left out. A category that none or all of the
+    training documents have cannot be learned: its scores are 0.5 and the chain does not
+    know it.
     """
     categories = list(categories)
     flags = [F.max(F.coalesce(F.col(c).cast("int"), F.lit(0))).alias(c) for c in categories]
@@ -181,6 +186,10 @@ def fit_toxicity(
     earlier = np.zeros((len(rows), 0))
     for c, strength in zip(categories, strengths.T):
         target = rows[c].to_numpy(float)
+        if len(np.unique(target)) < 2:
+            chain.weights.append(np.zeros(1 + earlier.shape[1] + len(kept)))
+            earlier = np.c_[earlier, np.full(len(rows), 0.5)]
+            continue
         unseen = np.zeros(len(rows))
         for k in range(folds):
             weights = found.fit(earlier, target, fold != k, strength)
@@ -206,6 +215,11 @@ def with_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text", out
 
 
 def without_toxic(docs: DataFrame, chain: ToxicityChain, category: str, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text is less likely than ``threshold`` to belong to ``category``."""
+    """The rows of ``docs`` whose text is less likely than ``threshold`` to belong to ``category``.
+
+    All rows stay if the chain could not learn the category.
+    """
+    if not chain.knows(category):
+        return docs
     scores = unused_name(docs, "toxicity")
     return with_toxicity(docs, chain, text, scores).where(F.col(scores)[category] < threshold).drop(scores)
