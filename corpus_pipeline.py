@@ -40,8 +40,11 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of each piece of each document in training sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, with_ids=False)
+    """The token ids of each piece of each document and its place in training sequences of 2,048 tokens.
+
+    ``packing.sequences`` joins the pieces to whole sequences.
+    """
+    return packing.pack_documents(docs)
 
 
 STAGES = [
