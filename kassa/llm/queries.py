@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from kassa.llm import (
     decontamination,
     embedding_dedup,
+    fill_in_middle,
+    filter_audit,
     html_extraction,
     language_id,
     packing,
+    piece_encoding,
     sharding,
     simhash,
     token_counts,
@@ -121,3 +124,29 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every stored page."""
     pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
     return html_extraction.with_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source in each of their 120 orders, good and toxic documents told apart."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
+    outcomes = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(filter_audit.failure_counts(docs, outcomes), "part", list("ABCDE"), "rows", ["good", "toxic"])
+
+
+def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of the SentencePiece ids of every document, and the digest of the text they decode to."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    encoded = docs.select("doc_id", piece_encoding.piece_ids(F.col("text")).alias("ids"))
+    return encoded.withColumn("decoded", piece_encoding.decoded_text(F.col("ids"))).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for learning to fill in a middle, with digests of the output and the restored text."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return fill_in_middle.checked_digests(fill_in_middle.output_pieces(docs))
