@@ -16,15 +16,15 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import inf
 
 import ahocorasick
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -37,7 +37,9 @@ WORDS = (f"{SPACE}*[^{SIGNS}{SPACE}]+|{SPACE}*[{SIGNS}]+|{SPACE}+", f"{SPACE}*[^
 #: No piece of several characters holds this one, so it can separate words.
 BREAK = "\0"
 #: Characters of the words that a worker remembers, and the number of pairs of pieces.
-REMEMBERED_CHARS, REMEMBERED_PAIRS = 1 << 22, 1 << 19
+REMEMBERED_CHARS, REMEMBERED_PAIRS = 1 << 22, 1 << 18
+#: Texts whose ids are held at once.
+SLICE_ROWS = 500
 
 
 class PieceTable:
@@ -139,7 +141,7 @@ class PieceTable:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
-        return self.model.decode([int(i) for i in ids])
+        return self.model.decode(list(map(int, ids)))
 
 
 @lru_cache(maxsize=2)
@@ -148,24 +150,24 @@ def piece_table(folder: str | None = None) -> PieceTable:
     return PieceTable(os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
-def piece_ids(text: Column, tokenizer_dir: str | None = None) -> Column:
-    """The ids of each whole text as ``array<int>``; a null or empty text has none."""
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        table = piece_table(tokenizer_dir)
-        return pd.Series([table.encode(t or "") for t in texts], dtype=object)
-
-    # Spark copies a deterministic function into every expression that reads its result.
-    return encode.asNondeterministic()(text)
+def encoded(docs: DataFrame, text: str = "text", ids: str = "ids", decoded: str = "decoded", tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` with the ids of each whole text, ``array<int>``, and the text that they decode to, in place of ``text``.
 
+    A null or empty text has no ids and decodes to an empty text. Other columns stay as they are; any
+    that are called like the new ones are replaced.
+    """
+    others = [c for c in docs.columns if c not in (text, ids, decoded)]
 
-def decoded_text(ids: Column, tokenizer_dir: str | None = None) -> Column:
-    """The text that ``ids`` stand for; null ids give an empty text."""
-
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(tokenizer_dir)
-        return pd.Series([table.decode(ids) if ids is not None else "" for ids in rows], dtype=object)
-
-    return decode.asNondeterministic()(ids)
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS)
+                found = [table.encode(t or "") for t in rows.column(len(others)).to_pylist()]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                new = [pa.ListArray.from_arrays(ends, np.concatenate(found)), pa.array(map(table.decode, found), pa.string())]
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *new], [*others, ids, decoded])
+
+    rows = docs.select(*others, text)
+    schema = StructType([*rows.schema.fields[:-1], StructField(ids, ArrayType(IntegerType())), StructField(decoded, StringType())])
+    return rows.mapInArrow(encode, schema)

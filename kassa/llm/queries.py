@@ -137,8 +137,7 @@ def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of the SentencePiece ids of every document, and the digest of the text they decode to."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    encoded = docs.select("doc_id", piece_encoding.piece_ids(F.col("text")).alias("ids"))
-    return encoded.withColumn("decoded", piece_encoding.decoded_text(F.col("ids"))).select(
+    return piece_encoding.encoded(docs).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
