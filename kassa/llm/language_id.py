@@ -11,7 +11,6 @@ them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,13 +23,14 @@ from kassa.llm.columns import unused_name
 
 WINDOW = 256
 #: Bytes that a filter of each kind sees, filters of each kind, and bytes between two positions.
-WIDTHS, FILTERS, STRIDE = (2, 4, 6), 10, 2
+WIDTHS, FILTERS, STRIDE = (2, 4, 6), 10, 1
 BYTE_VALUES = 8
 #: Labelled documents per language that the network is trained on, about, and windows from each of them.
-TRAINING_DOCUMENTS, TRAINING_WINDOWS = 1_000, 4
+TRAINING_DOCUMENTS, TRAINING_WINDOWS = 1_000, 8
+#: Share of the windows that are cut short, to 8 bytes or more, so that the network learns to judge short texts.
+SHORT_WINDOWS = 0.5
 #: Given to texts without a letter.
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BATCH = 256
 
 
@@ -119,7 +119,7 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(languages: list[str], windows: np.ndarray, labels: np.ndarray, steps: int = 900, seed: int = 7) -> LanguageModel:
+def train(languages: list[str], windows: np.ndarray, labels: np.ndarray, steps: int = 1_800, seed: int = 7) -> LanguageModel:
     """Fit the network to labelled windows by Adam; batches hold each language equally often."""
     model, rng, mask = LanguageModel.random(languages, seed), np.random.default_rng(seed), _filter_mask()
     names = ("bytes_", "filters", "filter_bias", "output", "output_bias")
@@ -167,8 +167,10 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
         for batch in batches:
             rows = []
             for name, content, seed in zip(batch["lang"], batch["text"], batch["pick"]):
-                starts = np.random.default_rng(seed % 2**32).integers(0, max(1, len(content) - WINDOW + 1), TRAINING_WINDOWS)
-                rows += [(name, content[i : i + WINDOW].ljust(WINDOW, b"\0")) for i in starts if content]
+                rng = np.random.default_rng(seed % 2**32)
+                sizes = np.where(rng.random(TRAINING_WINDOWS) < SHORT_WINDOWS, 2 ** rng.uniform(3, np.log2(WINDOW), TRAINING_WINDOWS), WINDOW).astype(int)
+                starts = (rng.random(TRAINING_WINDOWS) * np.maximum(1, len(content) - sizes + 1)).astype(int)
+                rows += [(name, content[i : i + size].ljust(WINDOW, b"\0")) for i, size in zip(starts, sizes) if content]
             yield pd.DataFrame(rows, columns=["lang", "window"])
 
     rows = picked.mapInPandas(cut, "lang string, window binary").toPandas().sort_values(["lang", "window"])
@@ -190,7 +192,7 @@ def with_language(docs: DataFrame, model: LanguageModel | None, text: str = "tex
     @F.pandas_udf("lang string, score double")
     def languages(texts: pd.Series) -> pd.DataFrame:
         network = shared.value
-        judged = [bool(network and t and _LETTER.search(t)) for t in texts]
+        judged = [bool(network and t and any(map(str.isalpha, t))) for t in texts]
         found = pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": 0.0})
         if any(judged):
             shares = network.predict([t.encode() for t, use in zip(texts, judged) if use])

@@ -19,12 +19,15 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kassa.llm.columns import unused_name
 from kassa.llm.ranks import with_rank
 from kassa.llm.tokens import encoder
 from kassa.session import materialize
@@ -45,25 +48,31 @@ def tokenized_pieces(
 
     ``ids`` holds little-endian 32-bit ids and ``ids_crc32`` their checksum; ``ids``
     is left out without ``with_ids``. A null text is an empty one: its only token
-    ends the document.
+    ends the document. A special token's string inside a text becomes that token.
+    ``doc_id`` keeps its type.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer_dir).encode_ordinary
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = partial(encoder(tokenizer_dir).encode, allowed_special="all")
         for batch in batches:
-            rows = []
-            for name, words in zip(batch["doc_id"], batch["text"]):
+            owners, rows = [], []
+            for owner, words in enumerate(batch["text"].to_pylist()):
                 ids = np.array([*encode(words or ""), END_OF_DOCUMENT], "<u4")
                 first = (len(ids) - 1) % sequence_tokens + 1
                 starts = [0, *range(first, len(ids), sequence_tokens)]
                 for piece, (i, j) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     data = ids[i:j].tobytes()
-                    rows.append((name, piece, i, j - i, zlib.crc32(data), *[data] * with_ids))
-            yield pd.DataFrame(rows, columns=columns)
+                    owners.append(owner)
+                    rows.append((piece, i, j - i, zlib.crc32(data), *[data] * with_ids))
+            if rows:
+                named = batch["doc_id"].take(pa.array(owners))
+                yield pa.RecordBatch.from_arrays([named, *[pa.array(c, t) for c, t in zip(zip(*rows), types)]], columns)
 
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
-    return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInPandas(cut, schema)
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids_crc32 bigint"
+    return rows.mapInArrow(cut, schema + ", ids binary" * with_ids)
 
 
 class _Complements:
@@ -165,7 +174,8 @@ def pack(pieces: DataFrame, sequence_tokens: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (columns ``doc_id``, ``piece``, ``start``, ``length``, more may follow).
 
     Every piece gets one place; the pieces of a sequence lie without a gap from
-    offset 0. ``pieces`` is read more than once, so pass a stored table.
+    offset 0. Columns already named so are replaced. ``pieces`` is read more than
+    once, so pass a stored table.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = pieces.sparkSession.sparkContext.broadcast(_places(packing_plan(counts, sequence_tokens)))
@@ -177,12 +187,12 @@ def pack(pieces: DataFrame, sequence_tokens: int = 2048) -> DataFrame:
         at = np.searchsorted(table[:, 0] * 2**50 + table[:, 1], length * 2**50 + rank, "right") - 1
         return pd.DataFrame({"sequence_id": table[at, 2] + rank - table[at, 1], "offset": table[at, 3]})
 
+    rank = unused_name(pieces, "rank")
     order = [c for c in ("doc_id", "piece", "start", "ids_crc32") if c in pieces.columns]
-    ranked = with_rank(pieces, "length", order, max(counts.values(), default=1), "_rank")
-    return (
-        ranked.withColumn("_place", place("length", "_rank"))
-        .select(*pieces.columns, "_place.sequence_id", "_place.offset")
-    )
+    ranked = with_rank(pieces, "length", order, max(counts.values(), default=1), rank)
+    at = unused_name(ranked, "place")
+    others = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    return ranked.withColumn(at, place("length", rank)).select(*others, f"{at}.sequence_id", f"{at}.offset")
 
 
 def pack_documents(

@@ -1,5 +1,6 @@
 """Tests on small documents made up here, compared with plain Python."""
 
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -7,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kassa.llm import decontamination, language_id, packing, sharding, simhash, token_counts, toxicity
 from kassa.llm.components import connected_components
@@ -91,7 +93,12 @@ def test_packing_plan_uses_every_piece_once(size):
         assert used == Counter(counts)
 
 
-def test_packed_sequences_hold_every_token(spark, odd_docs):
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_packed_sequences_hold_every_token(spark, odd_docs, tokenizer):
     packed = packing.pack_documents(spark.createDataFrame(odd_docs, DOCS), sequence_tokens=64)
     rows, ids = packed.collect(), {r["sequence_id"]: r["ids"] for r in packing.sequences(packed).collect()}
     tokens = Counter()
@@ -100,19 +107,25 @@ def test_packed_sequences_hold_every_token(spark, odd_docs):
         assert piece == bytes(r["ids"]) and zlib.crc32(piece) == r["ids_crc32"]
         tokens.update(np.frombuffer(piece, "<u4").tolist())
     assert all(len(x) <= 4 * 64 for x in ids.values())
-    encode = encoder().encode_ordinary
-    assert tokens == Counter(t for _, text, _ in odd_docs for t in [*encode(text or ""), 0])
+    assert 50256 in tokens
+    lengths = [len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for _, t, _ in odd_docs]
+    assert tokens == Counter(t for _, text, _ in odd_docs for t in [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0])
+    # So many short pieces leave hardly any gap.
+    assert len(ids) <= 1.02 * sum(lengths) / 64 + 1
 
 
-def test_token_ids_equal_those_of_the_tokenizer_file():
-    import os
+def test_packing_keeps_text_ids_and_the_columns_of_pieces(spark):
+    docs = spark.createDataFrame([("a", "one two"), ("b", None), (None, "three"), ("a", "one two")], "doc_id string, text string")
+    pieces = packing.tokenized_pieces(docs).selectExpr("*", "7 as rank", "'x' as _rank", "'y' as place", "9L as offset")
+    rows = packing.pack(pieces.cache()).collect()
+    assert {(r["rank"], r["_rank"], r["place"]) for r in rows} == {(7, "x", "y")}
+    assert sorted(str(r["doc_id"]) for r in rows) == ["None", "a", "a", "b"]
+    assert sorted(r["offset"] for r in rows) == [0, 3, 6, 8] and {r["sequence_id"] for r in rows} == {0}
 
-    from tokenizers import Tokenizer
 
-    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
+def test_token_ids_equal_those_of_the_tokenizer_file(tokenizer):
     for text in ["", "It's 3 o'clock,\n\n  ok?", "É ç 漢字🙂", "<|endoftext|>", "x" * 5000, "\t \r\n a"]:
-        assert encoder().encode_ordinary(text) == other.encode(text, add_special_tokens=False).ids
+        assert encoder().encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_token_histogram_answers_every_limit(spark, odd_docs):
@@ -225,7 +238,7 @@ def test_languages_of_held_out_texts(spark):
     rows = [(i, words(rng, rng.randint(20, 300), letters[k]), k) for i in range(150) for k in letters]
     train = spark.createDataFrame(rows[:300] + [(1, None, "aa"), (2, "abc", None)], "doc_id long, text string, lang string")
     model = language_id.fit_language_model(train)
-    odd = [(1000, None, "aa"), (1001, "12 %", "aa"), (1002, "", None)]
+    odd = [(1000, None, "aa"), (1001, "12 %", "aa"), (1002, "", None), (1003, "² ½ 3.", "aa")]
     held = spark.createDataFrame(rows[300:] + odd, train.schema)
     found = language_id.with_language(held, model).collect()
     right = [r["language"]["lang"] == r["lang"] for r in found if r["doc_id"] < 1000]
