@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -13,15 +15,16 @@ BLOCKS = frozenset(
     "select summary table tbody td tfoot th thead tr ul".split()
 )
 _EMPTY = frozenset(["hr"])
+#: Elements whose content is not shown as text. Left open, code hides the rest of the page, the others hide nothing.
+_CODE, _HIDDEN = ("script", "style"), ("title", "template", "noscript", "iframe", "svg", "textarea", "object")
 _TOKEN = re.compile(
-    # comments, elements whose content is not shown as text, tags, declarations
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<code>script|style)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=code)\s*>|\Z)"
-    r"|<(?P<hidden>title|template|noscript|iframe|svg|textarea|object)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?</(?P=hidden)\s*>"
+    # comments, tags, declarations
+    r"<!--.*?(?:-->|(?P<open>\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+    re.DOTALL,
 )
+_END_OF_HIDDEN = re.compile(rf"</({'|'.join(_CODE + _HIDDEN)})\s*+>", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"\b(class|id|role|aria-label|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: An element of the first kind ends open ones of the second, up to one of the third.
@@ -68,6 +71,11 @@ def parse(html: str) -> tuple[list[Node], list[Segment]]:
     """
     nodes, segments = [Node("body", -1, 0)], []
     stack, held, linked, in_link = [0], [], 0, False
+    # Where elements of each tag stand in the stack, innermost last.
+    open_at: defaultdict[str, list[int]] = defaultdict(list)
+    ends = defaultdict(list)
+    for found in _END_OF_HIDDEN.finditer(html):
+        ends[found[1].lower()].append(found.span())
 
     def flush() -> None:
         nonlocal linked
@@ -79,16 +87,18 @@ def parse(html: str) -> tuple[list[Node], list[Segment]]:
         linked = 0
 
     def close(tags: tuple[str, ...], within: tuple[str, ...]) -> None:
-        for at in range(len(stack) - 1, 0, -1):
-            tag = nodes[stack[at]].tag
-            if tag in tags:
-                flush()
-                for node in stack[at:]:
-                    nodes[node].last = len(segments)
-                del stack[at:]
-                return
-            if tag in within:
-                return
+        at = max([open_at[tag][-1] for tag in tags if open_at[tag]], default=0)
+        if at and all(not open_at[tag] or open_at[tag][-1] < at for tag in within):
+            flush()
+            for node in stack[at:]:
+                nodes[node].last = len(segments)
+                open_at[nodes[node].tag].pop()
+            del stack[at:]
+
+    def end_of(tag: str, start: int) -> tuple[int, int] | None:
+        """Begin and end of the first end tag of a hidden element after ``start``."""
+        at = bisect_left(ends[tag], (start, 0))
+        return ends[tag][at] if at < len(ends[tag]) else None
 
     def add(text: str) -> None:
         nonlocal linked
@@ -97,14 +107,25 @@ def parse(html: str) -> tuple[list[Node], list[Segment]]:
             linked += len(text)
 
     at = 0
-    for found in _TOKEN.finditer(html):
+    # Behind the last ">" there are no tags, and each attempt to find one would run to the end.
+    last = html.rfind(">") + 1
+    while found := _TOKEN.search(html, at, last):
         if found.start() > at:
             add(html[at : found.start()])
         at = found.end()
         tag = found["tag"]
         if tag is None:
+            if found["open"] is not None:
+                at = len(html)
             continue
         tag = tag.lower()
+        if not found["end"] and tag in _CODE + _HIDDEN:
+            if end := end_of(tag, at):
+                at = end[1]
+                continue
+            if tag in _CODE:
+                at = len(html)
+                continue
         if tag not in BLOCKS:
             nodes[stack[-1]].tags += 1
             if tag == "a":
@@ -126,9 +147,10 @@ def parse(html: str) -> tuple[list[Node], list[Segment]]:
             nodes.append(Node(tag, parent, len(stack), _names(found["attributes"]), first=len(segments), last=len(segments)))
             nodes[parent].children.append(len(nodes) - 1)
             if tag not in _EMPTY:
+                open_at[tag].append(len(stack))
                 stack.append(len(nodes) - 1)
-    if at < len(html):
-        add(html[at:])
+    comment = html.find("<!--", at)
+    add(html[at:comment] if comment >= 0 else html[at:])
     flush()
     for node in stack:
         nodes[node].last = len(segments)

@@ -1,10 +1,12 @@
 """Tests of url rules, page texts and embeddings on small rows made up here."""
 
 import random
+import time
 
 import numpy as np
+import pytest
 
-from kassa.llm import embedding_dedup, html_extraction, url_rules
+from kassa.llm import dom, embedding_dedup, html_extraction, url_rules
 
 
 def test_url_rules_match_brute_force(spark):
@@ -90,3 +92,11 @@ def test_pairs_just_above_the_least_cosine_are_found(spark):
     found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.collect()}
     assert sum(links[i] == links[i + 1500] == (1, i) for i in range(1500)) >= 0.995 * 1500
+
+
+@pytest.mark.parametrize("tags", ["<div>", "<title>", "<p><td><div>", "</", "<a '\">"])
+def test_parsing_time_follows_the_length_of_a_page(tags):
+    begun = time.monotonic()
+    dom.parse("x>" + tags * (5_000_000 // len(tags)))
+    # Searching the page or the open tags again for each tag would take hours.
+    assert time.monotonic() - begun < 60
