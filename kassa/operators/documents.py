@@ -29,12 +29,12 @@ def source_json(fields: dict[str, Column]) -> Column:
     )
 
 
-def encode_documents(latest: DataFrame, index: str = TRANSACTIONS_INDEX) -> DataFrame:
-    """One document per transaction row, keyed by its id, with the date in epoch milliseconds."""
+def encode_documents(latest: DataFrame, index: str = TRANSACTIONS_INDEX, *extra: str) -> DataFrame:
+    """One document per transaction row, keyed by its id, with the date in epoch milliseconds; ``extra`` columns stay."""
     fields = {p: F.col(c) for p, c, _ in TRANSACTION_FIELDS}
     fields["transactionDate"] = epoch_millis("transaction_date")
     return latest.select(
-        F.lit(index).alias("_index"), F.col("transaction_id").alias("_id"), source_json(fields).alias("_source")
+        F.lit(index).alias("_index"), F.col("transaction_id").alias("_id"), source_json(fields).alias("_source"), *extra
     )
 
 

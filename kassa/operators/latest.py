@@ -22,6 +22,11 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: str, *then_by: s
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def transaction_versions(tx: DataFrame) -> DataFrame:
+    """The latest transactions as rows of a keyed table, with their ``seq`` as ``version``."""
+    return latest_transactions(tx).withColumnRenamed("seq", "version")
+
+
 def latest_transactions(tx: DataFrame) -> DataFrame:
     """Per transaction id, its accepted record with the largest ``seq``, nulls included."""
     return latest_by_key(tx.select("seq", *COLUMN_NAMES), ["transaction_id"], "seq")

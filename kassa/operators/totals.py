@@ -10,24 +10,32 @@ partial step, so a hot key costs one row per map task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.dates import utc_date, utc_month, utc_year
 from kassa.functions.money import as_amount, exact_sum
 
 
-def sales_per_category(tx: DataFrame) -> DataFrame:
+def _behind(tracked: bool, version: str = "seq") -> list[Column]:
+    """What a keyed table needs to tell a newer total from an older one."""
+    return [F.max(version).alias("version"), F.count(F.lit(1)).alias("records")] if tracked else []
+
+
+def sales_per_category(tx: DataFrame, tracked: bool = False) -> DataFrame:
     """All-time sales per category, labelled with the date of its first-arriving record.
 
     The label is the UTC date of the category's record with the smallest
     ``seq``, not its earliest date: a rolling reduce that keeps the first
-    record's date produces exactly this.
+    record's date produces exactly this. ``tracked`` totals, here and below, carry
+    the largest ``seq`` and the number of records behind them.
     """
-    return tx.groupBy(F.col("product_category").alias("category")).agg(
+    rows = tx.groupBy(F.col("product_category").alias("category")).agg(
         F.min_by(utc_date("transaction_date"), F.col("seq")).alias("transaction_date"),
         exact_sum("total_amount").alias("total_sales"),
-    ).select("transaction_date", "category", "total_sales")
+        *_behind(tracked),
+    )
+    return rows.select("transaction_date", "category", "total_sales", *rows.columns[3:])
 
 
 def sales_per_category_daily(tx: DataFrame) -> DataFrame:
@@ -37,10 +45,10 @@ def sales_per_category_daily(tx: DataFrame) -> DataFrame:
     ).agg(exact_sum("total_amount").alias("total_sales"))
 
 
-def sales_per_day(tx: DataFrame) -> DataFrame:
+def sales_per_day(tx: DataFrame, tracked: bool = False) -> DataFrame:
     """True sales total per UTC calendar day."""
     return tx.groupBy(utc_date("transaction_date").alias("transaction_date")).agg(
-        exact_sum("total_amount").alias("total_sales")
+        exact_sum("total_amount").alias("total_sales"), *_behind(tracked)
     )
 
 
@@ -51,7 +59,14 @@ def sales_per_instant(tx: DataFrame) -> DataFrame:
     )
 
 
-def sales_per_day_last_instant(tx: DataFrame) -> DataFrame:
+def last_instant_of_day(instants: DataFrame, tracked: bool = False) -> DataFrame:
+    """Per UTC day, the total of the instant with the largest last ``seq``."""
+    return instants.groupBy(utc_date("instant").alias("transaction_date")).agg(
+        F.max_by("total", "last_seq").cast("double").alias("total_sales"), *_behind(tracked, "last_seq")[:1]
+    )
+
+
+def sales_per_day_last_instant(tx: DataFrame, tracked: bool = False) -> DataFrame:
     """Daily figure of a sink that keys days by millisecond: the last-written instant's sum.
 
     A rolling reduce keyed by the full timestamp writes one total per
@@ -59,21 +74,17 @@ def sales_per_day_last_instant(tx: DataFrame) -> DataFrame:
     Each day therefore holds the sum of its instant with the largest last
     ``seq``; other instants of the day are overwritten.
     """
-    return (
-        sales_per_instant(tx)
-        .groupBy(utc_date("instant").alias("transaction_date"))
-        .agg(F.max_by("total", "last_seq").cast("double").alias("total_sales"))
-    )
+    return last_instant_of_day(sales_per_instant(tx), tracked)
 
 
-def sales_per_month(tx: DataFrame) -> DataFrame:
+def sales_per_month(tx: DataFrame, tracked: bool = False) -> DataFrame:
     """Sales per UTC calendar year and month."""
     return tx.groupBy(
         utc_year("transaction_date").alias("year"), utc_month("transaction_date").alias("month")
-    ).agg(exact_sum("total_amount").alias("total_sales"))
+    ).agg(exact_sum("total_amount").alias("total_sales"), *_behind(tracked))
 
 
-def _records() -> F.Column:
+def _records() -> Column:
     return F.count(F.lit(1)).cast("bigint").alias("records")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kassa.operators import documents as docs
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kassa.operators.latest import compact_transactions_table, latest_transactions
+from kassa.operators.latest import compact_transactions_table, latest_transactions, transaction_versions
 from kassa.plans.totals import accepted
 from kassa.schemas import TableLayout
 from kassa.session import new_run_dir
@@ -27,6 +27,11 @@ def document_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, DOCUMENT_LAYOUT)
 
 
+def document_versions(tx: DataFrame) -> DataFrame:
+    """The latest transactions as documents, with their ``seq`` as ``version``."""
+    return docs.encode_documents(transaction_versions(tx), docs.TRANSACTIONS_INDEX, "version")
+
+
 def index_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "index_docs")
 
@@ -46,8 +51,7 @@ def reindex_date_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     copied = docs.reindex_date_text(index_dump(spark, data_dir))
     store = document_store(spark, new_run_dir(spark, "index-part1"))
-    store.create_if_absent()
-    store.write_batch(copied, 1)
+    store.create_if_absent(copied)
     return store.read()
 
 
@@ -55,8 +59,7 @@ def reindex_date_iso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the transactions index to ``transaction_part2`` with ISO UTC dates."""
     copied = docs.reindex_date_iso(index_dump(spark, data_dir))
     store = document_store(spark, new_run_dir(spark, "index-part2"))
-    store.create_if_absent()
-    store.write_batch(copied, 1)
+    store.create_if_absent(copied)
     return store.read()
 
 
@@ -64,11 +67,10 @@ def index_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the latest version of every decoded transaction on top of the existing ``transactions`` index."""
     scanned = docs.scan_index(index_dump(spark, data_dir)).where(F.col("index_name") == docs.TRANSACTIONS_INDEX)
     existing = docs.reencode_scanned(scanned)
-    new = docs.encode_documents(latest_transactions(accepted(spark, data_dir)))
+    new = document_versions(accepted(spark, data_dir))
     store = document_store(spark, new_run_dir(spark, "index-transactions"))
     store.create_if_absent(existing)
-    store.write_batch(new, 1)
-    return store.read()
+    return store.merge(new)
 
 
 def reconcile_index_with_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,21 @@
 
 The four targets (transactions and the category, day and month totals) are
 keyed Parquet tables. Each job first creates its target when absent, holding
-the rows the store already had, then upserts its new result as one batch,
-writes the merged table and reads it back. Given the path of a table, a job
-goes on from what that table holds.
+the rows the store already had, then merges its new result into the next snapshot
+of the table and reads it back. Given the path of a table, a job goes on from what
+that table holds; ``KeyedTable.folder`` names the merged rows for other readers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from kassa.operators import totals
-from kassa.operators.latest import compact_transactions_table, latest_transactions
+from kassa.operators.latest import compact_transactions_table, transaction_versions
 from kassa.plans.totals import accepted
 from kassa.schemas import (
     CATEGORY_TOTALS_TABLE,
@@ -44,14 +45,14 @@ def existing_rows(spark: SparkSession, data_dir: str, layout: TableLayout) -> Da
     return read_table(spark, data_dir, STORED_TABLE_OF[layout.name]).select(*layout.columns)
 
 
-# Files per written batch of a totals table: one row per category, day or
+# Files per write of a totals table: one row per category, day or
 # month fits in a few files at any data volume.
-TOTALS_FILES_PER_BATCH = 4
+TOTALS_FILES = 4
 
 
 def open_target(spark: SparkSession, data_dir: str, layout: TableLayout, path: str | None = None) -> KeyedTable:
     """The target table at ``path`` (a fresh folder by default), created once with its stored rows."""
-    max_files = None if layout.name == TRANSACTIONS_TABLE.name else TOTALS_FILES_PER_BATCH
+    max_files = None if layout.name == TRANSACTIONS_TABLE.name else TOTALS_FILES
     table = KeyedTable(spark, path or new_run_dir(spark, layout.name), layout, max_files)
     table.create_if_absent(existing_rows(spark, data_dir, layout))
     return table
@@ -59,22 +60,20 @@ def open_target(spark: SparkSession, data_dir: str, layout: TableLayout, path: s
 
 def _upsert_job(layout: TableLayout, compute: Callable[[DataFrame], DataFrame]):
     def job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-        table = open_target(spark, data_dir, layout, path)
-        table.write_batch(compute(accepted(spark, data_dir)), table.last_batch() + 1)
-        return table.compact(new_run_dir(spark, f"{layout.name}-merged")).read()
+        return open_target(spark, data_dir, layout, path).merge(compute(accepted(spark, data_dir)))
 
     return job
 
 
-upsert_transactions = _upsert_job(TRANSACTIONS_TABLE, latest_transactions)
+upsert_transactions = _upsert_job(TRANSACTIONS_TABLE, transaction_versions)
 upsert_transactions.__doc__ = """Merge the latest version of every transaction into the transactions table, replacing all columns."""
-upsert_sales_per_category = _upsert_job(CATEGORY_TOTALS_TABLE, totals.sales_per_category)
+upsert_sales_per_category = _upsert_job(CATEGORY_TOTALS_TABLE, partial(totals.sales_per_category, tracked=True))
 upsert_sales_per_category.__doc__ = """Upsert the category totals by (first-arrival date, category)."""
-upsert_sales_per_day = _upsert_job(DAY_TOTALS_TABLE, totals.sales_per_day)
+upsert_sales_per_day = _upsert_job(DAY_TOTALS_TABLE, partial(totals.sales_per_day, tracked=True))
 upsert_sales_per_day.__doc__ = """Upsert true daily totals by date."""
-upsert_sales_per_day_as_coded = _upsert_job(DAY_TOTALS_TABLE, totals.sales_per_day_last_instant)
+upsert_sales_per_day_as_coded = _upsert_job(DAY_TOTALS_TABLE, partial(totals.sales_per_day_last_instant, tracked=True))
 upsert_sales_per_day_as_coded.__doc__ = """Upsert last-written-instant daily figures by date, as a millisecond-keyed sink leaves them."""
-upsert_sales_per_month = _upsert_job(MONTH_TOTALS_TABLE, totals.sales_per_month)
+upsert_sales_per_month = _upsert_job(MONTH_TOTALS_TABLE, partial(totals.sales_per_month, tracked=True))
 upsert_sales_per_month.__doc__ = """Upsert monthly totals by (year, month)."""
 
 LAYOUT_SCHEMA = StructType(
@@ -99,8 +98,8 @@ def ensure_tables(spark: SparkSession, data_dir: str, root: str | None = None) -
     for layout in TARGET_TABLES:
         table = open_target(spark, data_dir, layout, f"{root}/{layout.name}")
         table.create_if_absent()
-        stored = table.read_batches().schema
-        for pos, field in enumerate([f for f in stored.fields if f.name not in ("batch_id", "attempt")], start=1):
+        stored = spark.read.parquet(table.folder).select(*layout.columns).schema
+        for pos, field in enumerate(stored.fields, start=1):
             rows.append((layout.name, pos, field.name, field.dataType.simpleString(), field.name in layout.key))
     return spark.createDataFrame(rows, LAYOUT_SCHEMA)
 

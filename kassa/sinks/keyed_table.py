@@ -1,98 +1,67 @@
-"""A keyed table kept as Parquet, written one batch at a time.
-
-Each write of batch N goes to a new folder ``batch_id=N/attempt=<time-id>``;
-nothing is ever overwritten or deleted. The current content is, per key, the
-row of the highest batch, and within it of the latest attempt. Batch 0 holds
-the rows the table started with; later writes carry absolute values (full
-rows, absolute totals), never increments, so delivering a batch again adds an
-attempt with the same rows and leaves the content unchanged.
-
-A stream numbers its batches from the start whenever it begins with a fresh
-checkpoint. The table therefore remembers, per checkpoint, which batch it held
-when that stream first wrote, and the stream's batches count on from there.
+"""A keyed table kept as plain Parquet, one row per key.
+
+The table is a folder of snapshots; the newest one (``KeyedTable.folder``) is an ordinary
+Parquet dataset that any reader can use. A run adds its rows and merges them into the next
+snapshot, from which the next run starts. Earlier snapshots stay until their owner removes them.
+
+Which of two rows with the same key counts does not depend on when they were written.
+Each row carries a ``version``, the largest ``seq`` behind it, and totals also the number
+of ``records`` in them; the highest values win, and rows without any rank lowest. So a batch that is delivered
+twice changes nothing, and an old record that is loaded late never replaces a newer one.
 """
 
 from __future__ import annotations
 
-import hashlib
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kassa.operators.latest import latest_by_key
 from kassa.schemas import TableLayout
 
-BASE_BATCH = 0
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-COMPACTED_MARKER = "_compacted_through"
+ORDER = ("version", "records")
 
 
 class KeyedTable:
-    """A Parquet table keyed by ``layout.key`` under ``path``."""
+    """A Parquet table keyed by ``layout.key`` under ``path``, written by one run at a time."""
 
     def __init__(self, spark: SparkSession, path: str, layout: TableLayout, max_files: int | None = None):
-        """``max_files`` caps the files one batch writes; set it for tables with few rows per batch."""
+        """``max_files`` caps the files of one write; set it for tables with few rows."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
         self.max_files = max_files
-        self.compacted_through = self._read_number(COMPACTED_MARKER) or BASE_BATCH
-
-    def _read_number(self, name: str) -> int | None:
-        fs, hpath = _fs(self.spark, f"{self.path}/{name}")
-        if not fs.exists(hpath):
-            return None
-        stream = fs.open(hpath)
-        try:
-            return int(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
-        finally:
-            stream.close()
-
-    def _write_number(self, name: str, number: int) -> None:
-        fs, hpath = _fs(self.spark, f"{self.path}/{name}")
-        out = fs.create(hpath, False)
-        try:
-            out.write(str(number).encode())
-        finally:
-            out.close()
+        self.schema = StructType([*layout.schema.fields, *[StructField(name, LongType()) for name in ORDER]])
+        self.snapshot = max(self._numbers("/_SUCCESS"), default=None)
+
+    def _numbers(self, written: str = "") -> list[int]:
+        """The snapshots that exist, or those whose write came to its end."""
+        sc = self.spark.sparkContext
+        pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path}/snapshot=*{written}")
+        found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return [int(f.getPath().toString().removesuffix(written).rsplit("=", 1)[1]) for f in found]
+
+    @property
+    def folder(self) -> str:
+        """The newest snapshot: plain Parquet with one row per key."""
+        return f"{self.path}/snapshot={self.snapshot}"
+
+    @property
+    def changes(self) -> str:
+        """Rows added since the newest snapshot."""
+        return f"{self.path}/changes={self.snapshot}"
 
     def exists(self) -> bool:
         """Whether the table's first write was completed; one that died half-way does not count."""
-        fs, pattern = _fs(self.spark, f"{self.path}/batch_id={BASE_BATCH}/attempt=*/_SUCCESS")
-        return bool(fs.globStatus(pattern))
-
-    def last_batch(self) -> int:
-        """The highest batch written so far."""
-        top = self.read_batches().agg(F.max("batch_id")).first()[0]
-        return max(self.compacted_through, BASE_BATCH if top is None else int(top))
+        return self.snapshot is not None
 
-    def batches_before(self, checkpoint: str) -> int:
-        """The last batch that was stored before the stream with this ``checkpoint`` first wrote.
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        given = [f.name if f.name in rows.columns else F.lit(None).alias(f.name) for f in self.schema.fields[-len(ORDER) :]]
+        out = rows.select(*self.layout.columns, *given)
+        return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-        Fixed on the first call, so a restart from the checkpoint repeats its
-        batch numbers and a fresh checkpoint follows all earlier batches.
-        """
-        name = f"_streams/{hashlib.sha256(checkpoint.encode()).hexdigest()[:32]}"
-        before = self._read_number(name)
-        if before is None:
-            before = self.last_batch()
-            self._write_number(name, before)
-        return before
+    def _write(self, rows: DataFrame, mode: str, folder: str) -> None:
+        (rows if self.max_files is None else rows.coalesce(self.max_files)).write.mode(mode).parquet(folder)
 
     def create_if_absent(self, initial: DataFrame | None = None) -> bool:
         """Create the table once, holding ``initial`` rows; an existing table is left as it is.
@@ -101,57 +70,35 @@ class KeyedTable:
         """
         if self.exists():
             return False
-        rows = initial if initial is not None else self.spark.createDataFrame([], self.layout.schema)
-        self._write(rows, BASE_BATCH)
+        self._store(self._conform(initial) if initial is not None else self.spark.createDataFrame([], self.schema))
         return True
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.layout.schema.fields])
-
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
-        out = self._conform(rows)
-        if self.max_files is not None:
-            out = out.coalesce(self.max_files)
-        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        out.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert ``rows`` as batch ``batch_id`` (1 or more); a repeated batch supersedes its earlier attempts."""
-        if batch_id <= self.compacted_through:
-            raise ValueError(
-                f"batch {batch_id} is already part of this table's base (batches up to {self.compacted_through})"
-            )
-        self._write(rows, batch_id)
-
-    def read_batches(self) -> DataFrame:
-        """Every written row with its ``batch_id`` and ``attempt``."""
-        schema = StructType(
-            [*self.layout.schema.fields, StructField("batch_id", LongType()), StructField("attempt", StringType())]
-        )
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def read(self, batch: int | None = None) -> DataFrame:
-        """Current content: per key, the row of the highest batch. With ``batch``, what that batch alone wrote."""
-        rows = self.read_batches()
-        if batch is not None:
-            rows = rows.where(F.col("batch_id") == batch)
-        latest = latest_by_key(rows, list(self.layout.key), "batch_id", "attempt")
-        return latest.select(*self.layout.columns)
-
-    def compact(self, into: str) -> KeyedTable:
-        """Rewrite the current content as the base of a new table at ``into`` and return it.
-
-        Reads of a table written batch by batch grow with its batches; the
-        compacted table holds one row per key. Batches up to the highest one
-        compacted are part of the new base, so the new table refuses to write
-        them again; later batches continue as before.
-        """
-        if _fs_exists(self.spark, into):
-            raise ValueError(f"{into} already exists; compact into a new folder")
-        through = self.last_batch()
-        new = KeyedTable(self.spark, into, self.layout, self.max_files)
-        new._write(self.read(), BASE_BATCH)
-        new._write_number(COMPACTED_MARKER, through)
-        new.compacted_through = through
-        return new
-
+    def _store(self, rows: DataFrame) -> None:
+        number = max(self._numbers(), default=-1) + 1
+        self._write(rows, "errorifexists", f"{self.path}/snapshot={number}")
+        self.snapshot = number
+
+    def add(self, rows: DataFrame) -> None:
+        """Upsert ``rows``, at the cost of writing them alone. Reads merge them until ``merge`` stores the result."""
+        self._write(self._conform(rows), "append", self.changes)
+
+    def _current(self, *more: DataFrame) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(self.folder)
+        sc = self.spark.sparkContext
+        added = sc._jvm.org.apache.hadoop.fs.Path(self.changes)
+        if added.getFileSystem(sc._jsc.hadoopConfiguration()).exists(added):
+            more = (*more, self.spark.read.schema(self.schema).parquet(self.changes))
+        if not more:
+            return rows
+        for other in more:
+            rows = rows.unionByName(other)
+        return latest_by_key(rows, self.layout.key, *ORDER)
+
+    def read(self) -> DataFrame:
+        """Current content, one row per key."""
+        return self._current().select(*self.layout.columns)
+
+    def merge(self, rows: DataFrame | None = None) -> DataFrame:
+        """Store the current content, with ``rows`` upserted, as the next snapshot, and return it."""
+        self._store(self._current(*([] if rows is None else [self._conform(rows)])))
+        return self.read()

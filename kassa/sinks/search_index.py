@@ -12,22 +12,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.schemas import PAYLOAD_NAMES
+
 CONNECTOR = "org.elasticsearch.spark.sql"
 
 
-def write_documents(docs: DataFrame, nodes: str, bulk_actions: int = 1000, **options: str) -> None:
-    """Index ``docs`` (``_index, _id, _source``) by id, one index per distinct ``_index`` value.
+def document_fields(docs: DataFrame) -> DataFrame:
+    """``(index_name, doc_id, ...)``: documents (``_index, _id, _source``) as one column for each field to be indexed.
 
-    ``_source`` holds the document JSON; it is sent as is.
+    The connector builds a document from columns, and names that start with an underscore are reserved
+    there. Dates are sent as text, epoch milliseconds too; the index's date mapping reads both.
     """
+    types = {"transactionDate": "string", "productQuantity": "int", "productPrice": "double", "totalAmount": "double"}
+    schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in PAYLOAD_NAMES)
+    return docs.select(F.col("_index").alias("index_name"), F.col("_id").alias("doc_id"), F.from_json("_source", schema).alias("d")).select(
+        "index_name", "doc_id", "d.*"
+    )
+
+
+def write_documents(docs: DataFrame, nodes: str, bulk_actions: int = 1000, **options: str) -> None:
+    """Index ``docs`` (``_index, _id, _source``) by id, each in the index it names."""
     writer = (
-        docs.select("_index", "_id", F.col("_source"))
+        document_fields(docs)
         .write.format(CONNECTOR)
         .option("es.nodes", nodes)
-        .option("es.resource", "{_index}")
-        .option("es.mapping.id", "_id")
-        .option("es.mapping.exclude", "_index,_id")
-        .option("es.input.json", "false")
+        .option("es.resource", "{index_name}")
+        .option("es.mapping.id", "doc_id")
+        .option("es.mapping.exclude", "index_name,doc_id")
+        .option("es.spark.dataframe.write.null", "true")
         .option("es.write.operation", "index")
         .option("es.batch.size.entries", str(bulk_actions))
         .mode("append")

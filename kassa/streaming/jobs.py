@@ -2,30 +2,31 @@
 
 Every job reads the raw messages as a stream in ``seq`` order (a replay log of
 the stored messages here, the broker topic on a cluster), checkpoints its
-progress and state, and writes through ``foreachBatch`` into keyed tables
-under the batch's own id. A micro-batch delivered twice therefore overwrites
-its own output with the same rows, and a restart from the checkpoint resumes
+progress and state, and writes through ``foreachBatch`` into keyed tables,
+in which the row with the most records behind it counts. A micro-batch delivered
+twice therefore changes nothing, and a restart from the checkpoint resumes
 state and offsets where they were committed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from kassa.functions.dates import epoch_millis, utc_date, utc_month, utc_year
 from kassa.functions.decode import decode_payloads
 from kassa.functions.money import as_amount
 from kassa.operators import documents as docs
 from kassa.operators import totals
-from kassa.operators.latest import latest_transactions
+from kassa.operators.latest import transaction_versions
 from kassa.operators.offsets import new_commits, resumed_messages
 from kassa.operators.prefix import max_before
 from kassa.operators.running import block_width
-from kassa.plans.documents import document_store
+from kassa.plans.documents import document_store, document_versions
 from kassa.plans.targets import open_target
 from kassa.schemas import (
     CATEGORY_TOTALS_TABLE,
@@ -39,7 +40,7 @@ from kassa.schemas import (
 from kassa.session import new_run_dir
 from kassa.sinks.keyed_table import KeyedTable
 from kassa.sources.tables import MESSAGE_COLUMNS, read_messages, read_table
-from kassa.streaming.running import CARRIED_LAYOUT, carried_after, running_totals_of_batch
+from kassa.streaming.running import CARRIED_TOTALS, carried_after, running_totals_of_batch
 from kassa.sources.streams import DEFAULT_BATCH_ROWS, read_replay_log, replay_stream, write_replay_log
 
 LATE_AFTER_MS = 86_400_000
@@ -62,8 +63,8 @@ def accepted_stream(stream: DataFrame) -> DataFrame:
     return decode_payloads(stream.select("seq", "value")).where(F.col("accepted")).select("seq", *COLUMN_NAMES)
 
 
-def start_until_caught_up(writer, checkpoint: str, settings: dict[str, str] | None = None):
-    """Start a stream writer over everything available now; returns the running query.
+def run_until_caught_up(writer, checkpoint: str, settings: dict[str, str] | None = None) -> None:
+    """Run a stream writer over everything available now, then stop; fails if the query does.
 
     ``settings`` hold for this query only. Spark records the number of state
     (shuffle) partitions and the kind of state store in the checkpoint when the
@@ -74,26 +75,11 @@ def start_until_caught_up(writer, checkpoint: str, settings: dict[str, str] | No
     try:
         for key, value in (settings or {}).items():
             spark.conf.set(key, value)
-        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
-def await_all(queries) -> None:
-    """Wait for queries started with ``start_until_caught_up``; fail if any failed."""
-    errors = []
-    for query in queries:
-        query.awaitTermination()
-        if query.exception() is not None:
-            errors.append(str(query.exception()))
-    if errors:
-        raise RuntimeError("streaming query failed: " + "; ".join(errors))
-
-
-def run_until_caught_up(writer, checkpoint: str, settings: dict[str, str] | None = None) -> None:
-    """Run a stream writer over everything available now, then stop."""
-    await_all([start_until_caught_up(writer, checkpoint, settings)])
+    query.awaitTermination()
 
 
 class StreamRun:
@@ -141,8 +127,15 @@ class StreamRun:
         return f"{self.checkpoints}/{name}"
 
     def table(self, layout: TableLayout, max_files: int | None = None) -> KeyedTable:
-        """A table of this run's own, created empty unless an earlier run left it."""
-        table = KeyedTable(self.spark, f"{self.tables}/{layout.name}", layout, max_files)
+        """A table that begins empty and stays with the targets."""
+        return self._empty(f"{self.tables}/{layout.name}", layout, max_files)
+
+    def log_table(self, layout: TableLayout, max_files: int | None = None) -> KeyedTable:
+        """A table of what this stream published; a stream with a fresh checkpoint begins a new one."""
+        return self._empty(f"{self.checkpoints}-{layout.name}", layout, max_files)
+
+    def _empty(self, path: str, layout: TableLayout, max_files: int | None) -> KeyedTable:
+        table = KeyedTable(self.spark, path, layout, max_files)
         table.create_if_absent()
         return table
 
@@ -150,16 +143,40 @@ class StreamRun:
         return open_target(self.spark, self.data_dir, layout, f"{self.tables}/{layout.name}")
 
 
-def upsert_each_batch(table: KeyedTable, checkpoint: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing the micro-batches of the stream with this ``checkpoint`` to ``table``."""
-    before = table.batches_before(checkpoint)
+#: Micro-batches between two merges of a long-lived stream's tables, which keep reads short.
+MERGE_EVERY = 500
+
+
+def upsert_each_batch(table: KeyedTable, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function upserting each micro-batch into ``table``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(transform(batch) if transform else batch, before + batch_id + 1)
+        table.add(transform(batch) if transform else batch)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            table.merge()
 
     return sink
 
 
+class Carried:
+    """Rows that each micro-batch of one stream hands to the next, kept with the stream's checkpoint.
+
+    A batch that is delivered again starts from what the batch before it left and leaves the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str, name: str, schema: StructType):
+        self.spark, self.folder, self.schema = spark, f"{checkpoint}/carried/{name}", schema
+
+    def before(self, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/after={batch_id - 1}").distinct()
+
+    def leave(self, rows: DataFrame, batch_id: int) -> None:
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        out.coalesce(1).write.mode("append").parquet(f"{self.folder}/after={batch_id}")
+
+
 def on_stored_batch(work: Callable[[DataFrame, int], None]):
     """A ``foreachBatch`` function that keeps the micro-batch while ``work`` reads it several times."""
 
@@ -177,7 +194,7 @@ def stream_totals_into(
     table: KeyedTable, totals_stream: DataFrame, checkpoint: str, transform=None, settings: dict[str, str] = TOTALS_STATE
 ) -> None:
     """Keep ``totals_stream`` (a streaming aggregation) in state and upsert changed keys each batch."""
-    sink = upsert_each_batch(table, checkpoint, transform)
+    sink = upsert_each_batch(table, transform)
     run_until_caught_up(totals_stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint, settings)
 
 
@@ -185,7 +202,7 @@ def stream_totals_into(
 
 
 def _month_totals(run: StreamRun, table: KeyedTable, checkpoint: str) -> None:
-    stream_totals_into(table, totals.sales_per_month(accepted_stream(run.stream())), checkpoint)
+    stream_totals_into(table, totals.sales_per_month(accepted_stream(run.stream()), tracked=True), checkpoint)
 
 
 def stream_month_totals(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -193,30 +210,29 @@ def stream_month_totals(spark: SparkSession, data_dir: str, run: StreamRun | Non
     run = run or StreamRun(spark, data_dir, "stream-month")
     table = run.target(MONTH_TOTALS_TABLE)
     _month_totals(run, table, run.checkpoint("months"))
-    return table.read()
+    return table.merge()
 
 
 def stream_day_totals(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Running true daily totals over the stream, upserted into the stored daily table."""
     run = run or StreamRun(spark, data_dir, "stream-day")
     table = run.target(DAY_TOTALS_TABLE)
-    stream_totals_into(table, totals.sales_per_day(accepted_stream(run.stream())), run.checkpoint("days"))
-    return table.read()
+    stream_totals_into(table, totals.sales_per_day(accepted_stream(run.stream()), tracked=True), run.checkpoint("days"))
+    return table.merge()
 
 
 def stream_category_totals(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Running category totals, labelled with the first-arrival date, upserted into the category table."""
     run = run or StreamRun(spark, data_dir, "stream-category")
     table = run.target(CATEGORY_TOTALS_TABLE)
-    stream_totals_into(table, totals.sales_per_category(accepted_stream(run.stream())), run.checkpoint("cats"))
-    return table.read()
+    stream_totals_into(table, totals.sales_per_category(accepted_stream(run.stream()), tracked=True), run.checkpoint("cats"))
+    return table.merge()
 
 
 def stream_day_totals_as_coded(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Per-millisecond totals in state; each written instant overwrites its day's row.
 
-    Within a micro-batch the instant written last for a day is the changed
-    instant with the largest last ``seq``. Its state holds one row per
+    The instant written last for a day is the one with the largest last ``seq``. Its state holds one row per
     distinct millisecond ever seen, so it is kept on disk; for backfills the
     batch job ``upsert_sales_per_day_as_coded`` gives the same table.
     """
@@ -224,13 +240,9 @@ def stream_day_totals_as_coded(spark: SparkSession, data_dir: str, run: StreamRu
     table = run.target(DAY_TOTALS_TABLE)
     instants = totals.sales_per_instant(accepted_stream(run.stream()))
 
-    def per_day(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(utc_date("instant").alias("transaction_date")).agg(
-            F.max_by("total", "last_seq").cast("double").alias("total_sales")
-        )
-
+    per_day = partial(totals.last_instant_of_day, tracked=True)
     stream_totals_into(table, instants, run.checkpoint("instants"), per_day, GROWING_STATE)
-    return table.read()
+    return table.merge()
 
 
 def restart_from_checkpoint(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -248,7 +260,7 @@ def restart_from_checkpoint(spark: SparkSession, data_dir: str, run: StreamRun |
     _month_totals(run, table, checkpoint)
     run.write_log(messages.where(F.col("seq") > middle), f"{run.log}/b")
     _month_totals(run, table, checkpoint)
-    return table.read()
+    return table.merge()
 
 
 def stream_exactly_once_totals(
@@ -258,7 +270,7 @@ def stream_exactly_once_totals(
 
     The sink fails once, right after writing batch ``fail_after_batch``; the
     batch is not committed, so the restarted query delivers it again, and the
-    repeated write replaces the first with the same absolute totals.
+    repeated write adds the same absolute totals once more.
     """
     run = run or StreamRun(spark, data_dir, "exactly-once")
     table = run.target(MONTH_TOTALS_TABLE)
@@ -267,7 +279,7 @@ def stream_exactly_once_totals(
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
 
     checkpoint = run.checkpoint("months")
-    upsert = upsert_each_batch(table, checkpoint)
+    upsert = upsert_each_batch(table)
 
     def flaky_sink(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, batch_id)
@@ -277,7 +289,7 @@ def stream_exactly_once_totals(
             fs.create(path).close()
             raise RuntimeError("sink failure after writing the batch")
 
-    stream = totals.sales_per_month(accepted_stream(run.stream()))
+    stream = totals.sales_per_month(accepted_stream(run.stream()), tracked=True)
 
     def catch_up() -> None:
         run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(flaky_sink), checkpoint, TOTALS_STATE)
@@ -288,7 +300,7 @@ def stream_exactly_once_totals(
         # The planned sink failure stopped the query before it committed the
         # batch; the restart from the checkpoint delivers that batch again.
         catch_up()
-    return table.read()
+    return table.merge()
 
 
 def replay_from_earliest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -300,7 +312,7 @@ def replay_from_earliest(spark: SparkSession, data_dir: str, folder: str | None
     run = StreamRun(spark, data_dir, "replay", folder=folder)
     table = run.target(MONTH_TOTALS_TABLE)
     _month_totals(run, table, run.checkpoint("months"))
-    return table.read()
+    return table.merge()
 
 
 CHANGES_LAYOUT = TableLayout(
@@ -320,13 +332,11 @@ CHANGES_LAYOUT = TableLayout(
 def stream_update_changes(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """The monthly totals published by every micro-batch in update mode: only keys that changed in it."""
     run = run or StreamRun(spark, data_dir, "update-changes")
-    log = run.table(CHANGES_LAYOUT, max_files=1)
+    log = run.log_table(CHANGES_LAYOUT, max_files=1)
     checkpoint = run.checkpoint("months")
-    before = log.batches_before(checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        number = before + batch_id
-        log.write_batch(batch.withColumn("micro_batch", F.lit(number).cast("bigint")), number + 1)
+        log.add(batch.withColumn("micro_batch", F.lit(batch_id).cast("bigint")))
 
     stream = totals.sales_per_month(accepted_stream(run.stream()))
     run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint, TOTALS_STATE)
@@ -349,11 +359,17 @@ LATE_LAYOUT = TableLayout(
     ),
     ("year", "month"),
 )
-MARK_LAYOUT = TableLayout(
-    "event_time_mark",
-    StructType([StructField("mark", IntegerType()), StructField("max_event_ms", LongType())]),
-    ("mark",),
+#: The exact figures of each month so far, and the largest time and number of records seen so far.
+LATE_CARRIED = StructType(
+    [
+        StructField("year", IntegerType()),
+        StructField("month", IntegerType()),
+        StructField("total", DecimalType(38, 6)),
+        StructField("late", DecimalType(38, 6)),
+        StructField("late_records", LongType()),
+    ]
 )
+MARK_CARRIED = StructType([StructField("max_event_ms", LongType()), StructField("records", LongType())])
 
 
 def stream_late_data(
@@ -362,47 +378,41 @@ def stream_late_data(
     """Monthly totals with no lateness cut-off, measuring how much of each month arrived late.
 
     A record is late when its time is more than ``late_after_ms`` before the
-    largest time among earlier records. Every micro-batch writes the largest
-    time seen so far and the absolute figures of all months under its own id,
-    and starts from those of the batch before it, so a repeated batch
-    recomputes the same rows.
+    largest time among earlier records. Every micro-batch hands the largest
+    time and the exact figures of all months to the next one.
     """
     run = run or StreamRun(spark, data_dir, "late-data")
-    months, marks = run.table(LATE_LAYOUT, max_files=1), run.table(MARK_LAYOUT, max_files=1)
-    checkpoint = run.checkpoint("late")
-    before = {table: table.batches_before(checkpoint) for table in (months, marks)}
-
-    def earlier(table: KeyedTable, batch_id: int) -> DataFrame:
-        """What the batch before this one wrote; the first starts from nothing."""
-        return table.read(batch=before[table] + batch_id).where(F.lit(batch_id > 0))
+    table, checkpoint = run.log_table(LATE_LAYOUT, max_files=1), run.checkpoint("late")
+    months, marks = Carried(spark, checkpoint, "months", LATE_CARRIED), Carried(spark, checkpoint, "mark", MARK_CARRIED)
 
     def late_batch(batch: DataFrame, batch_id: int) -> None:
-        prior_mark = earlier(marks, batch_id).agg(F.max("max_event_ms")).scalar()
+        # One row, whatever the number of records.
+        mark = marks.before(batch_id).agg(F.max("max_event_ms"), F.coalesce(F.max("records"), F.lit(0))).first()
+        earlier = F.lit(mark[0]).cast("bigint")
         rows = batch.select("seq", epoch_millis("transaction_date").alias("_ms"), "transaction_date", "total_amount")
         rows = max_before(rows, "_ms", block_width(batch), "_seen")
-        seen = F.greatest(F.col("_seen"), prior_mark)
-        is_late = F.coalesce(F.col("_ms") < seen - F.lit(late_after_ms), F.lit(False))
-        inc = rows.groupBy(utc_year("transaction_date").alias("year"), utc_month("transaction_date").alias("month")).agg(
-            F.sum(as_amount("total_amount")).alias("_t"),
-            F.sum(F.when(is_late, as_amount("total_amount")).otherwise(F.lit(0).cast("decimal(28,6)"))).alias("_l"),
-            F.count_if(is_late).alias("_n"),
+        is_late = F.coalesce(F.col("_ms") < F.greatest("_seen", earlier) - F.lit(late_after_ms), F.lit(False))
+        new = rows.select(
+            utc_year("transaction_date").alias("year"),
+            utc_month("transaction_date").alias("month"),
+            as_amount("total_amount").alias("total"),
+            F.when(is_late, as_amount("total_amount")).otherwise(0).alias("late"),
+            is_late.cast("bigint").alias("late_records"),
         )
-        old = earlier(months, batch_id)
-        merged = inc.join(old, ["year", "month"], "full_outer").select(
-            "year",
-            "month",
-            (F.coalesce(F.col("total_sales").cast("decimal(38,6)"), F.lit(0)) + F.coalesce("_t", F.lit(0))).cast("double").alias("total_sales"),
-            (F.coalesce(F.col("late_sales").cast("decimal(38,6)"), F.lit(0)) + F.coalesce("_l", F.lit(0))).cast("double").alias("late_sales"),
-            (F.coalesce("late_records", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("late_records"),
-        )
-        months.write_batch(merged, before[months] + batch_id + 1)
-        new_mark = batch.agg(F.max(epoch_millis("transaction_date")).alias("m")).select(
-            F.lit(1).alias("mark"), F.greatest(F.col("m"), prior_mark).alias("max_event_ms")
+        sums = [F.sum(c).alias(c) for c in ("total", "late", "late_records")]
+        months.leave(months.before(batch_id).unionByName(new.groupBy("year", "month").agg(*sums)).groupBy("year", "month").agg(*sums), batch_id)
+        seen = batch.agg(F.max(epoch_millis("transaction_date")).alias("ms"), F.count(F.lit(1)).alias("n"))
+        marks.leave(seen.select(F.greatest("ms", earlier).alias("max_event_ms"), (F.col("n") + mark[1]).alias("records")), batch_id)
+        # Figures after more records replace earlier ones.
+        records = marks.before(batch_id + 1).first()["records"]
+        table.add(
+            months.before(batch_id + 1).select(
+                "year", "month", F.col("total").alias("total_sales"), F.col("late").alias("late_sales"), "late_records", F.lit(records).alias("version")
+            )
         )
-        marks.write_batch(new_mark, before[marks] + batch_id + 1)
 
     run_until_caught_up(accepted_stream(run.stream()).writeStream.foreachBatch(on_stored_batch(late_batch)), checkpoint)
-    return months.read()
+    return table.merge()
 
 
 # ---------------------------------------------------------------- per record
@@ -418,16 +428,13 @@ RUNNING_LAYOUT = TableLayout(
 def stream_running_totals(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Every category running total the stream publishes, one per accepted record."""
     run = run or StreamRun(spark, data_dir, "running")
-    emitted, carried = run.table(RUNNING_LAYOUT), run.table(CARRIED_LAYOUT, max_files=1)
-    checkpoint = run.checkpoint("running")
-    publish = upsert_each_batch(emitted, checkpoint)
-    before = carried.batches_before(checkpoint)
+    emitted, checkpoint = run.log_table(RUNNING_LAYOUT), run.checkpoint("running")
+    carried = Carried(spark, checkpoint, "categories", CARRIED_TOTALS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # The totals that the batch before this one left; the first batch starts from nothing.
-        earlier = carried.read(batch=before + batch_id).where(F.lit(batch_id > 0))
-        publish(running_totals_of_batch(batch, earlier), batch_id)
-        carried.write_batch(carried_after(batch, earlier), before + batch_id + 1)
+        earlier = carried.before(batch_id)
+        emitted.add(running_totals_of_batch(batch, earlier))
+        carried.leave(carried_after(batch, earlier), batch_id)
 
     run_until_caught_up(accepted_stream(run.stream()).writeStream.foreachBatch(on_stored_batch(sink)), checkpoint)
     return emitted.read()
@@ -456,14 +463,12 @@ def stream_console_preview(
     Returns what was shown, kept as a table of the printed rows.
     """
     run = run or StreamRun(spark, data_dir, "console")
-    shown = run.table(PREVIEW_LAYOUT)
-    checkpoint = run.checkpoint("console")
-    keep = upsert_each_batch(shown, checkpoint)
+    shown, checkpoint = run.log_table(PREVIEW_LAYOUT), run.checkpoint("console")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if show:
             print_in_full(batch, batch_id)
-        keep(batch, batch_id)
+        shown.add(batch)
 
     run_until_caught_up(accepted_stream(run.stream()).writeStream.foreachBatch(on_stored_batch(sink)), checkpoint)
     return shown.read()
@@ -472,10 +477,6 @@ def stream_console_preview(
 # ---------------------------------------------------------------- tables and index
 
 
-def _index_batch(batch: DataFrame) -> DataFrame:
-    return docs.encode_documents(latest_transactions(batch))
-
-
 def stream_index_documents(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Index documents continuously: each id's last accepted version replaces its document."""
     run = run or StreamRun(spark, data_dir, "stream-index")
@@ -485,9 +486,9 @@ def stream_index_documents(spark: SparkSession, data_dir: str, run: StreamRun |
     store = document_store(spark, f"{run.tables}/index")
     store.create_if_absent(docs.reencode_scanned(scanned))
     checkpoint = run.checkpoint("index")
-    sink = upsert_each_batch(store, checkpoint, _index_batch)
+    sink = upsert_each_batch(store, document_versions)
     run_until_caught_up(accepted_stream(run.stream()).writeStream.foreachBatch(sink), checkpoint)
-    return store.read()
+    return store.merge()
 
 
 QUARANTINE_LAYOUT = TableLayout(
@@ -517,15 +518,14 @@ def load_stream_into(run: StreamRun, transactions: KeyedTable, quarantine: Keyed
     """Decode the run's messages, quarantine rejects and upsert accepted records by id each micro-batch."""
     decoded = decode_payloads(run.stream().select("seq", "kafka_partition", "kafka_offset", "broker_ts", "value"))
     checkpoint = run.checkpoint("load")
-    to_transactions, to_quarantine = upsert_each_batch(transactions, checkpoint), upsert_each_batch(quarantine, checkpoint)
+    to_transactions, to_quarantine = upsert_each_batch(transactions, transaction_versions), upsert_each_batch(quarantine)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rejected = _rejected(batch)
         if fail_fast and not rejected.isEmpty():
             raise RuntimeError(f"micro-batch {batch_id} holds rejected records")
         to_quarantine(rejected, batch_id)
-        accepted = batch.where(F.col("accepted")).select("seq", *COLUMN_NAMES)
-        to_transactions(latest_transactions(accepted).select(*COLUMN_NAMES), batch_id)
+        to_transactions(batch.where(F.col("accepted")), batch_id)
 
     run_until_caught_up(decoded.writeStream.foreachBatch(on_stored_batch(sink)), checkpoint)
 
@@ -541,7 +541,7 @@ def load_transactions(
     run = run or StreamRun(spark, data_dir, "load")
     transactions = run.target(TRANSACTIONS_TABLE)
     load_stream_into(run, transactions, run.table(QUARANTINE_LAYOUT), fail_fast)
-    return transactions.read()
+    return transactions.merge()
 
 
 # ---------------------------------------------------------------- resume and fan-out
@@ -579,17 +579,53 @@ def resume_after_stop(
     transactions = run.target(TRANSACTIONS_TABLE)
     load_stream_into(run, transactions, run.table(QUARANTINE_LAYOUT))
     loaded = read_replay_log(spark, run.log)
-    commits.write_batch(new_commits(loaded, group_id), commits.last_batch() + 1)
-    return transactions.read()
+    commits.merge(new_commits(loaded, group_id).withColumn("version", F.unix_micros("commit_ts")))
+    return transactions.merge()
+
+
+def added_day_amounts(earlier: DataFrame, tx: DataFrame) -> DataFrame:
+    """``earlier`` amounts per category and UTC day with those of ``tx`` added.
+
+    ``first_seq`` and ``version`` are the smallest and largest ``seq`` among the ``records``.
+    """
+    new = tx.select(
+        F.col("product_category").alias("category"), utc_date("transaction_date").alias("transaction_date"), as_amount("total_amount").alias("total"),
+        F.lit(1).cast("bigint").alias("records"), F.col("seq").alias("first_seq"), F.col("seq").alias("version"),
+    )
+    sums = [F.sum("total").alias("total"), F.sum("records").alias("records"), F.min("first_seq").alias("first_seq"), F.max("version").alias("version")]
+    keys = ["category", "transaction_date"]
+    return earlier.unionByName(new.groupBy(*keys).agg(*sums)).groupBy(*keys).agg(*sums)
+
+
+def totals_of_day_amounts(amounts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The category, day and month totals of amounts per category and day, as rows of their keyed tables."""
+    behind = [F.sum("total").alias("total_sales"), F.max("version").alias("version"), F.sum("records").alias("records")]
+    date = F.col("transaction_date")
+    return (
+        amounts.groupBy("category").agg(F.min_by("transaction_date", "first_seq").alias("transaction_date"), *behind),
+        amounts.groupBy("transaction_date").agg(*behind),
+        amounts.groupBy(F.year(date).alias("year"), F.month(date).alias("month")).agg(*behind),
+    )
+
+
+FANOUT_CARRIED = StructType(
+    [
+        StructField("category", StringType()),
+        StructField("transaction_date", DateType()),
+        StructField("total", DecimalType(38, 6)),
+        StructField("records", LongType()),
+        StructField("first_seq", LongType()),
+        StructField("version", LongType()),
+    ]
+)
 
 
 def sales_fanout(spark: SparkSession, data_dir: str, show: bool = True, run: StreamRun | None = None) -> DataFrame:
     """Run the whole application on one raw stream and report the rows each target holds.
 
-    Four streaming queries run at the same time, each with its own checkpoint:
-    one stateless query previews every batch, quarantines rejects, upserts the
-    transactions table and indexes the documents; three stateful queries keep
-    the category, day and month totals and upsert them into their tables.
+    Each micro-batch is decoded once and kept while every target takes its part: the console preview, the
+    quarantine, the transactions table, the search index and the three totals tables. The totals
+    rest on the amount of each category and day so far, which one micro-batch hands to the next.
     """
     run = run or StreamRun(spark, data_dir, "fanout")
     transactions = run.target(TRANSACTIONS_TABLE)
@@ -604,36 +640,29 @@ def sales_fanout(spark: SparkSession, data_dir: str, show: bool = True, run: Str
     month = run.target(MONTH_TOTALS_TABLE)
 
     decoded = decode_payloads(run.stream().select("seq", "kafka_partition", "kafka_offset", "broker_ts", "value"))
-
     checkpoint = run.checkpoint("records")
-    to_quarantine, to_transactions, to_index = (upsert_each_batch(t, checkpoint) for t in (quarantine, transactions, index))
+    upserts = [
+        (quarantine, _rejected, False),
+        (transactions, transaction_versions, True),
+        (index, document_versions, True),
+    ]
+    sinks = [(upsert_each_batch(table, rows), of_accepted) for table, rows, of_accepted in upserts]
+    amounts = Carried(spark, checkpoint, "amounts", FANOUT_CARRIED)
+    to_totals = [upsert_each_batch(table) for table in (category, day, month)]
 
-    def records_sink(batch: DataFrame, batch_id: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         accepted = batch.where(F.col("accepted")).select("seq", *COLUMN_NAMES)
         if show:
             print_in_full(accepted, batch_id)
-        to_quarantine(_rejected(batch), batch_id)
-        latest = latest_transactions(accepted)
-        to_transactions(latest.select(*COLUMN_NAMES), batch_id)
-        to_index(docs.encode_documents(latest), batch_id)
-
-    accepted = accepted_stream(run.stream())
-    queries = [
-        start_until_caught_up(decoded.writeStream.foreachBatch(on_stored_batch(records_sink)), checkpoint),
-        *[
-            start_until_caught_up(
-                agg.writeStream.outputMode("update").foreachBatch(upsert_each_batch(table, run.checkpoint(name))),
-                run.checkpoint(name),
-                settings=TOTALS_STATE,
-            )
-            for name, table, agg in [
-                ("category", category, totals.sales_per_category(accepted)),
-                ("day", day, totals.sales_per_day(accepted)),
-                ("month", month, totals.sales_per_month(accepted)),
-            ]
-        ],
-    ]
-    await_all(queries)
+        for upsert, of_accepted in sinks:
+            upsert(accepted if of_accepted else batch, batch_id)
+        amounts.leave(added_day_amounts(amounts.before(batch_id), accepted), batch_id)
+        for upsert, rows in zip(to_totals, totals_of_day_amounts(amounts.before(batch_id + 1))):
+            upsert(rows, batch_id)
+
+    run_until_caught_up(decoded.writeStream.foreachBatch(on_stored_batch(sink)), checkpoint)
+    for table in (transactions, quarantine, index, category, day, month):
+        table.merge()
 
     counts = [
         t.read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("target"), "rows")

@@ -1,9 +1,9 @@
 from pyspark.sql import functions as F
 
 from kassa.plans import targets
-from kassa.plans.totals import accepted
 from kassa.operators import totals
-from kassa.schemas import MONTH_TOTALS_TABLE, TARGET_TABLES
+from kassa.plans.totals import accepted
+from kassa.schemas import MONTH_TOTALS_TABLE, TARGET_TABLES, TRANSACTIONS_TABLE
 from kassa.session import new_run_dir
 from kassa.sinks.keyed_table import KeyedTable
 
@@ -15,23 +15,39 @@ def test_upsert_replaces_and_keeps(spark, sf001):
     assert got == {**stored, **new}
 
 
-def test_delivering_a_batch_twice_changes_nothing(spark, sf001):
-    table = targets.open_target(spark, sf001, MONTH_TOTALS_TABLE, new_run_dir(spark, "twice"))
-    batch = totals.sales_per_month(accepted(spark, sf001))
-    table.write_batch(batch, 1)
-    once = sorted(table.read().collect())
-    table.write_batch(batch, 1)
-    assert sorted(table.read().collect()) == once
+MONTH_ROWS = "year int, month int, total_sales double, version long, records long"
+
+
+def month_table(spark, name, *initial):
+    table = KeyedTable(spark, new_run_dir(spark, name), MONTH_TOTALS_TABLE)
+    table.create_if_absent(spark.createDataFrame(initial, "year int, month int, total_sales double"))
+    return table
 
 
-def test_create_if_absent_keeps_rows(spark, sf001):
-    path = new_run_dir(spark, "keep")
-    table = targets.open_target(spark, sf001, MONTH_TOTALS_TABLE, path)
-    table.write_batch(totals.sales_per_month(accepted(spark, sf001)).limit(3), 1)
-    before = sorted(table.read().collect())
-    again = KeyedTable(spark, path, MONTH_TOTALS_TABLE)
+def test_the_row_with_the_latest_record_counts_whenever_it_was_written(spark):
+    table = month_table(spark, "versions", (2023, 12, 1.0), (2024, 1, 1.0))
+    newer, older = (2024, 1, 30.0, 9, 3), (2024, 1, 20.0, 5, 2)
+    for rows in ([newer], [older], [newer], [(2024, 2, 7.0, 9, 1), (2024, 2, 8.0, 9, 2)]):
+        table.add(spark.createDataFrame(rows, MONTH_ROWS))
+    want = [(2023, 12, 1.0), (2024, 1, 30.0), (2024, 2, 8.0)]
+    assert sorted(map(tuple, table.read().collect())) == want
+    assert sorted(map(tuple, table.merge().collect())) == want
+    # Also when the newer row is already part of the stored table.
+    table.merge(spark.createDataFrame([older], MONTH_ROWS))
+    again = KeyedTable(spark, table.path, MONTH_TOTALS_TABLE)
     assert again.create_if_absent() is False
-    assert sorted(again.read().collect()) == before
+    assert sorted(map(tuple, again.read().collect())) == want
+
+
+def test_an_unfinished_snapshot_is_passed_over(spark):
+    table = month_table(spark, "half", (2024, 1, 5.0))
+    jvm = spark.sparkContext._jvm
+    left = jvm.org.apache.hadoop.fs.Path(f"{table.path}/snapshot=1/_temporary/0")
+    left.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(left)
+    reopened = KeyedTable(spark, table.path, MONTH_TOTALS_TABLE)
+    assert reopened.read().count() == 1
+    assert reopened.merge(spark.createDataFrame([(2024, 2, 7.0, 9, 1)], MONTH_ROWS)).count() == 2
+    assert KeyedTable(spark, table.path, MONTH_TOTALS_TABLE).folder == reopened.folder != f"{table.path}/snapshot=1"
 
 
 def test_ensure_tables_layout_and_rerun(spark, sf001):
@@ -52,24 +68,6 @@ def test_upsert_transactions_overlays_store(spark, sf001):
     assert got.where(F.col("transaction_id").isNull()).count() == 0
 
 
-def test_compaction_keeps_content_and_refuses_old_batches(spark, sf001):
-    import pytest
-
-    table = targets.open_target(spark, sf001, MONTH_TOTALS_TABLE, new_run_dir(spark, "compact"))
-    batch = totals.sales_per_month(accepted(spark, sf001))
-    table.write_batch(batch, 1)
-    table.write_batch(batch.limit(2).withColumn("total_sales", F.lit(1.0)), 2)
-    before = sorted(table.read().collect())
-    compacted = table.compact(new_run_dir(spark, "compacted"))
-    assert sorted(compacted.read().collect()) == before
-    reopened = KeyedTable(spark, compacted.path, MONTH_TOTALS_TABLE)
-    assert reopened.compacted_through == 2
-    with pytest.raises(ValueError):
-        reopened.write_batch(batch, 2)
-    reopened.write_batch(batch, 3)
-    assert reopened.read().count() == len(before)
-
-
 def test_scan_table_reads_each_target(spark, sf001):
     root = new_run_dir(spark, "scan")
     targets.ensure_tables(spark, sf001, root)
@@ -79,34 +77,11 @@ def test_scan_table_reads_each_target(spark, sf001):
         f"{sf001}/tx_store.parquet").select("transaction_id").distinct().count()
 
 
-def test_fresh_checkpoint_follows_stored_batches(spark):
-    rows = lambda total: spark.createDataFrame([(2024, 1, total)], "year int, month int, total_sales double")
-    table = KeyedTable(spark, new_run_dir(spark, "runs"), MONTH_TOTALS_TABLE)
-    table.create_if_absent()
-    first = table.batches_before("checkpoint-a")
-    for batch in (1, 2, 3):
-        table.write_batch(rows(10.0 * batch), first + batch)
-    assert table.batches_before("checkpoint-a") == first
-    table.write_batch(rows(999.0), table.batches_before("checkpoint-b") + 1)
-    assert [r["total_sales"] for r in table.read().collect()] == [999.0]
-    # The older stream delivers its last batch again: nothing changes.
-    table.write_batch(rows(30.0), table.batches_before("checkpoint-a") + 3)
-    assert [r["total_sales"] for r in table.read().collect()] == [999.0]
-
-
-def test_create_that_died_is_made_up_for(spark):
-    path = new_run_dir(spark, "half")
-    table = KeyedTable(spark, path, MONTH_TOTALS_TABLE)
-    jvm = spark.sparkContext._jvm
-    left = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=0/attempt=1/_temporary/0")
-    left.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(left)
-    initial = spark.createDataFrame([(2024, 1, 5.0)], "year int, month int, total_sales double")
-    assert table.create_if_absent(initial) and not table.create_if_absent(initial)
-    assert table.read().count() == 1
-
-
-def test_two_upserts_into_one_table_leave_one_row_per_key(spark, sf0001):
+def test_runs_on_one_path_leave_plain_parquet_with_one_row_per_key(spark, sf0001):
     path = new_run_dir(spark, "kept")
-    once = sorted(map(tuple, targets.upsert_sales_per_month(spark, sf0001, path).collect()))
-    again = sorted(map(tuple, targets.upsert_sales_per_month(spark, sf0001, path).collect()))
-    assert once == again and len({r[:2] for r in once}) == len(once)
+    for job, layout in ((targets.upsert_sales_per_month, MONTH_TOTALS_TABLE), (targets.upsert_transactions, TRANSACTIONS_TABLE)):
+        once = sorted(map(repr, job(spark, sf0001, f"{path}/{layout.name}").collect()))
+        assert sorted(map(repr, job(spark, sf0001, f"{path}/{layout.name}").collect())) == once
+        stored = spark.read.parquet(KeyedTable(spark, f"{path}/{layout.name}", layout).folder)
+        assert sorted(map(repr, stored.select(*layout.columns).collect())) == once
+        assert stored.select(*layout.key).distinct().count() == len(once)
