@@ -133,12 +133,13 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def decode_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
+def decode_payloads(df: DataFrame, value_col: str = "value", ignore_unknown: bool = False) -> DataFrame:
     """Add ``accepted``, ``reject_reason`` and the twelve typed fields to ``df``.
 
     ``value_col`` holds the raw payload bytes. Other columns pass through
     unchanged. A rejected row has null fields and a reason naming the first
-    broken rule; an accepted row has a null reason.
+    broken rule; an accepted row has a null reason. With ``ignore_unknown``, names
+    that are no transaction field are passed over with their values.
     """
     keep = list(df.columns)
     parsed = parse_payloads(df, value_col)
@@ -168,8 +169,9 @@ def decode_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
         (F.length(raw) == 0, "empty value"),
         (~F.expr(f"is_valid_utf8(`{TEXT}`)"), "invalid UTF-8"),
         (~F.col(IS_OBJECT), "not one well-formed JSON object"),
-        (F.size(F.array_except(F.col(KEYS), allowed)) > 0, "unknown field name"),
     ]
+    if not ignore_unknown:
+        checks.append((F.size(F.array_except(F.col(KEYS), allowed)) > 0, "unknown field name"))
     for n in REQUIRED_PAYLOAD_FIELDS:
         checks.append((F.col(f"{_P}absent_{n}"), f"missing {n}"))
     date_ms = x("transactionDate")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from kassa.functions.dates import utc_date, utc_month, utc_year
 from kassa.functions.money import as_amount, exact_sum
@@ -137,3 +138,42 @@ def sales_per_product(tx: DataFrame) -> DataFrame:
         F.sum("product_quantity").cast("bigint").alias("units"),
         exact_sum("total_amount").alias("total_sales"),
     )
+
+
+#: Exact amounts per category and day, from which all totals follow.
+DAY_AMOUNTS = StructType(
+    [
+        StructField("category", StringType()),
+        StructField("transaction_date", DateType()),
+        StructField("total", DecimalType(38, 6)),
+        StructField("records", LongType()),
+        StructField("first_seq", LongType()),
+        StructField("version", LongType()),
+    ]
+)
+
+
+def added_day_amounts(earlier: DataFrame | None, tx: DataFrame) -> DataFrame:
+    """``earlier`` amounts per category and UTC day, if any, with those of ``tx`` added.
+
+    ``first_seq`` and ``version`` are the smallest and largest ``seq`` among the ``records``.
+    """
+    new = tx.select(
+        F.col("product_category").alias("category"), utc_date("transaction_date").alias("transaction_date"), as_amount("total_amount").alias("total"),
+        F.lit(1).cast("bigint").alias("records"), F.col("seq").alias("first_seq"), F.col("seq").alias("version"),
+    )
+    sums = [F.sum("total").alias("total"), F.sum("records").alias("records"), F.min("first_seq").alias("first_seq"), F.max("version").alias("version")]
+    keys = ["category", "transaction_date"]
+    added = new.groupBy(*keys).agg(*sums)
+    return added if earlier is None else earlier.unionByName(added).groupBy(*keys).agg(*sums)
+
+
+def totals_of_day_amounts(amounts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The category, day and month totals of amounts per category and day, as rows of their keyed tables."""
+    behind = [F.sum("total").alias("total_sales"), F.max("version").alias("version"), F.sum("records").alias("records")]
+    date = F.col("transaction_date")
+    return (
+        amounts.groupBy("category").agg(F.min_by("transaction_date", "first_seq").alias("transaction_date"), *behind),
+        amounts.groupBy("transaction_date").agg(*behind),
+        amounts.groupBy(F.year(date).alias("year"), F.month(date).alias("month")).agg(*behind),
+    )

@@ -36,6 +36,14 @@ def index_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "index_docs")
 
 
+def open_index(spark: SparkSession, data_dir: str, path: str | None = None) -> KeyedTable:
+    """The ``transactions`` index at ``path`` (a fresh folder by default), created once with its stored documents."""
+    scanned = docs.scan_index(index_dump(spark, data_dir)).where(F.col("index_name") == docs.TRANSACTIONS_INDEX)
+    store = document_store(spark, path or new_run_dir(spark, "index-transactions"))
+    store.create_if_absent(docs.reencode_scanned(scanned))
+    return store
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.encode_documents(latest_transactions(accepted(spark, data_dir)))
 
@@ -65,12 +73,7 @@ def reindex_date_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the latest version of every decoded transaction on top of the existing ``transactions`` index."""
-    scanned = docs.scan_index(index_dump(spark, data_dir)).where(F.col("index_name") == docs.TRANSACTIONS_INDEX)
-    existing = docs.reencode_scanned(scanned)
-    new = document_versions(accepted(spark, data_dir))
-    store = document_store(spark, new_run_dir(spark, "index-transactions"))
-    store.create_if_absent(existing)
-    return store.merge(new)
+    return open_index(spark, data_dir).merge(document_versions(accepted(spark, data_dir)))
 
 
 def reconcile_index_with_table(spark: SparkSession, data_dir: str) -> DataFrame:

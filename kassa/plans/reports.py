@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import analytics, forecast, latest, offsets, reconcile, sketches, totals
+from kassa.operators import analytics, baskets, forecast, latest, offsets, prices, reconcile, sketches, totals
 from kassa.plans.totals import accepted
 from kassa.session import materialize
 from kassa.sources.tables import read_messages, read_table
@@ -88,3 +88,24 @@ def reconcile_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.compact_transactions_table(read_table(spark, data_dir, "tx_store"))
+
+
+def sales_per_currency_converted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.sales_per_currency_converted(accepted(spark, data_dir), read_table(spark, data_dir, "exchange_rates"))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.product_price_history(accepted(spark, data_dir))
+
+
+def customers_also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.customers_also_bought(accepted(spark, data_dir))
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every customer, learned from the purchases of all customers."""
+    return baskets.recommend_products(materialize(baskets.purchases(accepted(spark, data_dir))))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.customer_retention(accepted(spark, data_dir))

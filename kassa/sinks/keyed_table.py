@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from kassa.operators.latest import latest_by_key
 from kassa.schemas import TableLayout
 
+#: Columns that a table has beside those of its layout.
 ORDER = ("version", "records")
 
 
@@ -82,7 +83,8 @@ class KeyedTable:
         """Upsert ``rows``, at the cost of writing them alone. Reads merge them until ``merge`` stores the result."""
         self._write(self._conform(rows), "append", self.changes)
 
-    def _current(self, *more: DataFrame) -> DataFrame:
+    def rows(self, *more: DataFrame) -> DataFrame:
+        """Current content with the ``version`` and ``records`` of each row; ``more`` rows count as added."""
         rows = self.spark.read.schema(self.schema).parquet(self.folder)
         sc = self.spark.sparkContext
         added = sc._jvm.org.apache.hadoop.fs.Path(self.changes)
@@ -96,9 +98,14 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Current content, one row per key."""
-        return self._current().select(*self.layout.columns)
+        return self.rows().select(*self.layout.columns)
 
     def merge(self, rows: DataFrame | None = None) -> DataFrame:
         """Store the current content, with ``rows`` upserted, as the next snapshot, and return it."""
-        self._store(self._current(*([] if rows is None else [self._conform(rows)])))
+        self._store(self.rows(*([] if rows is None else [self._conform(rows)])))
+        return self.read()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may come from this table, as its whole next content, and return it."""
+        self._store(self._conform(rows))
         return self.read()

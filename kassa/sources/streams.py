@@ -30,9 +30,16 @@ def kafka_stream(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
     )
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    raw = reader.load()
+    return _messages(reader.options(**options).load())
+
+
+def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
+    """The records that the topic holds now, for jobs over stored messages (needs the Kafka connector on the classpath)."""
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", topic)
+    return _messages(reader.options(**options).load())
+
+
+def _messages(raw: DataFrame) -> DataFrame:
     return raw.select(
         (F.col("offset") * F.lit(1 << SEQ_PARTITION_BITS) + F.col("partition")).alias("seq"),
         "topic",
@@ -59,15 +66,15 @@ def kafka_starting_offsets(positions: DataFrame, topic: str) -> str:
 DEFAULT_BATCH_ROWS = 1_000_000
 
 
-def write_replay_log(messages: DataFrame, folder: str, batch_rows: int = DEFAULT_BATCH_ROWS) -> None:
-    """Lay ``messages`` out in ``seq`` order as Parquet files of about ``batch_rows`` rows under ``folder``.
+def write_replay_log(messages: DataFrame, folder: str, batch_rows: int = DEFAULT_BATCH_ROWS, order: tuple[str, ...] = ("seq",)) -> None:
+    """Lay ``messages`` out in the given ``order`` as Parquet files of about ``batch_rows`` rows under ``folder``.
 
     All files are written at once. A file stream takes the oldest files first,
-    so they then get modification times in ``seq`` order. The folder must be in
+    so they then get modification times in that order. The folder must be in
     a store that keeps them; one that does not is an error.
     """
     files = max(1, -(-messages.count() // batch_rows))
-    messages.repartitionByRange(files, "seq").write.mode("errorifexists").parquet(folder)
+    messages.repartitionByRange(files, *order).write.mode("errorifexists").parquet(folder)
     sc = messages.sparkSession.sparkContext
     pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{folder}/part-*")
     fs = pattern.getFileSystem(sc._jsc.hadoopConfiguration())

@@ -11,22 +11,22 @@ state and offsets where they were committed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from kassa.functions.dates import epoch_millis, utc_date, utc_month, utc_year
 from kassa.functions.decode import decode_payloads
 from kassa.functions.money import as_amount
-from kassa.operators import documents as docs
-from kassa.operators import totals
+from kassa.operators import repeats, totals
 from kassa.operators.latest import transaction_versions
 from kassa.operators.offsets import new_commits, resumed_messages
 from kassa.operators.prefix import max_before
 from kassa.operators.running import block_width
-from kassa.plans.documents import document_store, document_versions
+from kassa.plans.documents import document_versions, open_index
 from kassa.plans.targets import open_target
 from kassa.schemas import (
     CATEGORY_TOTALS_TABLE,
@@ -37,7 +37,8 @@ from kassa.schemas import (
     TRANSACTIONS_TABLE,
     TableLayout,
 )
-from kassa.session import new_run_dir
+from kassa.session import materialize, new_run_dir
+from kassa.sinks.console import print_in_full
 from kassa.sinks.keyed_table import KeyedTable
 from kassa.sources.tables import MESSAGE_COLUMNS, read_messages, read_table
 from kassa.streaming.running import CARRIED_TOTALS, carried_after, running_totals_of_batch
@@ -86,7 +87,7 @@ class StreamRun:
     """Where a streaming job reads its messages and keeps its tables and checkpoints.
 
     By default it replays the stored messages, about ``batch_rows`` of them in a
-    micro-batch, and keeps everything in a new folder. ``source`` is any other
+    micro-batch in the given ``order``, and keeps everything in a new folder. ``source`` is any other
     stream of raw messages, such as ``kafka_stream`` with a limit on offsets per
     trigger. ``folder`` keeps the tables for later runs. A run with both also
     keeps its checkpoints there, so the next one goes on where it stopped.
@@ -100,11 +101,13 @@ class StreamRun:
         batch_rows: int = DEFAULT_BATCH_ROWS,
         source: DataFrame | None = None,
         folder: str | None = None,
+        order: tuple[str, ...] = ("seq",),
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.batch_rows = batch_rows
         self.source = source
+        self.order = order
         self.root = new_run_dir(spark, purpose)
         self.log = f"{self.root}/log"
         self.tables = folder or self.root
@@ -113,7 +116,7 @@ class StreamRun:
 
     def write_log(self, messages: DataFrame | None = None, folder: str | None = None) -> None:
         msgs = messages if messages is not None else read_messages(self.spark, self.data_dir, MESSAGE_COLUMNS)
-        write_replay_log(msgs, folder or self.log, self.batch_rows)
+        write_replay_log(msgs, folder or self.log, self.batch_rows, self.order)
         self._written = True
 
     def stream(self) -> DataFrame:
@@ -164,8 +167,9 @@ class Carried:
     A batch that is delivered again starts from what the batch before it left and leaves the same rows.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str, name: str, schema: StructType):
-        self.spark, self.folder, self.schema = spark, f"{checkpoint}/carried/{name}", schema
+    def __init__(self, spark: SparkSession, checkpoint: str, name: str, schema: StructType, max_files: int | None = 1):
+        """``max_files`` caps the files of one batch; None suits rows that grow with the data."""
+        self.spark, self.folder, self.schema, self.max_files = spark, f"{checkpoint}/carried/{name}", schema, max_files
 
     def before(self, batch_id: int) -> DataFrame:
         if batch_id == 0:
@@ -174,7 +178,8 @@ class Carried:
 
     def leave(self, rows: DataFrame, batch_id: int) -> None:
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        out.coalesce(1).write.mode("append").parquet(f"{self.folder}/after={batch_id}")
+        out = out if self.max_files is None else out.coalesce(self.max_files)
+        out.write.mode("append").parquet(f"{self.folder}/after={batch_id}")
 
 
 def on_stored_batch(work: Callable[[DataFrame, int], None]):
@@ -415,6 +420,49 @@ def stream_late_data(
     return table.merge()
 
 
+# ---------------------------------------------------------------- repeats
+
+KEPT_LAYOUT = TableLayout(
+    "kept_per_month",
+    StructType(
+        [
+            StructField("micro_batch", LongType()),
+            StructField("year", IntegerType()),
+            StructField("month", IntegerType()),
+            StructField("kept", LongType()),
+            StructField("repeats_dropped", LongType()),
+            StructField("total", DecimalType(38, 6)),
+        ]
+    ),
+    ("micro_batch", "year", "month"),
+)
+
+
+def stream_duplicate_filter(
+    spark: SparkSession, data_dir: str, span: timedelta = timedelta(hours=1), run: StreamRun | None = None
+) -> DataFrame:
+    """Monthly totals without exact payload repeats, which producers' retries cause.
+
+    The stream comes in order of broker time. A record is dropped if the same bytes were last seen at most
+    ``span`` before, under whatever key or partition; a payload is forgotten once that time has passed. What is
+    remembered goes from one micro-batch to the next with the stream's checkpoint.
+    """
+    run = run or StreamRun(spark, data_dir, "repeats", order=("broker_ts", "seq"))
+    table, checkpoint = run.log_table(KEPT_LAYOUT, max_files=1), run.checkpoint("repeats")
+    remembered = Carried(spark, checkpoint, "payloads", repeats.REMEMBERED, max_files=None)
+    micros = span // timedelta(microseconds=1)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spans = materialize(repeats.payload_spans(batch, remembered.before(batch_id), micros))
+        table.add(repeats.kept_per_month(spans).withColumn("micro_batch", F.lit(batch_id)))
+        remembered.leave(repeats.still_remembered(spans, micros), batch_id)
+
+    decoded = decode_payloads(run.stream().select("broker_ts", "value")).where("accepted")
+    run_until_caught_up(decoded.writeStream.foreachBatch(sink), checkpoint)
+    sums = [F.sum("kept").alias("records"), F.sum("repeats_dropped").alias("repeats_dropped")]
+    return table.read().groupBy("year", "month").agg(*sums, F.sum("total").cast("double").alias("total_sales"))
+
+
 # ---------------------------------------------------------------- per record
 
 
@@ -447,14 +495,6 @@ PREVIEW_LAYOUT = TableLayout(
 )
 
 
-def print_in_full(batch: DataFrame, batch_id: int) -> None:
-    """Print every row of a micro-batch as one JSON line in ``seq`` order, fetching one partition at a time."""
-    print(f"Batch: {batch_id}")
-    line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    for row in batch.orderBy("seq").select(line).toLocalIterator():
-        print(row[0])
-
-
 def stream_console_preview(
     spark: SparkSession, data_dir: str, show: bool = True, run: StreamRun | None = None
 ) -> DataFrame:
@@ -480,11 +520,7 @@ def stream_console_preview(
 def stream_index_documents(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Index documents continuously: each id's last accepted version replaces its document."""
     run = run or StreamRun(spark, data_dir, "stream-index")
-    scanned = docs.scan_index(read_table(spark, data_dir, "index_docs")).where(
-        F.col("index_name") == docs.TRANSACTIONS_INDEX
-    )
-    store = document_store(spark, f"{run.tables}/index")
-    store.create_if_absent(docs.reencode_scanned(scanned))
+    store = open_index(spark, data_dir, f"{run.tables}/index")
     checkpoint = run.checkpoint("index")
     sink = upsert_each_batch(store, document_versions)
     run_until_caught_up(accepted_stream(run.stream()).writeStream.foreachBatch(sink), checkpoint)
@@ -583,43 +619,6 @@ def resume_after_stop(
     return transactions.merge()
 
 
-def added_day_amounts(earlier: DataFrame, tx: DataFrame) -> DataFrame:
-    """``earlier`` amounts per category and UTC day with those of ``tx`` added.
-
-    ``first_seq`` and ``version`` are the smallest and largest ``seq`` among the ``records``.
-    """
-    new = tx.select(
-        F.col("product_category").alias("category"), utc_date("transaction_date").alias("transaction_date"), as_amount("total_amount").alias("total"),
-        F.lit(1).cast("bigint").alias("records"), F.col("seq").alias("first_seq"), F.col("seq").alias("version"),
-    )
-    sums = [F.sum("total").alias("total"), F.sum("records").alias("records"), F.min("first_seq").alias("first_seq"), F.max("version").alias("version")]
-    keys = ["category", "transaction_date"]
-    return earlier.unionByName(new.groupBy(*keys).agg(*sums)).groupBy(*keys).agg(*sums)
-
-
-def totals_of_day_amounts(amounts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The category, day and month totals of amounts per category and day, as rows of their keyed tables."""
-    behind = [F.sum("total").alias("total_sales"), F.max("version").alias("version"), F.sum("records").alias("records")]
-    date = F.col("transaction_date")
-    return (
-        amounts.groupBy("category").agg(F.min_by("transaction_date", "first_seq").alias("transaction_date"), *behind),
-        amounts.groupBy("transaction_date").agg(*behind),
-        amounts.groupBy(F.year(date).alias("year"), F.month(date).alias("month")).agg(*behind),
-    )
-
-
-FANOUT_CARRIED = StructType(
-    [
-        StructField("category", StringType()),
-        StructField("transaction_date", DateType()),
-        StructField("total", DecimalType(38, 6)),
-        StructField("records", LongType()),
-        StructField("first_seq", LongType()),
-        StructField("version", LongType()),
-    ]
-)
-
-
 def sales_fanout(spark: SparkSession, data_dir: str, show: bool = True, run: StreamRun | None = None) -> DataFrame:
     """Run the whole application on one raw stream and report the rows each target holds.
 
@@ -630,11 +629,7 @@ def sales_fanout(spark: SparkSession, data_dir: str, show: bool = True, run: Str
     run = run or StreamRun(spark, data_dir, "fanout")
     transactions = run.target(TRANSACTIONS_TABLE)
     quarantine = run.table(QUARANTINE_LAYOUT)
-    scanned = docs.scan_index(read_table(spark, data_dir, "index_docs")).where(
-        F.col("index_name") == docs.TRANSACTIONS_INDEX
-    )
-    index = document_store(spark, f"{run.tables}/index")
-    index.create_if_absent(docs.reencode_scanned(scanned))
+    index = open_index(spark, data_dir, f"{run.tables}/index")
     category = run.target(CATEGORY_TOTALS_TABLE)
     day = run.target(DAY_TOTALS_TABLE)
     month = run.target(MONTH_TOTALS_TABLE)
@@ -647,7 +642,7 @@ def sales_fanout(spark: SparkSession, data_dir: str, show: bool = True, run: Str
         (index, document_versions, True),
     ]
     sinks = [(upsert_each_batch(table, rows), of_accepted) for table, rows, of_accepted in upserts]
-    amounts = Carried(spark, checkpoint, "amounts", FANOUT_CARRIED)
+    amounts = Carried(spark, checkpoint, "amounts", totals.DAY_AMOUNTS)
     to_totals = [upsert_each_batch(table) for table in (category, day, month)]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -656,8 +651,8 @@ def sales_fanout(spark: SparkSession, data_dir: str, show: bool = True, run: Str
             print_in_full(accepted, batch_id)
         for upsert, of_accepted in sinks:
             upsert(accepted if of_accepted else batch, batch_id)
-        amounts.leave(added_day_amounts(amounts.before(batch_id), accepted), batch_id)
-        for upsert, rows in zip(to_totals, totals_of_day_amounts(amounts.before(batch_id + 1))):
+        amounts.leave(totals.added_day_amounts(amounts.before(batch_id), accepted), batch_id)
+        for upsert, rows in zip(to_totals, totals.totals_of_day_amounts(amounts.before(batch_id + 1))):
             upsert(rows, batch_id)
 
     run_until_caught_up(decoded.writeStream.foreachBatch(on_stored_batch(sink)), checkpoint)

@@ -8,6 +8,8 @@ import re
 from datetime import datetime, timezone
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+
 FIELDS = [
     "transactionId", "productId", "productName", "productCategory", "productPrice", "productQuantity",
     "productBrand", "totalAmount", "currency", "customerId", "transactionDate", "paymentMethod",
@@ -73,7 +75,7 @@ def _date_ms(v):
     return ms
 
 
-def decode(value: bytes | None) -> dict | None:
+def decode(value: bytes | None, ignore_unknown: bool = False) -> dict | None:
     """The decoded record as a dict of camelCase fields, or None when rejected."""
     try:
         if value is None or len(value) == 0:
@@ -82,6 +84,8 @@ def decode(value: bytes | None) -> dict | None:
         obj, _ = json.JSONDecoder(parse_constant=_no_constants).raw_decode(text.lstrip(" \t\r\n"))
         if not isinstance(obj, dict):
             raise Reject("not an object")
+        if ignore_unknown:
+            obj = {name: obj[name] for name in obj if name in FIELDS}
         if set(obj) - set(FIELDS):
             raise Reject("unknown")
         for req in ("transactionId", "productCategory", "transactionDate"):
@@ -116,3 +120,15 @@ def decode(value: bytes | None) -> dict | None:
 
 def exact_sum(values) -> float:
     return float(sum((Decimal(repr(v)).quantize(Decimal("0.000001")) for v in values), Decimal(0)))
+
+
+def accepted_records(data_dir: str, ignore_unknown: bool = False) -> list[dict]:
+    """All accepted records of the stored messages in ``seq`` order, with ``seq`` and ``broker_ts``."""
+    rows = pq.read_table(f"{data_dir}/tx_messages.parquet", columns=["seq", "value", "broker_ts"]).to_pylist()
+    decoded = [(r, decode(r["value"], ignore_unknown)) for r in sorted(rows, key=lambda r: r["seq"])]
+    return [{**d, "seq": r["seq"], "broker_ts": r["broker_ts"]} for r, d in decoded if d]
+
+
+def latest_records(records: list[dict]) -> list[dict]:
+    """The record with the largest ``seq`` of each transaction id."""
+    return list({r["transactionId"]: r for r in sorted(records, key=lambda r: r["seq"])}.values())
