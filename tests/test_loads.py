@@ -3,9 +3,10 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from kassa.plans import loads, targets
+from kassa.plans import archive, loads, targets
 from kassa.schemas import DAY_TOTALS_TABLE, MONTH_TOTALS_TABLE, TRANSACTIONS_TABLE
 from kassa.sinks.keyed_table import KeyedTable
+from kassa.sources.tables import MESSAGE_COLUMNS, read_messages
 from tests import brute_force
 
 
@@ -70,3 +71,18 @@ def test_replayed_records_take_their_place_by_seq(spark, sf001, tmp_path):
     messages = pq.read_table(f"{sf001}/tx_messages.parquet", columns=["seq"]).num_rows
     assert left.count() == messages - len(now) and left.where("reject_reason is null").count() == 0
     assert _rows(loads.quarantine_replay(spark, sf001, str(tmp_path))) == sorted(map(repr, got.values()))
+
+
+def test_archive_holds_every_record_once(spark, sf0001, tmp_path):
+    messages = read_messages(spark, sf0001, MESSAGE_COLUMNS)
+    half = messages.where("seq % 2 = 0")
+    archive.archive_topic(spark, sf0001, str(tmp_path), half)
+    manifest = archive.archive_topic(spark, sf0001, str(tmp_path))
+    stored = archive.read_archive(spark, str(tmp_path))
+    assert _rows(stored.select(*MESSAGE_COLUMNS)) == _rows(messages)
+    want = defaultdict(list)
+    for r in pq.read_table(f"{sf0001}/tx_messages.parquet").to_pylist():
+        want[r["topic"], r["broker_ts"].date(), r["kafka_partition"]].append((r["kafka_offset"], len(r["value"] or b"")))
+    want = {(*k, len(v), min(v)[0], max(v)[0], sum(n for _, n in v)) for k, v in want.items()}
+    assert {tuple(r) for r in manifest.collect()} == want
+    assert {tuple(r) for r in archive.archive_topic(spark, sf0001, str(tmp_path)).collect()} == want
