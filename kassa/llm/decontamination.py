@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from kassa.llm.columns import unused_name
 from kassa.llm.words import WORD, words_of
 
-#: Item words in one automaton. More items make more automata, which are used one after another.
-AUTOMATON_WORDS = 100_000
+#: Item words in one automaton; more items make more automata. A worker keeps some of them, at about 80 MB each.
+AUTOMATON_WORDS, KEPT_AUTOMATA = 100_000, 4
+#: Where there are more, so many bytes of texts are read through one automaton before the next is built.
+LOAD_BYTES = 1 << 25
 _PAIR_SLOTS = 1 << 22
 _PAIR_FACTOR = 1_000_003
 
@@ -140,13 +142,26 @@ class PassageIndex:
         return hit, items
 
 
-@lru_cache(maxsize=1)
+def _loads(batches: Iterator[pd.Series], least_bytes: int) -> Iterator[list[list[bytes]]]:
+    """The texts of consecutive batches, together ``least_bytes`` or more (the last ones fewer)."""
+    held, size = [], 0
+    for batch in batches:
+        held.append([text or b"" for text in batch])
+        size += sum(map(len, held[-1]))
+        if size >= least_bytes:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+@lru_cache(maxsize=KEPT_AUTOMATA)
 def _index(block, window: int) -> PassageIndex:
     return PassageIndex(block.value, window)
 
 
 def _item_blocks(benchmark: DataFrame, item_id: str, text: str) -> list:
-    """The items' words, broadcast in blocks of bounded size."""
+    """The items' words, broadcast in blocks of bounded size, which executors fetch one by one and keep on disk if need be."""
     sc, blocks, held, size = benchmark.sparkSession.sparkContext, [], [], 0
     for item, content in benchmark.select(F.col(item_id).cast("string"), F.col(text).cast("binary")).toLocalIterator():
         words = words_of(bytes(content or b""))
@@ -207,9 +222,7 @@ def with_benchmark_passages(
                     found.append((hit, items))
         return found
 
-    @F.pandas_udf("n_words bigint, n_hit bigint, items array<string>, clean_text string")
-    def passages(texts: pd.Series) -> pd.DataFrame:
-        texts = [t or b"" for t in texts]
+    def passages_of(texts: list[bytes]) -> pd.DataFrame:
         found, cleaned = search(texts), {}
         left = {i: (texts[i], hit) for i, (hit, _) in enumerate(found) if clean and hit.any()}
         while left:  # cutting can bring words together that form a passage
@@ -225,6 +238,14 @@ def with_benchmark_passages(
             }
         )
 
+    @F.pandas_udf("n_words bigint, n_hit bigint, items array<string>, clean_text string")
+    def passages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for load in _loads(batches, LOAD_BYTES if len(blocks) > KEPT_AUTOMATA else 0):
+            found, at = passages_of([text for batch in load for text in batch]), 0
+            for batch in load:
+                yield found.iloc[at : at + len(batch)]
+                at += len(batch)
+
     # Spark copies a deterministic function into every filter on its result and would search twice.
     return docs.withColumn(out, passages.asNondeterministic()(F.col(text).cast("binary")))
 

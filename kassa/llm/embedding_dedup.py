@@ -6,8 +6,10 @@ many filters together, two unrelated ones hardly any.
 
 The directions form random product codes: the dimensions are cut into blocks, each
 block has its own random unit vectors, and every combination of one vector
-per block is a direction. So a code has a quarter of a million directions, and those
+per block is a direction. So a code has a quarter of a million directions or more, and those
 that a vector passes are decoded from its products with the few block vectors.
+The number of directions grows with the number of vectors. A filter then holds about as many
+unrelated vectors in a large table as in a small one, and the work per vector hardly grows.
 Directions of one code resemble each other, so a close pair that shares none of them
 by bad luck gets further chances in codes drawn independently.
 
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import ceil, log2
 from statistics import NormalDist
 
 import numpy as np
@@ -32,9 +35,12 @@ from kassa.llm.components import connected_components
 from kassa.llm.groups import in_block_pairs, whole_groups
 from kassa.session import materialize
 
-CODES, BLOCKS, BLOCK_VECTORS = 2, 2, 512
-#: Filters of each code that a vector passes on average, and those it gets at least, its strongest.
-PASSED, LEAST_PASSED = 32, 16
+CODES, BLOCKS = 2, 2
+#: Vectors in each block of a code for tables of up to so many rows. Four times the rows have twice the block vectors.
+BLOCK_VECTORS, BLOCK_VECTORS_ROWS = 512, 16_000
+#: Filters of each code that a vector passes on average, and how many more for each doubling of the block vectors: among more
+#: directions, close vectors share a smaller part of theirs. Each vector gets at least half as many, its strongest.
+PASSED, MORE_PASSED = 32, 8
 #: A filter with more vectors than this is compared in parts.
 BLOCK_ROWS = 2_000
 #: Filters with up to this many vectors are searched for a first close pair all at once.
@@ -42,12 +48,12 @@ SMALL_GROUP = 16
 
 
 @lru_cache(maxsize=8 * CODES)
-def _code(dimensions: int, number: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _code(dimensions: int, number: int, doublings: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Random unit vectors of each block of dimensions, and a rotation that spreads a vector over all blocks."""
-    rng = np.random.default_rng((dimensions, number))
+    rng = np.random.default_rng((dimensions, number, doublings))
     rotation = np.linalg.qr(rng.normal(size=(dimensions, dimensions)))[0]
     # In few dimensions many directions lie so close together that caps of a few of them get too narrow.
-    size = min(BLOCK_VECTORS, int(2 ** (dimensions / 4 + 3)))
+    size = min(BLOCK_VECTORS << doublings, int(2 ** min(dimensions / 4 + 3, 40)))
     blocks = []
     for part in np.array_split(np.arange(dimensions), min(BLOCKS, dimensions)):
         vectors = rng.normal(size=(size, len(part)))
@@ -56,16 +62,23 @@ def _code(dimensions: int, number: int) -> tuple[list[np.ndarray], np.ndarray]:
     return blocks, rotation
 
 
-def passed_filters(vectors: np.ndarray) -> list[np.ndarray]:
+def doublings_for(rows: int) -> int:
+    """How often the block vectors are doubled for a table of ``rows`` vectors."""
+    return max(0, ceil(log2(max(rows, 1) / BLOCK_VECTORS_ROWS) / 2))
+
+
+def passed_filters(vectors: np.ndarray, doublings: int = 0) -> list[np.ndarray]:
     """The sorted numbers of the filters that each unit vector (a row) passes, those of all codes."""
-    found = [_passed_in_code(vectors, number) for number in range(CODES)]
+    found = [_passed_in_code(vectors, number, doublings) for number in range(CODES)]
     return [np.concatenate(of_vector) for of_vector in zip(*found)]
 
 
-def _passed_in_code(vectors: np.ndarray, number: int) -> list[np.ndarray]:
+def _passed_in_code(vectors: np.ndarray, number: int, doublings: int) -> list[np.ndarray]:
     """The sorted numbers of the filters of one code that each unit vector passes; each code has its own range."""
     dimensions = vectors.shape[1]
-    blocks, rotation = _code(dimensions, number)
+    blocks, rotation = _code(dimensions, number, doublings)
+    passed = PASSED + MORE_PASSED * doublings
+    least_passed = passed // 2
     turned = vectors @ rotation
     ends = np.cumsum([b.shape[1] for b in blocks])
     products = [turned[:, e - b.shape[1] : e] @ b.T for b, e in zip(blocks, ends)]
@@ -80,13 +93,13 @@ def _passed_in_code(vectors: np.ndarray, number: int) -> list[np.ndarray]:
     first, second = sums(products[:half]), sums(products[half:])
     directions = first.shape[1] * second.shape[1]
     # Products with random directions are close to normal with variance 1 / dimensions.
-    share = min(0.5, PASSED / directions)
+    share = min(0.5, passed / directions)
     least = NormalDist().inv_cdf(1 - share) * np.sqrt(len(blocks) / dimensions)
     found = []
     for a, b in zip(first, second):
         # The strongest sums of both halves contain the strongest combinations.
-        top_a, top_b = (np.argsort(-x)[:LEAST_PASSED] for x in (a, b))
-        strongest = np.sort((a[top_a][:, None] + b[top_b]).ravel())[-min(LEAST_PASSED, directions) :][0]
+        top_a, top_b = (np.argsort(-x)[:least_passed] for x in (a, b))
+        strongest = np.sort((a[top_a][:, None] + b[top_b]).ravel())[-min(least_passed, directions) :][0]
         bar = min(least, strongest)
         some_a, some_b = np.flatnonzero(a >= bar - b.max()), np.flatnonzero(b >= bar - a.max())
         i, j = np.nonzero(a[some_a][:, None] + b[some_b] >= bar)
@@ -174,18 +187,21 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
         .agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    doublings = doublings_for(distinct.count())
+    part_rows = max(8, 500 >> doublings)
+    kind = np.int32 if doublings <= 6 else np.int64  # holds the number of each filter
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, same in batch.groupby(batch["embedding"].map(len)):
-                for start in range(0, len(same), 500):
-                    part = same.iloc[start : start + 500]
+                for start in range(0, len(same), part_rows):
+                    part = same.iloc[start : start + part_rows]
                     units = np.stack(part["embedding"])
                     units = units / np.abs(units).max(axis=1, keepdims=True)
                     units /= np.linalg.norm(units, axis=1, keepdims=True)
-                    filters = passed_filters(units)
+                    filters = passed_filters(units, doublings)
                     count = [len(f) for f in filters]
-                    out = part[["node", "copies"]].assign(unit=[u.tobytes() for u in units], filters=[f.astype(np.int32).tobytes() for f in filters])
+                    out = part[["node", "copies"]].assign(unit=[u.tobytes() for u in units], filters=[f.astype(kind).tobytes() for f in filters])
                     yield out.loc[out.index.repeat(count)].assign(filter=np.concatenate(filters), size=size)
 
     passed = distinct.select("node", "copies", "embedding").mapInPandas(
@@ -201,7 +217,7 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
                     group = rows.iloc[i + k : i + m]
                     side = ((group["own"] == group["hi"]) & (group["lo"] != group["hi"])).to_numpy()
                     nodes = group["node"].to_numpy()
-                    links, connecting = _compare(units[k:m], group["copies"].to_numpy(), [np.frombuffer(f, np.int32) for f in group["filters"]], group["filter"].iloc[0], side, least_cosine)
+                    links, connecting = _compare(units[k:m], group["copies"].to_numpy(), [np.frombuffer(f, kind) for f in group["filters"]], group["filter"].iloc[0], side, least_cosine)
                     some = links > 0
                     yield pd.DataFrame({"node": nodes[some], "other": nodes[some], "links": links[some].astype(int)})
                     if connecting:

@@ -2,11 +2,13 @@
 
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,9 +33,17 @@ def odd_docs(spark):
     return rows
 
 
+def fingerprint(text):
+    """Each bit that over half of the hashed three-word shingles have set."""
+    found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    shingles = [" ".join(found[i : i + 3]) for i in range(max(1, len(found) - 2))] if found else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 def test_near_duplicate_groups_match_brute_force(spark, odd_docs):
     got = simhash.near_duplicate_groups(spark.createDataFrame(odd_docs, DOCS)).collect()
-    prints = [(i, simhash.fingerprint((t or "").encode())) for i, t, _ in odd_docs]
+    prints = [(i, fingerprint(t or "")) for i, t, _ in odd_docs]
     root = {p: p for _, p in prints}
 
     def find(p):
@@ -167,12 +177,14 @@ def test_largest_shard_is_as_small_as_possible(spark, odd_docs, shards):
     assert max(size.values()) == best
 
 
-def test_benchmark_passages_match_brute_force(spark):
+@pytest.mark.parametrize("automaton_words", [100_000, 15])
+def test_benchmark_passages_match_brute_force(spark, monkeypatch, automaton_words):
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", automaton_words)
     rng = random.Random(5)
     items = [(i, words(rng, rng.choice([0, 1, 2, 6, 12]), "ab")) for i in range(12)] + [(None, "zz yy xx"), (3, "qq"), (50, None)]
     docs = [(i, words(rng, rng.randint(0, 80), "ab"), "x") for i in range(40)] + [(99, None, "x"), (98, "ZZ, yy--XX!", "x")]
     table, benchmark = spark.createDataFrame(docs, "doc_id long, text string, benchmark string"), spark.createDataFrame(items, "item_id long, text string")
-    split = lambda t: decontamination.words_of((t or "").encode())
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     windows = defaultdict(set)
     for i, text in items:
         w = split(text)
@@ -194,6 +206,13 @@ def test_benchmark_passages_match_brute_force(spark):
     assert left == 0
 
 
+def test_many_batches_are_read_through_one_automaton_before_the_next():
+    batches = [[b"x" * 10] * 3, [None], [b"y" * 100], [b"z"]]
+    assert [len(load) for load in decontamination._loads(iter(batches), 1_000)] == [4]
+    assert [len(load) for load in decontamination._loads(iter(batches), 120)] == [3, 1]
+    assert list(decontamination._loads(iter(batches), 0)) == [[[t or b"" for t in b]] for b in batches]
+
+
 def test_empty_benchmark_marks_nothing(spark, odd_docs):
     docs = spark.createDataFrame(odd_docs, DOCS)
     none = spark.createDataFrame([], "item_id long, text string")
