@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.schemas import COLUMN_NAMES
+from kassa.schemas import COLUMN_NAMES, TRANSACTION_FIELDS
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: str, *then_by: str) -> DataFrame:
@@ -45,16 +45,19 @@ def resent_transactions(tx: DataFrame) -> DataFrame:
     """Transaction ids sent more than once, and whether later sends changed the content.
 
     ``versions`` counts distinct tuples of the eleven other fields, with nulls
-    equal to each other.
+    equal to each other. The shuffle carries a digest of them.
     """
-    others = [c for c in COLUMN_NAMES if c != "transaction_id"]
+    # A sum with 0.0 makes -0.0 equal to it.
+    others = [F.col(c) + 0.0 if t.typeName() == "double" else F.col(c) for _, c, t in TRANSACTION_FIELDS if c != "transaction_id"]
+    content = F.unhex(F.sha2(F.to_json(F.array(*[F.struct(c.cast("string")) for c in others]), {"ignoreNullFields": "false"}), 256))
     return (
-        tx.groupBy("transaction_id")
+        tx.select("transaction_id", "seq", content.alias("content"))
+        .groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("sends"),
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
-            F.count_distinct(F.struct(*others)).cast("bigint").alias("versions"),
+            F.count_distinct("content").cast("bigint").alias("versions"),
         )
         .where(F.col("sends") >= 2)
         .withColumn("changed", F.col("versions") > 1)
