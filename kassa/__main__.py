@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    from kassa.plans import decoding, documents, reports, targets, totals
+    from kassa.plans import archive, decoding, documents, loads, reports, targets, totals
     from kassa.streaming import jobs as streams
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (decoding, totals, reports, documents, targets, streams):
+    for module in (decoding, totals, reports, documents, targets, loads, archive, streams):
         for name in dir(module):
             fn = getattr(module, name)
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
@@ -37,7 +37,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for name in ("upsert_transactions", "upsert_sales_per_category", "upsert_sales_per_day",
                  "upsert_sales_per_day_as_coded", "upsert_sales_per_month"):
         found[name] = getattr(targets, name)
-    for helper in ("accepted", "index_dump"):
+    for helper in ("accepted", "index_dump", "open_index"):
         found.pop(helper, None)
     return found
 
