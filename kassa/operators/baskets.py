@@ -15,6 +15,8 @@ from kassa.session import materialize
 
 #: Products of one customer that are paired in one task.
 BLOCK_PRODUCTS = 1_000
+#: Added to a product's customers, so that one with only a few of them says little about others.
+DOUBTED_CUSTOMERS = 20
 
 
 def purchases(tx: DataFrame) -> DataFrame:
@@ -59,24 +61,23 @@ def customers_also_bought(tx: DataFrame, most: int = 10) -> DataFrame:
 def recommend_products(bought: DataFrame, most: int = 10, neighbours: int = 50) -> DataFrame:
     """``(customer_id, rank, product_id, score)``: the ``most`` promising products that each customer has not bought.
 
-    ``bought`` has the purchases, as ``purchases`` gives them. Two products are similar if more customers bought both than their
-    popularity explains (the cosine of their customers). A product's score is its similarity to the customer's
-    products, summed over the ``neighbours`` most similar ones of each. A customer whose products have no
-    neighbours gets no row.
+    ``bought`` has the purchases, as ``purchases`` gives them. A product speaks for another by the share of its customers who
+    bought the other too, so popular products count as far as nothing more particular is known. A score is the
+    sum of these shares over the customer's products, each of which speaks for its ``neighbours`` strongest others. A
+    customer whose products have no neighbours gets no row.
     """
     customers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     similar = (
         shared_customers(bought)
         .join(customers, "product_id")
-        .join(customers.select(F.col("product_id").alias("also_bought_id"), F.col("n").alias("m")), "also_bought_id")
-        .select("product_id", "also_bought_id", (F.col("shared_customers") / F.sqrt(F.col("n") * F.col("m"))).alias("similarity"))
+        .select("product_id", "also_bought_id", (F.col("shared_customers") / (F.col("n") + DOUBTED_CUSTOMERS)).alias("share"))
     )
-    nearest = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "also_bought_id")
+    nearest = Window.partitionBy("product_id").orderBy(F.desc("share"), "also_bought_id")
     similar = similar.withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= neighbours)
     scored = (
         bought.join(similar, "product_id")
         .groupBy("customer_id", F.col("also_bought_id").alias("product_id"))
-        .agg(F.sum(F.col("similarity").cast("decimal(20,12)")).cast("double").alias("score"))
+        .agg(F.sum(F.col("share").cast("decimal(20,12)")).cast("double").alias("score"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
     )
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
