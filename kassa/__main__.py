@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    from kassa.plans import archive, decoding, documents, loads, reports, targets, totals
+    from kassa.plans import archive, decoding, documents, loads, mart, reports, targets, totals, upkeep
+    from kassa.streaming import alerts
     from kassa.streaming import jobs as streams
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (decoding, totals, reports, documents, targets, loads, archive, streams):
+    for module in (decoding, totals, reports, documents, targets, loads, archive, mart, upkeep, streams, alerts):
         for name in dir(module):
             fn = getattr(module, name)
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:

@@ -110,14 +110,8 @@ def reindex_date_iso(docs: DataFrame) -> DataFrame:
     return reindex_dates(docs, ISO_DATE_INDEX, date_iso)
 
 
-def reconcile_index_with_table(table: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Per transaction id on either side: where it is and whether both copies agree.
-
-    ``table`` holds the transactions table's current rows; ``scanned`` the
-    typed documents of the ``transactions`` index. Strings compare exactly,
-    numbers by value, the date as epoch milliseconds; nulls equal nulls and a
-    missing field counts as null.
-    """
+def _side_by_side(table: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Table rows (``t_`` columns) beside documents (``i_`` columns) of the same id, and whether they hold the ``same``."""
     t = table.select(
         F.col("transaction_id").alias("_tid"),
         *[F.col(c).alias(f"t_{c}") for _, c, _ in TRANSACTION_FIELDS if c != "transaction_date"],
@@ -130,19 +124,59 @@ def reconcile_index_with_table(table: DataFrame, scanned: DataFrame) -> DataFram
         number_millis(F.col("transaction_date_raw")).alias("i_transaction_date"),
         F.lit(True).alias("in_index"),
     )
-    joined = t.join(i, t["_tid"] == i["_iid"], "full_outer")
     same = F.lit(True)
     for _, c, _ in TRANSACTION_FIELDS:
         same = same & F.col(f"t_{c}").eqNullSafe(F.col(f"i_{c}"))
     both = F.col("in_table").isNotNull() & F.col("in_index").isNotNull()
-    return joined.select(
+    return t.join(i, t["_tid"] == i["_iid"], "full_outer").withColumn("same", F.when(both, same))
+
+
+def reconcile_index_with_table(table: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Per transaction id on either side: where it is and whether both copies agree.
+
+    ``table`` holds the transactions table's current rows; ``scanned`` the
+    typed documents of the ``transactions`` index. Strings compare exactly,
+    numbers by value, the date as epoch milliseconds; nulls equal nulls and a
+    missing field counts as null.
+    """
+    return _side_by_side(table, scanned).select(
         F.coalesce("_tid", "_iid").alias("transaction_id"),
         F.coalesce("in_table", F.lit(False)).alias("in_table"),
         F.coalesce("in_index", F.lit(False)).alias("in_index"),
-        F.when(both, same).alias("same_content"),
+        F.col("same").alias("same_content"),
+    )
+
+
+def index_requests(table: DataFrame, scanned: DataFrame) -> DataFrame:
+    """What an index needs to hold exactly the rows of ``table``: ``(action, _index, _id, _source)``.
+
+    ``index`` sends a document that is absent or differs, ``delete`` removes one that the table lacks. Both sides are compared as in
+    ``reconcile_index_with_table``.
+    """
+    orphan = F.col("in_table").isNull()
+    source = source_json({p: F.col(f"t_{c}") for p, c, _ in TRANSACTION_FIELDS})
+    return _side_by_side(table, scanned).where(~F.coalesce("same", F.lit(False))).select(
+        F.when(orphan, "delete").otherwise("index").alias("action"),
+        F.lit(TRANSACTIONS_INDEX).alias("_index"),
+        F.coalesce("_tid", "_iid").alias("_id"),
+        F.when(~orphan, source).alias("_source"),
     )
 
 
+# The top-level customer member of a flat document: its name, then its value.
+_CUSTOMER_MEMBER = r'([{,]\s*"customerId"\s*:\s*)("(?:[^"\\]|\\.)*+"|[^"\s,}][^,}]*)'
+
+
+def customer_of(source: Column | str) -> Column:
+    """The customer id in a document."""
+    return F.from_json(source, "customerId string")["customerId"]
+
+
+def without_customer(source: Column | str) -> Column:
+    """A document with its customer id set to null and every other byte as it was."""
+    return F.regexp_replace(source, _CUSTOMER_MEMBER, "$1null")
+
+
 def transaction_date_forms(tx: DataFrame) -> DataFrame:
     """Each record's time in every form the targets use: epoch milliseconds, UTC date, year and month, readable and ISO text."""
     return tx.select(

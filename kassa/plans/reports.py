@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import analytics, baskets, forecast, latest, offsets, prices, reconcile, sketches, totals
+from kassa.operators import analytics, baskets, closings, forecast, latest, offsets, prices, reconcile, sketches, totals
 from kassa.plans.totals import accepted
 from kassa.session import materialize
 from kassa.sources.tables import read_messages, read_table
@@ -38,6 +38,11 @@ def dedup_sales_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.dedup_sales_per_month(latest.latest_transactions(accepted(spark, data_dir)))
 
 
+def sales_known_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's sales as known at the end of every month since, to explain how closed books changed."""
+    return closings.sales_known_at_month_end(accepted(spark, data_dir, "broker_ts"))
+
+
 def amount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.amount_mismatch(accepted(spark, data_dir))
 

@@ -30,23 +30,28 @@ def document_fields(docs: DataFrame) -> DataFrame:
     )
 
 
-def write_documents(docs: DataFrame, nodes: str, bulk_actions: int = 1000, **options: str) -> None:
-    """Index ``docs`` (``_index, _id, _source``) by id, each in the index it names."""
+def _send(rows: DataFrame, nodes: str, operation: str, bulk_actions: int, options: dict[str, str]) -> None:
     writer = (
-        document_fields(docs)
-        .write.format(CONNECTOR)
+        rows.write.format(CONNECTOR)
         .option("es.nodes", nodes)
         .option("es.resource", "{index_name}")
         .option("es.mapping.id", "doc_id")
         .option("es.mapping.exclude", "index_name,doc_id")
         .option("es.spark.dataframe.write.null", "true")
-        .option("es.write.operation", "index")
+        .option("es.write.operation", operation)
         .option("es.batch.size.entries", str(bulk_actions))
-        .mode("append")
     )
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save()
+    writer.options(**options).mode("append").save()
+
+
+def write_documents(docs: DataFrame, nodes: str, bulk_actions: int = 1000, **options: str) -> None:
+    """Index ``docs`` (``_index, _id, _source``) by id, each in the index it names."""
+    _send(document_fields(docs), nodes, "index", bulk_actions, options)
+
+
+def delete_documents(docs: DataFrame, nodes: str, bulk_actions: int = 1000, **options: str) -> None:
+    """Delete the documents with the ids of ``docs`` (``_index, _id``), each from the index it names."""
+    _send(docs.select(F.col("_index").alias("index_name"), F.col("_id").alias("doc_id")), nodes, "delete", bulk_actions, options)
 
 
 def read_documents(spark: SparkSession, nodes: str, index: str, **options: str) -> DataFrame:

@@ -167,14 +167,25 @@ class Carried:
     A batch that is delivered again starts from what the batch before it left and leaves the same rows.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str, name: str, schema: StructType, max_files: int | None = 1):
-        """``max_files`` caps the files of one batch; None suits rows that grow with the data."""
-        self.spark, self.folder, self.schema, self.max_files = spark, f"{checkpoint}/carried/{name}", schema, max_files
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, name: str, schema: StructType, max_files: int | None = 1, whole_every: int = 1
+    ):
+        """``max_files`` caps the files of one batch; None suits rows that grow with the data.
+
+        Where a batch changes few of many rows, only one in ``whole_every`` batches leaves them all (``is_whole``). The others
+        leave what they changed, and ``before`` gives old and new rows.
+        """
+        self.spark, self.folder, self.schema = spark, f"{checkpoint}/carried/{name}", schema
+        self.max_files, self.whole_every = max_files, whole_every
+
+    def is_whole(self, batch_id: int) -> bool:
+        return batch_id % self.whole_every == 0
 
     def before(self, batch_id: int) -> DataFrame:
         if batch_id == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/after={batch_id - 1}").distinct()
+        whole = (batch_id - 1) // self.whole_every * self.whole_every
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/after={n}" for n in range(whole, batch_id)]).distinct()
 
     def leave(self, rows: DataFrame, batch_id: int) -> None:
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
