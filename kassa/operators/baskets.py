@@ -16,7 +16,7 @@ from kassa.session import materialize
 #: Products of one customer that are paired in one task.
 BLOCK_PRODUCTS = 1_000
 #: Added to a product's customers, so that one with only a few of them says little about others.
-DOUBTED_CUSTOMERS = 20
+DOUBTED_CUSTOMERS = 100
 
 
 def purchases(tx: DataFrame) -> DataFrame:
@@ -62,23 +62,32 @@ def recommend_products(bought: DataFrame, most: int = 10, neighbours: int = 50)
     """``(customer_id, rank, product_id, score)``: the ``most`` promising products that each customer has not bought.
 
     ``bought`` has the purchases, as ``purchases`` gives them. A product speaks for another by the share of its customers who
-    bought the other too, so popular products count as far as nothing more particular is known. A score is the
-    sum of these shares over the customer's products, each of which speaks for its ``neighbours`` strongest others. A
-    customer whose products have no neighbours gets no row.
+    bought the other too. The fewer customers it has, the more this share is drawn towards that of all customers, so popularity
+    decides where nothing more particular is known. A score is the sum of these shares over the customer's products, each
+    of which speaks for its ``neighbours`` strongest others. A customer whose products have no neighbours gets no row.
     """
+    doubted = F.lit(DOUBTED_CUSTOMERS)
+    everyone = bought.agg(F.approx_count_distinct("customer_id")).scalar()
     customers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    popular = customers.select(F.col("product_id").alias("also_bought_id"), (F.col("n") / everyone).alias("popularity"))
     similar = (
         shared_customers(bought)
         .join(customers, "product_id")
-        .select("product_id", "also_bought_id", (F.col("shared_customers") / (F.col("n") + DOUBTED_CUSTOMERS)).alias("share"))
+        .join(popular, "also_bought_id")
+        .select("product_id", "also_bought_id", "popularity", (F.col("shared_customers") / (F.col("n") + doubted)).alias("share"), (doubted / (F.col("n") + doubted)).alias("doubt"))
     )
-    nearest = Window.partitionBy("product_id").orderBy(F.desc("share"), "also_bought_id")
+    nearest = Window.partitionBy("product_id").orderBy(F.desc(F.col("share") + F.col("doubt") * F.col("popularity")), "also_bought_id")
     similar = similar.withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= neighbours)
+    exact = lambda share: F.sum(share.cast("decimal(20,12)")).cast("double")
+    # What all of a customer's products leave to popularity, those that don't speak for a candidate too.
+    doubts = bought.join(customers, "product_id").groupBy("customer_id").agg(exact(doubted / (F.col("n") + doubted)).alias("doubt"))
     scored = (
         bought.join(similar, "product_id")
         .groupBy("customer_id", F.col("also_bought_id").alias("product_id"))
-        .agg(F.sum(F.col("share").cast("decimal(20,12)")).cast("double").alias("score"))
+        .agg(exact(F.col("share")).alias("shares"), F.max("popularity").alias("popularity"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
+        .join(doubts, "customer_id")
+        .withColumn("score", F.col("shares") + F.col("doubt") * F.col("popularity"))
     )
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")
