@@ -100,6 +100,22 @@ def test_replay_log_keeps_order_and_grows_by_files(spark, sf0001, tmp_path):
     assert all(max(a) < min(b) for a, b in zip(ranges, ranges[1:]))
 
 
+def test_a_large_micro_batch_is_read_by_several_tasks(spark, tmp_path):
+    from kassa.schemas import RAW_MESSAGE_SCHEMA
+    from kassa.sources.streams import replay_stream, write_replay_log
+
+    columns = [f"CAST({'id' if f.name == 'seq' else 'null'} AS {f.dataType.simpleString()}) AS {f.name}" for f in RAW_MESSAGE_SCHEMA]
+    write_replay_log(spark.range(200_000).selectExpr(*columns), str(tmp_path / "log"), batch_rows=100_000)
+    batches = []
+
+    def sink(batch, batch_id):
+        batches.append((batch.selectExpr("input_file_name()").distinct().count(), batch.count(), batch.agg({"seq": "max"}).first()[0]))
+
+    jobs.run_until_caught_up(replay_stream(spark, str(tmp_path / "log"), 100_000).writeStream.foreachBatch(sink), str(tmp_path / "check"))
+    assert len(batches) == 2 and sum(rows for _, rows, _ in batches) == 200_000
+    assert all(files > 1 for files, _, _ in batches) and batches[0][2] < batches[1][2]
+
+
 def test_jobs_go_on_with_a_given_stream_where_they_stopped(spark, sf0001, tmp_path):
     from kassa.schemas import RAW_MESSAGE_SCHEMA
     from kassa.sources.tables import MESSAGE_COLUMNS, read_messages
