@@ -8,15 +8,17 @@ from kassa.schemas import DAY_TOTALS_TABLE, MONTH_TOTALS_TABLE, TRANSACTIONS_TAB
 from kassa.sinks.keyed_table import KeyedTable
 from kassa.sources.tables import MESSAGE_COLUMNS, read_messages
 from tests import brute_force
+from tests.test_streaming import _printed
 
 
 def _rows(df):
     return sorted(map(repr, df.collect()))
 
 
-def test_yearly_loads_keep_a_journal_and_end_like_one_load(spark, sf0001, tmp_path, capsys):
+def test_yearly_loads_keep_a_journal_and_end_like_one_load(spark, sf0001, tmp_path, tmp_path_factory):
     journal = loads.scheduled_loads(spark, sf0001, folder=str(tmp_path))
-    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    code = "from kassa.plans import loads; loads.scheduled_loads(spark, sys.argv[2])"
+    by_driver, printed = _printed(code, str(tmp_path_factory.mktemp("console")), sf0001)
     found = {r["run_start"].year: r for r in journal.collect()}
 
     messages = pq.read_table(f"{sf0001}/tx_messages.parquet", columns=["broker_ts"])["broker_ts"].to_pylist()
@@ -33,7 +35,7 @@ def test_yearly_loads_keep_a_journal_and_end_like_one_load(spark, sf0001, tmp_pa
         assert tuple(found[year][1:7]) == want
         assert found[year]["sales_to_date"] == brute_force.exact_sum(so_far)
         held |= ids
-    assert len(printed) == len(so_far)
+    assert len(printed) == len(so_far) and by_driver == []
 
     tables = {
         TRANSACTIONS_TABLE: targets.upsert_transactions,
