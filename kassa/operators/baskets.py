@@ -6,7 +6,7 @@ compare exactly; rows without a customer or product take no part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.dates import utc_date
@@ -17,6 +17,12 @@ from kassa.session import materialize
 BLOCK_PRODUCTS = 1_000
 #: Added to a product's customers, so that one with only a few of them says little about others.
 DOUBTED_CUSTOMERS = 100
+#: Purchases whose candidates one task scores; each brings as many as its product has neighbours.
+PURCHASES_PER_TASK = 50_000
+#: Up to so many neighbours of all products together are sent to every task (about 50 bytes each).
+BROADCAST_NEIGHBOURS = 1_000_000
+#: Shares are added up as whole numbers of this fraction, so their order doesn't matter.
+UNIT = 1_000_000_000_000
 
 
 def purchases(tx: DataFrame) -> DataFrame:
@@ -58,6 +64,10 @@ def customers_also_bought(tx: DataFrame, most: int = 10) -> DataFrame:
     )
 
 
+def _units(share: str) -> Column:
+    return (F.col(share).cast("decimal(20,12)") * UNIT).cast("bigint")
+
+
 def recommend_products(bought: DataFrame, most: int = 10, neighbours: int = 50) -> DataFrame:
     """``(customer_id, rank, product_id, score)``: the ``most`` promising products that each customer has not bought.
 
@@ -68,29 +78,48 @@ def recommend_products(bought: DataFrame, most: int = 10, neighbours: int = 50)
     """
     doubted = F.lit(DOUBTED_CUSTOMERS)
     everyone = bought.agg(F.approx_count_distinct("customer_id")).scalar()
-    customers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    popular = customers.select(F.col("product_id").alias("also_bought_id"), (F.col("n") / everyone).alias("popularity"))
+    counted = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    # Numbers in the order of the ids, so ties fall as by id; counting and sorting them is much cheaper.
+    products = materialize(
+        counted.repartitionByRange("product_id")
+        .sortWithinPartitions("product_id")
+        .select("product_id", F.monotonically_increasing_id().alias("number"), "n", (doubted / (F.col("n") + doubted)).alias("doubt"), (F.col("n") / everyone).alias("popularity"))
+    )
+    known = products.select(F.col("number").alias("product_id"), "n", "doubt")
+    popular = products.select(F.col("number").alias("also_bought_id"), "popularity")
+    numbered = materialize(bought.join(products, "product_id").select("customer_id", F.col("number").alias("product_id")))
     similar = (
-        shared_customers(bought)
-        .join(customers, "product_id")
+        shared_customers(numbered)
+        .join(known, "product_id")
         .join(popular, "also_bought_id")
-        .select("product_id", "also_bought_id", "popularity", (F.col("shared_customers") / (F.col("n") + doubted)).alias("share"), (doubted / (F.col("n") + doubted)).alias("doubt"))
+        .select("product_id", "also_bought_id", "popularity", (F.col("shared_customers") / (F.col("n") + doubted)).alias("share"), "doubt")
     )
     nearest = Window.partitionBy("product_id").orderBy(F.desc(F.col("share") + F.col("doubt") * F.col("popularity")), "also_bought_id")
     similar = similar.withColumn("at", F.row_number().over(nearest)).where(F.col("at") <= neighbours)
-    exact = lambda share: F.sum(share.cast("decimal(20,12)")).cast("double")
+    # Every product also names itself, which takes it off the list of those who have it.
+    other = F.struct("also_bought_id", _units("share").alias("share"), "popularity", F.lit(False).alias("owned"))
+    itself = F.struct(F.col("product_id").alias("also_bought_id"), F.lit(0).cast("bigint").alias("share"), F.lit(0.0).alias("popularity"), F.lit(True).alias("owned"))
+    speaks_for = similar.groupBy("product_id").agg(F.collect_list(other).alias("others")).select("product_id", F.array_append("others", itself).alias("others"))
+    if products.count() * neighbours <= BROADCAST_NEIGHBOURS:
+        speaks_for = F.broadcast(speaks_for)
+    # A customer's products stay together from here on, and so do the many more candidates that they speak for.
+    parts = -(-numbered.count() // PURCHASES_PER_TASK) or 1
     # What all of a customer's products leave to popularity, those that don't speak for a candidate too.
-    doubts = bought.join(customers, "product_id").groupBy("customer_id").agg(exact(doubted / (F.col("n") + doubted)).alias("doubt"))
+    doubt = F.sum(_units("doubt")).over(Window.partitionBy("customer_id")) / UNIT
     scored = (
-        bought.join(similar, "product_id")
-        .groupBy("customer_id", F.col("also_bought_id").alias("product_id"))
-        .agg(exact(F.col("share")).alias("shares"), F.max("popularity").alias("popularity"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-        .join(doubts, "customer_id")
-        .withColumn("score", F.col("shares") + F.col("doubt") * F.col("popularity"))
+        numbered.join(known, "product_id")
+        .repartition(parts, "customer_id")
+        .select("customer_id", "product_id", doubt.alias("doubt"))
+        .join(speaks_for, "product_id")
+        .select("customer_id", "doubt", F.inline("others"))
+        .groupBy("customer_id", "doubt", "also_bought_id")
+        .agg(F.sum("share").alias("shares"), F.max("popularity").alias("popularity"), F.bool_or("owned").alias("owned"))
+        .where("not owned")
+        .select("customer_id", F.col("also_bought_id").alias("number"), (F.col("shares") / UNIT + F.col("doubt") * F.col("popularity")).alias("score"))
     )
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "number")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    return ranked.join(products, "number").select("customer_id", "rank", "product_id", "score")
 
 
 def customer_retention(tx: DataFrame) -> DataFrame:

@@ -110,6 +110,17 @@ def test_recommendations_find_held_out_purchases_better_than_popularity(spark):
     assert hits > 0.8 * held_out.count() > 2 * by_popularity
 
 
+def test_candidates_are_added_up_where_the_purchases_are(spark):
+    # Made-up purchases. Customer a has all that b has, and c's product has no neighbours.
+    bought = materialize(spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "z"), ("b", "x"), ("c", "w")], "customer_id string, product_id string"))
+    found = baskets.recommend_products(bought)
+    # x has 2 customers of 3, and 1 of them bought y; the rest of x's say goes to the popularity of y. The same holds for z.
+    score = pytest.approx(1 / 102 + 100 / 102 * (1 / 3), abs=1e-9)
+    assert sorted(map(tuple, found.collect())) == [("b", 1, "y", score), ("b", 2, "z", score)]
+    above = found._jdf.queryExecution().executedPlan().toString().split("Generate inline")[0]
+    assert "Exchange hashpartitioning(customer_id" not in above
+
+
 def test_repeats_are_dropped_alike_for_every_split(spark, sf0001):
     rows = pq.read_table(f"{sf0001}/tx_messages.parquet").to_pylist()
     last, want = {}, defaultdict(lambda: [0, 0, []])
