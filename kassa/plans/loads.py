@@ -122,24 +122,29 @@ class ScheduledLoads:
 
     def _figures(self, run_start, decoded: DataFrame, accepted: DataFrame) -> DataFrame:
         """The journal's row for a run that has not touched the transactions table yet."""
-        count = F.count(F.lit(1))
-        before = self.transactions.read().select("transaction_id", F.lit(True).alias("held"))
-        ids = accepted.select("transaction_id").distinct().join(before, "transaction_id", "left")
-        known = ids.agg(F.count_if(F.col("held").isNull()).alias("inserted"), F.count("held").alias("replaced"))
-        sales = self.amounts.read().where(F.col("run_start") <= F.lit(run_start)).agg(F.coalesce(F.sum("total").cast("double"), F.lit(0.0)))
-        return decoded.agg(
+        ids = id_figures(self.transactions.read(), accepted)
+        sales = self.amounts.read().where(F.col("run_start") <= F.lit(run_start)).agg(F.coalesce(F.sum("total").cast("double"), F.lit(0.0)).alias("sales_to_date"))
+        messages = decoded.agg(
             F.lit(run_start).alias("run_start"),
-            count.alias("messages"),
+            F.count(F.lit(1)).alias("messages"),
             F.count_if("accepted").alias("accepted"),
             F.count_if(~F.col("accepted")).alias("rejected"),
-        ).withColumns(
-            {
-                "inserted": known.select("inserted").scalar(),
-                "replaced": known.select("replaced").scalar(),
-                "table_rows": before.agg(count).scalar() + known.select("inserted").scalar(),
-                "sales_to_date": sales.scalar(),
-            }
         )
+        # One row each.
+        return messages.crossJoin(ids).crossJoin(sales)
+
+
+def id_figures(table: DataFrame, accepted: DataFrame) -> DataFrame:
+    """One row: how many ids of ``accepted`` the transactions ``table`` lacks or holds, and its rows with those it lacks.
+
+    The ids are grouped and not joined, since a join may send all ids of a table to the driver and on to every task.
+    """
+    held = table.select("transaction_id", F.lit(True).alias("held"), F.lit(False).alias("sent"))
+    sent = accepted.select("transaction_id", F.lit(False).alias("held"), F.lit(True).alias("sent"))
+    ids = held.unionByName(sent).groupBy("transaction_id").agg(F.bool_or("held").alias("held"), F.bool_or("sent").alias("sent"))
+    return ids.agg(
+        F.count_if(~F.col("held")).alias("inserted"), F.count_if(F.col("held") & F.col("sent")).alias("replaced"), F.count(F.lit(1)).alias("table_rows")
+    )
 
 
 def scheduled_loads(

@@ -88,3 +88,10 @@ def test_archive_holds_every_record_once(spark, sf0001, tmp_path):
     want = {(*k, len(v), min(v)[0], max(v)[0], sum(n for _, n in v)) for k, v in want.items()}
     assert {tuple(r) for r in manifest.collect()} == want
     assert {tuple(r) for r in archive.archive_topic(spark, sf0001, str(tmp_path)).collect()} == want
+
+
+def test_ids_are_counted_without_sending_them_to_the_driver(spark):
+    table = spark.createDataFrame([("a",), ("b",), ("c",)], "transaction_id string")
+    figures = loads.id_figures(table, spark.createDataFrame([("b",), ("d",), ("b",), ("e",), ("d",)], "transaction_id string"))
+    assert [row.asDict() for row in figures.collect()] == [{"inserted": 2, "replaced": 1, "table_rows": 5}]
+    assert "Broadcast" not in figures._jdf.queryExecution().executedPlan().toString()
