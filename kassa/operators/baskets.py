@@ -103,7 +103,7 @@ def recommend_products(bought: DataFrame, most: int = 10, neighbours: int = 50)
     if products.count() * neighbours <= BROADCAST_NEIGHBOURS:
         speaks_for = F.broadcast(speaks_for)
     # A customer's products stay together from here on, and so do the many more candidates that they speak for.
-    parts = -(-numbered.count() // PURCHASES_PER_TASK) or 1
+    parts = 2 + numbered.count() // PURCHASES_PER_TASK
     # What all of a customer's products leave to popularity, those that don't speak for a candidate too.
     doubt = F.sum(_units("doubt")).over(Window.partitionBy("customer_id")) / UNIT
     scored = (
