@@ -164,6 +164,15 @@ def test_fanout_fills_every_target(spark, sf0001):
     assert counts["quarantine"] > 0 and counts["index"] > 0
 
 
+def test_fanout_keeps_the_latest_version_of_every_id(spark, sf0001, tmp_path):
+    from kassa.plans.documents import document_store, index_transactions
+
+    run = jobs.StreamRun(spark, sf0001, batch_rows=300, folder=str(tmp_path))
+    jobs.sales_fanout(spark, sf0001, show=False, run=run)
+    assert _sorted_rows(targets.scan_table(spark, str(tmp_path), "transactions")) == _sorted_rows(targets.upsert_transactions(spark, sf0001))
+    assert _sorted_rows(document_store(spark, f"{tmp_path}/index").read()) == _sorted_rows(index_transactions(spark, sf0001))
+
+
 def test_resume_reads_only_from_committed_offsets(spark, sf0001):
     from kassa.operators.latest import compact_transactions_table
     from kassa.sources.tables import read_table
